@@ -13,7 +13,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Dates are calendar dates; keep any timestamp arithmetic in UTC.
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (distinct buyers per month) lives in RocksDB, off-heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

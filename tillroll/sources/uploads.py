@@ -61,7 +61,7 @@ def _typed(value: Column, kind: str) -> Column:
     if kind in ("bigint", "int", "tinyint"):
         return F.when(value.rlike(_INTEGER_PATTERN), value.try_cast(kind))
     if kind == "date":
-        return F.when(value.rlike(_DATE_PATTERN), F.try_to_date(value, F.lit("yyyy-MM-dd")))
+        return F.when(value.rlike(_DATE_PATTERN), F.try_to_date(value, "yyyy-MM-dd"))
     return value
 
 
@@ -95,7 +95,7 @@ def typed_fields(fields: list[Column], schema: T.StructType) -> tuple[list[Colum
 
 def strip_cr(line: Column) -> Column:
     """A line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def check_upload_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -147,35 +147,36 @@ def check_all_upload_lines(lines: DataFrame) -> DataFrame:
 _CORRUPT = "_corrupt_record"
 
 
-def read_upload_csv(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
-    """Read one table's upload files by position and validate every data line.
+def upload_text_schema(table: str) -> T.StructType:
+    """All-text reader schema of one table's upload files, plus the corrupt-record column."""
+    return T.StructType(
+        [T.StructField(f.name, T.StringType()) for f in TABLES[table].fields]
+        + [T.StructField(_CORRUPT, T.StringType())]
+    )
 
-    Uses Spark's CSV reader with a declared all-text schema: the header line
-    of each file is skipped whatever its names, quoting is off, and a line
-    with the wrong number of fields lands in the corrupt-record column.
-    Blank lines carry no fields and are skipped by the reader.
 
-    Returns the typed table columns plus ``source_file``, ``line`` (the line
-    text as read) and ``reason`` (NULL for an accepted line).
+def csv_upload_options() -> dict[str, str]:
+    """CSV reader options for upload files: header skipped, fields by position, no quoting."""
+    return {
+        "header": "true",
+        "enforceSchema": "true",
+        "sep": ",",
+        "quote": "",
+        "escape": "",
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": _CORRUPT,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+
+
+def validate_csv_rows(raw: DataFrame, table: str) -> DataFrame:
+    """Typed columns, ``source_file``, ``line`` and ``reason`` of CSV-read upload rows.
+
+    ``raw`` comes from a batch or streaming CSV read with
+    :func:`upload_text_schema` and :func:`csv_upload_options`.
     """
     schema = TABLES[table]
-    text_schema = T.StructType(
-        [T.StructField(f.name, T.StringType()) for f in schema.fields]
-        + [T.StructField(_CORRUPT, T.StringType())]
-    )
-    raw = (
-        spark.read.schema(text_schema)
-        .option("header", "true")
-        .option("enforceSchema", "true")
-        .option("sep", ",")
-        .option("quote", "")
-        .option("escape", "")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(paths)
-    )
     fields = [F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields]
     typed_cols, problem = typed_fields(fields, schema)
     width = len(schema.fields)
@@ -193,6 +194,57 @@ def read_upload_csv(spark: SparkSession, paths: str | list[str], table: str) ->
     )
 
 
+def read_upload_csv(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
+    """Read one table's upload files by position and validate every data line.
+
+    Uses Spark's CSV reader with a declared all-text schema: the header line
+    of each file is skipped whatever its names, quoting is off, and a line
+    with the wrong number of fields lands in the corrupt-record column.
+    Blank lines carry no fields and are skipped by the reader.
+
+    Returns the typed table columns plus ``source_file``, ``line`` (the line
+    text as read) and ``reason`` (NULL for an accepted line).
+    """
+    raw = spark.read.schema(upload_text_schema(table)).options(**csv_upload_options()).csv(paths)
+    return validate_csv_rows(raw, table)
+
+
 def accepted_rows(checked: DataFrame, table: str) -> DataFrame:
     """Accepted lines of a checked upload, in the table's column order."""
     return checked.where(F.col("reason").isNull()).select(*TABLES[table].fieldNames())
+
+
+# DuckDB text of the same checks, used by the test suite as an independent
+# statement of which lines are accepted. ``{line}`` is the raw line text.
+
+_DUCK_KIND = {
+    "bigint": "regexp_full_match({v}, '[+-]?[0-9]+') AND try_cast({v} AS BIGINT) IS NOT NULL",
+    "int": "regexp_full_match({v}, '[+-]?[0-9]+') AND try_cast({v} AS INTEGER) IS NOT NULL",
+    "tinyint": "regexp_full_match({v}, '[+-]?[0-9]+') AND try_cast({v} AS TINYINT) IS NOT NULL",
+    "date": "regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({v}, '%Y-%m-%d') IS NOT NULL",
+    "text": "length({v}) <= " + str(MAX_TEXT_LENGTH),
+}
+_DUCK_TYPE = {"bigint": "BIGINT", "int": "INTEGER", "tinyint": "TINYINT", "date": "DATE", "text": "VARCHAR"}
+
+
+def duckdb_fields(table: str, line: str = "line") -> tuple[str, str, list[str]]:
+    """DuckDB expressions for one table's upload lines.
+
+    Returns (field list expression, acceptance condition, typed column
+    expressions) over the raw line column ``line``.
+    """
+    clean = f"(CASE WHEN suffix({line}, chr(13)) THEN left({line}, length({line}) - 1) ELSE {line} END)"
+    parts = f"string_split({clean}, ',')"
+    schema = TABLES[table]
+    conds = [f"len({parts}) = {len(schema.fields)}"]
+    typed = []
+    for i, field in enumerate(schema.fields, start=1):
+        kind = _KIND_OF_TYPE[field.dataType]
+        raw = f"{parts}[{i}]"
+        v = f"(CASE WHEN {raw} IN ('', '\\N', '0000-00-00') THEN NULL ELSE {raw} END)"
+        conds.append(f"({v} IS NULL OR (" + _DUCK_KIND[kind].format(v=v) + "))")
+        if kind == "date":
+            typed.append(f"CAST(try_strptime({v}, '%Y-%m-%d') AS DATE) AS {field.name}")
+        else:
+            typed.append(f"try_cast({v} AS {_DUCK_TYPE[kind]}) AS {field.name}")
+    return parts, " AND ".join(conds), typed
