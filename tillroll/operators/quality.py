@@ -198,3 +198,26 @@ def sales_reconciliation(
         "check", "actual", "expected",
         F.coalesce(F.col("actual") == F.col("expected"), F.lit(False)).alias("ok"),
     )
+
+
+def _upload_summary_sql() -> str:
+    from tillroll.sources.uploads import duckdb_fields
+
+    tables = ("dim_customers", "dim_products", "fact_sales")
+    target = "CASE " + " ".join(f"WHEN starts_with(file_name, '{t}') THEN '{t}'" for t in tables) + " END"
+    valid = "CASE " + " ".join(
+        f"WHEN starts_with(file_name, '{t}') THEN ({duckdb_fields(t)[1]})" for t in tables) + " ELSE false END"
+    return f"""
+WITH l AS (SELECT file_name, line_no, line, {valid} AS ok FROM upload_lines)
+SELECT file_name, {target} AS target,
+       count(*) FILTER (WHERE line_no > 1) AS data_lines,
+       count(*) FILTER (WHERE line_no > 1 AND ok) AS accepted_lines,
+       count(*) FILTER (WHERE line_no > 1 AND NOT ok) AS rejected_lines,
+       coalesce(bool_or(line_no = 1 AND suffix(line, chr(13))), false) AS crlf,
+       count(*) FILTER (WHERE line_no > 1) = 0 AS header_only
+FROM l GROUP BY file_name
+"""
+
+
+# DuckDB statement stating what upload_file_summary returns.
+UPLOAD_FILE_SUMMARY_SQL = _upload_summary_sql()

@@ -180,3 +180,19 @@ def warehouse_build(spark: SparkSession, uploads: UploadFiles, warehouse: str) -
         F.lit("rejects").alias("object_name"), "row_count")
     views = report_view_totals(spark).select(F.col("view_name").alias("object_name"), "row_count")
     return tables.unionByName(rejects).unionByName(views)
+
+
+# DuckDB statement stating what report_views returns over the stored tables;
+# neither count nor total depends on the reading day.
+
+def _view_totals_sql() -> str:
+    from tillroll.operators.reports import REPORT_CUSTOMERS_SQL, REPORT_PRODUCTS_SQL
+
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS view_name, count(*) AS row_count, CAST(sum(total_sales) AS BIGINT) AS total_sales "
+        f"FROM ({sql.format(as_of='2025-06-30')})"
+        for name, sql in (("report_customers", REPORT_CUSTOMERS_SQL), ("report_products", REPORT_PRODUCTS_SQL))
+    )
+
+
+REPORT_VIEWS_SQL = _view_totals_sql()
