@@ -76,21 +76,41 @@ def _problem(value: Column, typed: Column, kind: str) -> Column:
                   F.lit(f"longer than {MAX_TEXT_LENGTH} characters"))
 
 
-def typed_fields(fields: list[Column], schema: T.StructType) -> tuple[list[Column], Column]:
-    """Typed columns for ``fields`` bound by position, and the first problem found.
+def validate_fields(df: DataFrame, fields: Column, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """Typed columns for the text ``fields`` (an array bound by position) and a ``reason``.
 
-    ``fields`` are raw text values, one per column of ``schema``.
+    Runs as staged projections so the array, each normalised value and each
+    typed value are computed once per line. ``reason`` is the first problem
+    found, NULL for a valid line; a wrong field count is checked first.
+    ``keep`` columns of ``df`` are carried along.
     """
-    typed_cols: list[Column] = []
-    problems: list[Column] = []
-    for raw, field in zip(fields, schema.fields):
-        kind = _KIND_OF_TYPE[field.dataType]
-        value = _missing_to_null(raw)
-        typed = _typed(value, kind)
-        typed_cols.append(typed.cast(field.dataType).alias(field.name))
-        problem = _problem(value, typed, kind)
-        problems.append(F.when(problem.isNotNull(), F.concat(F.lit(field.name + ": "), problem)))
-    return typed_cols, F.coalesce(*problems)
+    width = len(schema.fields)
+    staged = df.select(*keep, fields.alias("_fields"))
+    values = [_missing_to_null(F.get(F.col("_fields"), i)).alias(f"_v{i}") for i in range(width)]
+    staged = staged.select(*keep, F.size("_fields").alias("_n"), *values)
+    typed = [
+        _typed(F.col(f"_v{i}"), _KIND_OF_TYPE[f.dataType]).cast(f.dataType).alias(f.name)
+        for i, f in enumerate(schema.fields)
+    ]
+    staged = staged.select(*keep, "_n", *[f"_v{i}" for i in range(width)], *typed)
+    problems = []
+    for i, f in enumerate(schema.fields):
+        problem = _problem(F.col(f"_v{i}"), F.col(f.name), _KIND_OF_TYPE[f.dataType])
+        problems.append(F.when(problem.isNotNull(), F.concat(F.lit(f.name + ": "), problem)))
+    count_problem = F.when(F.col("_n") != width, F.format_string(f"expected {width} fields, found %d", F.col("_n")))
+    checked = staged.select(
+        *[F.col(f.name) for f in schema.fields], *keep, F.coalesce(count_problem, *problems).alias("reason"))
+    return _evaluated_once(checked)
+
+
+def _evaluated_once(df: DataFrame) -> DataFrame:
+    """``df`` behind a one-row generator.
+
+    Later filters on ``reason`` would otherwise be pushed below the
+    projections above, copying every field check into the filter condition;
+    a filter cannot pass a generator, so each line is checked once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def strip_cr(line: Column) -> Column:
@@ -106,23 +126,9 @@ def check_upload_lines(lines: DataFrame, table: str) -> DataFrame:
     ``file_name``, ``line_no``, ``line`` and ``reason`` (NULL for an accepted
     line).
     """
-    schema = TABLES[table]
-    width = len(schema.fields)
     data = lines.where(F.col("line_no") > 1)
     fields = F.split(strip_cr(F.col("line")), ",", -1)
-    parts = [F.get(fields, i) for i in range(width)]
-    typed_cols, problem = typed_fields(parts, schema)
-    count_problem = F.when(
-        F.size(fields) != width,
-        F.format_string(f"expected {width} fields, found %d", F.size(fields)),
-    )
-    return data.select(
-        *typed_cols,
-        "file_name",
-        "line_no",
-        "line",
-        F.coalesce(count_problem, problem).alias("reason"),
-    )
+    return validate_fields(data, fields, TABLES[table], ["file_name", "line_no", "line"])
 
 
 def check_all_upload_lines(lines: DataFrame) -> DataFrame:
@@ -177,21 +183,21 @@ def validate_csv_rows(raw: DataFrame, table: str) -> DataFrame:
     :func:`upload_text_schema` and :func:`csv_upload_options`.
     """
     schema = TABLES[table]
-    fields = [F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields]
-    typed_cols, problem = typed_fields(fields, schema)
-    width = len(schema.fields)
+    parsed = [F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields]
     corrupt = F.col(_CORRUPT)
-    count_problem = F.when(
-        corrupt.isNotNull(),
-        F.format_string(f"expected {width} fields, found %d", F.size(F.split(corrupt, ",", -1))),
-    )
-    line_text = F.coalesce(corrupt, F.concat_ws(",", *fields))
-    return raw.select(
-        *typed_cols,
+    with_text = raw.select(
+        "*",
         F.col("_metadata.file_path").alias("source_file"),
-        line_text.alias("line"),
-        F.coalesce(count_problem, problem).alias("reason"),
+        F.coalesce(corrupt, F.concat_ws(",", *parsed)).alias("line"),
     )
+    return validate_fields(with_text, fields_of(with_text, schema), schema, ["source_file", "line"])
+
+
+def fields_of(raw: DataFrame, schema: T.StructType) -> Column:
+    """The text fields of a CSV-read row; for a corrupt record, its raw text split at commas."""
+    parsed = [F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields]
+    corrupt = F.col(_CORRUPT)
+    return F.when(corrupt.isNotNull(), F.split(corrupt, ",", -1)).otherwise(F.array(*parsed))
 
 
 def read_upload_csv(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
