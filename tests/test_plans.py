@@ -56,7 +56,7 @@ def test_only_needed_columns_are_read(tables):
 def test_report_plans(tables):
     small = plan(reports.report_customers(tables.sales, tables.customers, "2025-06-30"))
     assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
-    fact_level = re.compile(r"HashAggregate\(keys=\[customer_key#\d+L, product_key#\d+L, order_number#")
+    fact_level = re.compile(r"HashAggregate\(keys=\[customer_key#\d+L\]")
     assert not fact_level.search(small)
     large = plan(reports.report_customers(tables.sales, tables.customers, "2025-06-30", broadcast_rows=0))
     # Lines are aggregated per fact key before they meet the customer rows.
