@@ -101,8 +101,9 @@ def category_contribution(sales: DataFrame, products: DataFrame) -> DataFrame:
     by_category = joined.groupBy("category").agg(
         F.sum(F.col("key_sales") * F.col("copies")).alias("total_sales")
     )
-    # One row per category: the grand total over a handful of rows.
-    overall = F.sum("total_sales").over(Window.partitionBy())
+    # The grand total is a scalar subquery: an aggregate like any other,
+    # so no single task has to hold every category row.
+    overall = by_category.select(F.sum("total_sales")).scalar()
     return (
         by_category.withColumn("overall_sales", overall)
         .withColumn(
