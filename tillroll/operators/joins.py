@@ -16,15 +16,20 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, *, bounded_by: DataFrame | None = None
+) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    Counts the rows (one small job) so the broadcast size is proven rather
-    than estimated; larger inputs are returned unchanged.
+    Counts rows (one small job, stopping after ``max_rows + 1``) so the
+    broadcast size is proven rather than estimated; larger inputs are
+    returned unchanged. ``bounded_by`` is a DataFrame with at least as many
+    rows as ``df`` that is cheaper to count, such as the rows an aggregate
+    is computed from.
     """
     if max_rows <= 0:
         return df
-    n = df.limit(max_rows + 1).count()
+    n = (df if bounded_by is None else bounded_by).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

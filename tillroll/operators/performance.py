@@ -28,9 +28,9 @@ def attach_attributes(per_key: DataFrame, dim: DataFrame, key: str, *attrs: str)
     yields one row per value, as a line-level join would.
     """
     attributes = key_multiplicity(dim, key, *attrs).withColumnRenamed(key, "_dim_key")
-    joined = per_key.join(
-        bounded_broadcast(attributes), per_key[key] == F.col("_dim_key"), "left"
-    )
+    # The grouped attributes have at most as many rows as the dimension itself.
+    small = bounded_broadcast(attributes, bounded_by=dim.select(key))
+    joined = per_key.join(small, per_key[key] == F.col("_dim_key"), "left")
     return joined.withColumn("copies", F.coalesce(F.col("copies"), F.lit(1))).drop("_dim_key")
 
 
