@@ -62,6 +62,13 @@ CASES = {
     "weekly_performance": (lambda w: dashboard.weekly_performance(w.sales, YEAR),
                            dashboard.WEEKLY_PERFORMANCE_SQL.format(year=YEAR)),
     "report_views": (lambda w: wh.report_views(w.sales.sparkSession, w), wh.REPORT_VIEWS_SQL),
+    "orphan_sales": (lambda w: quality.orphan_sales(w.sales, w.customers, w.products), quality.ORPHAN_SALES_SQL),
+    "orphan_sales_shuffled": (lambda w: quality.orphan_sales(w.sales, w.customers, w.products, broadcast_rows=0),
+                              quality.ORPHAN_SALES_SQL),
+    "sales_quality_profile": (lambda w: quality.sales_quality_profile(w.sales, w.customers, w.products),
+                              quality.SALES_QUALITY_PROFILE_SQL),
+    "duplicate_dimension_keys": (lambda w: quality.duplicate_dimension_keys(w.customers, w.products),
+                                 quality.DUPLICATE_DIMENSION_KEYS_SQL),
 }
 
 

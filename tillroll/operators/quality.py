@@ -81,21 +81,28 @@ def orphan_sales(
     NULL keys are not orphans. Output: the nine fact columns and
     ``missing`` ('product', 'customer' or 'both'); repeated lines each time.
     """
-    bad_products = orphan_keys(sales, products, "product_key").select(
-        F.col("product_key").alias("_bad_product"), F.lit(True).alias("_p"))
-    bad_customers = orphan_keys(sales, customers, "customer_key").select(
-        F.col("customer_key").alias("_bad_customer"), F.lit(True).alias("_c"))
-    flagged = (
-        sales.join(bounded_broadcast(bad_products, broadcast_rows),
-                   F.col("product_key") == F.col("_bad_product"), "left")
-        .join(bounded_broadcast(bad_customers, broadcast_rows),
-              F.col("customer_key") == F.col("_bad_customer"), "left")
-    )
-    p, c = F.coalesce(F.col("_p"), F.lit(False)), F.coalesce(F.col("_c"), F.lit(False))
+    bad_products = bounded_broadcast(orphan_keys(sales, products, "product_key").select("product_key"),
+                                     broadcast_rows)
+    bad_customers = bounded_broadcast(orphan_keys(sales, customers, "customer_key").select("customer_key"),
+                                      broadcast_rows)
+    flagged = _flag_keys(_flag_keys(sales, bad_products, "product_key", "_p"), bad_customers, "customer_key", "_c")
+    p, c = F.col("_p"), F.col("_c")
     missing = F.when(p & c, "both").when(p, "product").when(c, "customer")
     return flagged.where(p | c).select(*sales.columns, missing.alias("missing"))
 
 
+def _flag_keys(lines: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """``lines`` with ``flag`` true where ``key`` is in ``keys``.
+
+    Lines with a NULL key are flagged false without entering the join, so a
+    large share of them cannot pile up in one shuffle partition.
+    """
+    marked = keys.select(F.col(key).alias("_key"), F.lit(True).alias(flag))
+    keyed = lines.where(F.col(key).isNotNull()).join(marked, F.col(key) == F.col("_key"), "left")
+    keyed = keyed.select(*lines.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+    return keyed.unionByName(lines.where(F.col(key).isNull()).withColumn(flag, F.lit(False)))
+
+
 def duplicate_dimension_keys(customers: DataFrame, products: DataFrame) -> DataFrame:
     """Dimension keys on two or more rows, which multiply order lines in joins.
 
@@ -221,3 +228,58 @@ FROM l GROUP BY file_name
 
 # DuckDB statement stating what upload_file_summary returns.
 UPLOAD_FILE_SUMMARY_SQL = _upload_summary_sql()
+
+
+# DuckDB statements stating what the warehouse checks return.
+
+ORPHAN_SALES_SQL = """
+WITH f AS (
+  SELECT *,
+         product_key IS NOT NULL
+           AND product_key NOT IN (SELECT product_key FROM dim_products WHERE product_key IS NOT NULL) AS p,
+         customer_key IS NOT NULL
+           AND customer_key NOT IN (SELECT customer_key FROM dim_customers WHERE customer_key IS NOT NULL) AS c
+  FROM fact_sales
+)
+SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date,
+       sales_amount, quantity, price,
+       CASE WHEN p AND c THEN 'both' WHEN p THEN 'product' ELSE 'customer' END AS missing
+FROM f WHERE p OR c
+"""
+
+SALES_QUALITY_PROFILE_SQL = """
+WITH f AS (SELECT * FROM fact_sales),
+orphan_c AS (
+  SELECT count(*) AS n FROM f WHERE customer_key IS NOT NULL
+    AND customer_key NOT IN (SELECT customer_key FROM dim_customers WHERE customer_key IS NOT NULL)),
+orphan_p AS (
+  SELECT count(*) AS n FROM f WHERE product_key IS NOT NULL
+    AND product_key NOT IN (SELECT product_key FROM dim_products WHERE product_key IS NOT NULL)),
+rep_c AS (SELECT count(*) AS n FROM (SELECT customer_key FROM dim_customers WHERE customer_key IS NOT NULL
+                                      GROUP BY 1 HAVING count(*) > 1)),
+rep_p AS (SELECT count(*) AS n FROM (SELECT product_key FROM dim_products WHERE product_key IS NOT NULL
+                                      GROUP BY 1 HAVING count(*) > 1))
+SELECT 'lines' AS "check", CAST(count(*) AS BIGINT) AS value FROM f
+UNION ALL SELECT 'undated_lines', count(*) FILTER (WHERE order_date IS NULL) FROM f
+UNION ALL SELECT 'zero_quantity_lines', count(*) FILTER (WHERE quantity = 0) FROM f
+UNION ALL SELECT 'null_quantity_lines', count(*) FILTER (WHERE quantity IS NULL) FROM f
+UNION ALL SELECT 'null_customer_lines', count(*) FILTER (WHERE customer_key IS NULL) FROM f
+UNION ALL SELECT 'null_product_lines', count(*) FILTER (WHERE product_key IS NULL) FROM f
+UNION ALL SELECT 'total_sales', CAST(coalesce(sum(sales_amount), 0) AS BIGINT) FROM f
+UNION ALL SELECT 'orphan_customer_lines', n FROM orphan_c
+UNION ALL SELECT 'orphan_product_lines', n FROM orphan_p
+UNION ALL SELECT 'repeated_lines', (SELECT count(*) FROM f) - (SELECT count(*) FROM (SELECT DISTINCT * FROM f))
+UNION ALL SELECT 'repeated_customer_keys', n FROM rep_c
+UNION ALL SELECT 'repeated_product_keys', n FROM rep_p
+"""
+
+DUPLICATE_DIMENSION_KEYS_SQL = """
+SELECT 'customers' AS dimension, customer_key AS "key", count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM dim_customers d WHERE d.customer_key = c.customer_key))
+         AS distinct_rows
+FROM dim_customers c WHERE customer_key IS NOT NULL GROUP BY customer_key HAVING count(*) >= 2
+UNION ALL
+SELECT 'products', product_key, count(*),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM dim_products d WHERE d.product_key = p.product_key))
+FROM dim_products p WHERE product_key IS NOT NULL GROUP BY product_key HAVING count(*) >= 2
+"""
