@@ -65,6 +65,8 @@ CASES = {
     "orphan_sales": (lambda w: quality.orphan_sales(w.sales, w.customers, w.products), quality.ORPHAN_SALES_SQL),
     "orphan_sales_shuffled": (lambda w: quality.orphan_sales(w.sales, w.customers, w.products, broadcast_rows=0),
                               quality.ORPHAN_SALES_SQL),
+    "sales_reconciliation": (lambda w: quality.sales_reconciliation(w.sales, w.customers, w.products, DAY),
+                             quality.SALES_RECONCILIATION_SQL.format(as_of=DAY)),
     "sales_quality_profile": (lambda w: quality.sales_quality_profile(w.sales, w.customers, w.products),
                               quality.SALES_QUALITY_PROFILE_SQL),
     "duplicate_dimension_keys": (lambda w: quality.duplicate_dimension_keys(w.customers, w.products),

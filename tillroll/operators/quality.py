@@ -283,3 +283,33 @@ SELECT 'products', product_key, count(*),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM dim_products d WHERE d.product_key = p.product_key))
 FROM dim_products p WHERE product_key IS NOT NULL GROUP BY product_key HAVING count(*) >= 2
 """
+
+
+def _reconciliation_sql() -> str:
+    from tillroll.operators import performance, reports, segments, trends
+
+    checks = [
+        ("monthly_sales", trends.MONTHLY_SALES_SQL, "total_sales", "d"),
+        ("yearly_cumulative_sales", trends.YEARLY_CUMULATIVE_SALES_SQL, "total_sales", "d"),
+        ("product_sales_vs_average", performance.PRODUCT_SALES_VS_AVERAGE_SQL, "current_sales", "d"),
+        ("report_customers", reports.REPORT_CUSTOMERS_SQL, "total_sales", "d"),
+        ("report_products", reports.REPORT_PRODUCTS_SQL, "total_sales", "d"),
+        ("category_contribution", performance.CATEGORY_CONTRIBUTION_SQL, "total_sales", "a"),
+        ("customer_segments", segments.CUSTOMER_SEGMENTS_SQL, "total_spending", "a"),
+        ("customer_segment_counts", segments.CUSTOMER_SEGMENT_COUNTS_SQL, "total_customers", "k"),
+    ]
+    rows = " UNION ALL ".join(
+        f"SELECT '{name}' AS \"check\", (SELECT sum({col}) FROM ({sql})) AS actual, {kind} AS expected FROM t"
+        for name, sql, col, kind in checks
+    )
+    return (
+        "WITH t AS (SELECT sum(sales_amount) FILTER (WHERE order_date IS NOT NULL) AS d, "
+        "sum(sales_amount) AS a, (SELECT count(customer_key) FROM (" + segments.CUSTOMER_SEGMENTS_SQL + ")) AS k "
+        "FROM fact_sales), r AS (" + rows + ") "
+        "SELECT \"check\", CAST(actual AS BIGINT) AS actual, CAST(expected AS BIGINT) AS expected, "
+        "coalesce(actual = expected, false) AS ok FROM r"
+    )
+
+
+# DuckDB statement stating what sales_reconciliation returns; ``{as_of}`` is an ISO date.
+SALES_RECONCILIATION_SQL = _reconciliation_sql()
