@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
-from tillroll.sources.uploads import check_all_upload_lines, strip_cr, target_of
+from tillroll.sources.uploads import check_all_upload_lines, target_of
 
 
 def _check_rows(frame: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
@@ -136,27 +136,23 @@ def upload_rejects(lines: DataFrame) -> DataFrame:
 def upload_file_summary(lines: DataFrame) -> DataFrame:
     """Per uploaded file: target table, data, accepted and rejected lines,
     whether line 1 ends with a CR, and whether the file holds only a header."""
-    checked = check_all_upload_lines(lines)
-    per_file_data = checked.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected_lines"),
+    per_file = lines.groupBy("file_name").agg(
+        F.count_if(F.col("line_no") > 1).alias("data_lines"),
+        F.coalesce(F.bool_or((F.col("line_no") == 1) & F.col("line").endswith("\r")), F.lit(False)).alias("crlf"),
     )
-    headers = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(
-        F.max(F.col("line") != strip_cr(F.col("line"))).alias("crlf"))
-    files = lines.select("file_name").distinct()
-    return (
-        files.join(per_file_data, "file_name", "left")
-        .join(headers, "file_name", "left")
-        .select(
-            "file_name",
-            target_of(F.col("file_name")).alias("target"),
-            F.coalesce(F.col("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
-            (F.coalesce(F.col("data_lines"), F.lit(0)) - F.coalesce(F.col("rejected_lines"), F.lit(0)))
-            .cast("bigint").alias("accepted_lines"),
-            F.coalesce(F.col("rejected_lines"), F.lit(0)).cast("bigint").alias("rejected_lines"),
-            F.coalesce(F.col("crlf"), F.lit(False)).alias("crlf"),
-            (F.coalesce(F.col("data_lines"), F.lit(0)) == 0).alias("header_only"),
-        )
+    rejected = (
+        check_all_upload_lines(lines).where(F.col("reason").isNotNull())
+        .groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected_lines"))
+    )
+    data, bad = F.col("data_lines"), F.coalesce(F.col("rejected_lines"), F.lit(0))
+    return per_file.join(rejected, "file_name", "left").select(
+        "file_name",
+        target_of(F.col("file_name")).alias("target"),
+        data.cast("bigint").alias("data_lines"),
+        (data - bad).cast("bigint").alias("accepted_lines"),
+        bad.cast("bigint").alias("rejected_lines"),
+        "crlf",
+        (data == 0).alias("header_only"),
     )
 
 
