@@ -21,6 +21,11 @@ from tillroll.sources.uploads import accepted_rows, read_upload_csv
 # Name of the quarantine table of one warehouse table's load.
 REJECTS_PREFIX = "rejects_"
 
+# Column each table's files are sorted by within a task before writing. The
+# sort is local (no shuffle); it narrows each Parquet row group's min/max
+# range, so date-range and key filters skip most row groups.
+CLUSTER_BY = {"dim_customers": "customer_key", "dim_products": "product_key", "fact_sales": "order_date"}
+
 BLANK_LINE = "blank line"
 
 
@@ -67,7 +72,7 @@ def load_table(spark: SparkSession, paths: str | list[str], table: str, warehous
     """
     accepted, rejected = check_upload(spark, paths, table)
     write_table(rejected, warehouse, REJECTS_PREFIX + table)
-    write_table(accepted, warehouse, table)
+    write_table(accepted.sortWithinPartitions(CLUSTER_BY[table]), warehouse, table)
     return LoadResult(
         table,
         accepted=read_table(spark, warehouse, table).count(),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.reports import report_customers, report_products
-from tillroll.plans.loads import check_upload, load_table, read_rejects
+from tillroll.plans.loads import CLUSTER_BY, check_upload, load_table, read_rejects
 from tillroll.sources.schemas import TABLES
 from tillroll.sources.tables import read_table, table_exists, write_table
 from tillroll.sources.warehouse import Warehouse
@@ -45,6 +45,16 @@ def open_warehouse(spark: SparkSession, warehouse: str) -> Warehouse:
     )
 
 
+def register_tables(spark: SparkSession, warehouse: str) -> Warehouse:
+    """Register the current stored tables as session views named after them,
+    so they can be queried with SQL (``SELECT ... FROM fact_sales``)."""
+    tables = open_warehouse(spark, warehouse)
+    tables.customers.createOrReplaceTempView("dim_customers")
+    tables.products.createOrReplaceTempView("dim_products")
+    tables.sales.createOrReplaceTempView("fact_sales")
+    return tables
+
+
 @dataclass(frozen=True)
 class UploadFiles:
     """Paths (or globs) of the upload files of each warehouse table."""
@@ -108,7 +118,7 @@ def strict_load(spark: SparkSession, uploads: UploadFiles, warehouse: str) -> Da
     if rejected_count:
         raise RejectedUpload(rejected_count)
     for table, (accepted, _) in checks.items():
-        write_table(accepted, warehouse, table)
+        write_table(accepted.sortWithinPartitions(CLUSTER_BY[table]), warehouse, table)
     return stored_row_counts(spark, warehouse)
 
 
@@ -173,7 +183,7 @@ def warehouse_build(spark: SparkSession, uploads: UploadFiles, warehouse: str) -
     """
     warehouse_setup(spark, warehouse)
     full_refresh(spark, uploads, warehouse)
-    publish_report_views(open_warehouse(spark, warehouse))
+    publish_report_views(register_tables(spark, warehouse))
     tables = stored_row_counts(spark, warehouse).select(
         F.col("table_name").alias("object_name"), "row_count")
     rejects = read_rejects(spark, warehouse).agg(F.count(F.lit(1)).alias("row_count")).select(
