@@ -100,6 +100,9 @@ def test_full_refresh_twice_keeps_one_copy(spark, uploads, scratch):
     second = dict(tuple(r) for r in full_refresh(spark, files, wh).collect())
     assert first == second == {"dim_customers": 5, "dim_products": 2, "fact_sales": 4}
     assert read_table(spark, wh, "rejects_dim_customers").count() == len(CUSTOMERS_BAD)
+    # The staging copy of the checked lines is removed once the load has committed.
+    assert all(committed_versions(spark, wh, loads.STAGING_PREFIX + t) == []
+               for t in ("dim_customers", "dim_products", "fact_sales"))
 
 
 def test_strict_load_refuses_without_touching_tables(spark, uploads, scratch):

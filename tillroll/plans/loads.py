@@ -5,6 +5,11 @@ sets bad lines aside in a quarantine table and only then replaces the table
 with the accepted lines. Both writes are all-or-nothing (see
 :mod:`tillroll.sources.tables`): a failed load leaves the previous content
 readable, and running a load again gives the same tables.
+
+The CSV text is parsed and checked once: the checked lines are written to a
+staging copy in the warehouse folder, and both the quarantine and the new
+table are read from that columnar copy. The copy also ends the lineage back
+to the text files, so a lost executor recomputes from it, not from the CSV.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import TABLES
-from tillroll.sources.tables import read_table, write_table
+from tillroll.sources.tables import drop_version, read_table, write_table
 from tillroll.sources.uploads import accepted_rows, read_upload_csv
 
 # Name of the quarantine table of one warehouse table's load.
@@ -28,6 +33,9 @@ CLUSTER_BY = {"dim_customers": "customer_key", "dim_products": "product_key", "f
 
 BLANK_LINE = "blank line"
 
+# Name of the staging copy of one table's checked upload lines.
+STAGING_PREFIX = "_staging_"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -64,15 +72,31 @@ def check_upload(spark: SparkSession, paths: str | list[str], table: str) -> tup
     return accepted_rows(checked, table), rejected_lines(spark, checked, paths, table)
 
 
+def stage_upload(
+    spark: SparkSession, paths: str | list[str], table: str, warehouse: str
+) -> tuple[DataFrame, DataFrame, str]:
+    """Parse and check one table's upload files once, into a staging copy.
+
+    Returns (accepted rows, rejected lines, staging path); both frames read
+    the staging copy. The caller drops the staging path when done.
+    """
+    if table not in TABLES:
+        raise ValueError(f"unknown warehouse table {table!r}")
+    path = write_table(read_upload_csv(spark, paths, table), warehouse, STAGING_PREFIX + table)
+    staged = spark.read.parquet(path)
+    return accepted_rows(staged, table), rejected_lines(spark, staged, paths, table), path
+
+
 def load_table(spark: SparkSession, paths: str | list[str], table: str, warehouse: str) -> LoadResult:
     """Replace ``table`` in the ``warehouse`` folder with the valid lines of ``paths``.
 
     The rejected lines are written first to ``rejects_<table>``; the table is
     replaced only after that validation pass has completed.
     """
-    accepted, rejected = check_upload(spark, paths, table)
+    accepted, rejected, staging = stage_upload(spark, paths, table, warehouse)
     write_table(rejected, warehouse, REJECTS_PREFIX + table)
     write_table(accepted.sortWithinPartitions(CLUSTER_BY[table]), warehouse, table)
+    drop_version(spark, staging)
     return LoadResult(
         table,
         accepted=read_table(spark, warehouse, table).count(),

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.reports import report_customers, report_products
-from tillroll.plans.loads import CLUSTER_BY, check_upload, load_table, read_rejects
+from tillroll.plans.loads import CLUSTER_BY, load_table, read_rejects, stage_upload
 from tillroll.sources.schemas import TABLES
-from tillroll.sources.tables import read_table, table_exists, write_table
+from tillroll.sources.tables import drop_version, read_table, table_exists, write_table
 from tillroll.sources.warehouse import Warehouse
 
 REPORT_VIEWS = ("report_customers", "report_products")
@@ -110,15 +110,18 @@ def strict_load(spark: SparkSession, uploads: UploadFiles, warehouse: str) -> Da
     Every file is validated before anything is written. On any reject the
     job raises :class:`RejectedUpload` and no table changes.
     """
-    checks = {table: check_upload(spark, paths, table) for table, paths in uploads.by_table().items()}
+    staged = {table: stage_upload(spark, paths, table, warehouse) for table, paths in uploads.by_table().items()}
     all_rejects = None
-    for _, rejected in checks.values():
+    for _, rejected, _ in staged.values():
         all_rejects = rejected if all_rejects is None else all_rejects.unionByName(rejected)
     rejected_count = all_rejects.count()
+    if not rejected_count:
+        for table, (accepted, _, _) in staged.items():
+            write_table(accepted.sortWithinPartitions(CLUSTER_BY[table]), warehouse, table)
+    for _, _, staging in staged.values():
+        drop_version(spark, staging)
     if rejected_count:
         raise RejectedUpload(rejected_count)
-    for table, (accepted, _) in checks.items():
-        write_table(accepted.sortWithinPartitions(CLUSTER_BY[table]), warehouse, table)
     return stored_row_counts(spark, warehouse)
 
 

@@ -73,3 +73,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
     return spark.read.parquet(path)
+
+
+def drop_version(spark: SparkSession, path: str) -> None:
+    """Remove one version folder that the calling job wrote in the same run.
+
+    Meant for staging copies only: a job passes back the path that
+    :func:`write_table` returned to it, never a path from elsewhere.
+    """
+    fs, p = _hadoop_path(spark, path)
+    fs.delete(p, True)
