@@ -150,3 +150,15 @@ def test_warehouse_build_is_repeatable(spark, uploads, scratch):
     tables = open_warehouse(spark, wh)
     assert first["report_customers"] == spark.table("report_customers").count()
     assert tables.sales.count() == 4
+
+
+def test_warehouse_setup_is_repeatable(spark, scratch):
+    wh = os.path.join(scratch, "fresh")
+    layout = warehouse_setup(spark, wh)
+    assert layout[0] == ("dim_customers", 1, "customer_key", "bigint")
+    assert ("fact_sales", 8, "quantity", "tinyint") in layout
+    first = {t: committed_versions(spark, wh, t) for t in ("dim_customers", "dim_products", "fact_sales")}
+    assert warehouse_setup(spark, wh) == layout
+    assert {t: committed_versions(spark, wh, t) for t in first} == first
+    tables = open_warehouse(spark, wh)
+    assert tables.sales.count() == 0 and tables.sales.schema == loads.TABLES["fact_sales"]
