@@ -93,3 +93,32 @@ def test_value_guards(spark):
 def test_age_turns_early_by_leap_days(spark):
     df = spark.createDataFrame([(dt.date(1994, 6, 18),)], "b date")
     assert df.select(rules.age(F.col("b"), F.lit(dt.date(2014, 6, 15)))).first()[0] == 20
+
+
+def test_round_ratio_matches_exact_fractions(spark):
+    import decimal
+    from fractions import Fraction
+
+    rng = random.Random(11)
+    cases = []
+    for _ in range(3000):
+        n = rng.choice([rng.randint(-10**6, 10**6), rng.randint(-10**20, 10**20)])
+        d = rng.choice([rng.randint(-50, 50), rng.randint(1, 10**12)])
+        places = rng.randint(0, 4)
+        cases.append((decimal.Decimal(n), decimal.Decimal(d), places))
+    # Ties at every number of places.
+    cases += [(decimal.Decimal(k * 5), decimal.Decimal(10 ** (p + 1)), p) for k in (-3, -1, 1, 3) for p in range(4)]
+    df = spark.createDataFrame(cases, "n decimal(38,0), d decimal(38,0), p int")
+    exprs = [F.when(F.col("p") == p, numbers.round_ratio(F.col("n"), F.col("d"), p).cast("string")) for p in range(5)]
+    got = df.select("n", "d", "p", F.coalesce(*exprs).alias("r")).collect()
+
+    def expected(n, d, p):
+        if d == 0:
+            return None
+        q = Fraction(int(n), int(d)) * 10**p
+        mag = (abs(q.numerator) * 2 + q.denominator) // (2 * q.denominator)
+        value = Fraction(-mag if q < 0 else mag, 10**p)
+        return f"{decimal.Decimal(value.numerator) / decimal.Decimal(value.denominator):.{p}f}"
+
+    for r in got:
+        assert r.r == expected(r.n, r.d, r.p), (r.n, r.d, r.p, r.r)
