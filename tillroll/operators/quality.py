@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators import performance, reports, segments, trends
 from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
-from tillroll.sources.uploads import check_all_upload_lines, target_of
+from tillroll.sources.uploads import check_all_upload_lines, duckdb_fields, target_of
 
 
 def _check_rows(frame: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
@@ -167,8 +168,6 @@ def sales_reconciliation(
     Repeated dimension keys multiply lines in some analyses, so a failed
     check can be a correct finding about the data.
     """
-    from tillroll.operators import performance, reports, segments, trends
-
     seg = segments.customer_segments(sales, customers)
     checks = [
         ("monthly_sales", trends.monthly_sales(sales), "total_sales", "dated"),
@@ -204,8 +203,6 @@ def sales_reconciliation(
 
 
 def _upload_summary_sql() -> str:
-    from tillroll.sources.uploads import duckdb_fields
-
     tables = ("dim_customers", "dim_products", "fact_sales")
     target = "CASE " + " ".join(f"WHEN starts_with(file_name, '{t}') THEN '{t}'" for t in tables) + " END"
     valid = "CASE " + " ".join(
@@ -282,8 +279,6 @@ FROM dim_products p WHERE product_key IS NOT NULL GROUP BY product_key HAVING co
 
 
 def _reconciliation_sql() -> str:
-    from tillroll.operators import performance, reports, segments, trends
-
     checks = [
         ("monthly_sales", trends.MONTHLY_SALES_SQL, "total_sales", "d"),
         ("yearly_cumulative_sales", trends.YEARLY_CUMULATIVE_SALES_SQL, "total_sales", "d"),

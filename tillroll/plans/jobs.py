@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import dashboard, performance, quality, reports, segments, trends
+from tillroll.plans import warehouse
 from tillroll.sources.warehouse import read_warehouse
 
 # Reporting day of the scheduled customer and product reports.
@@ -168,6 +169,4 @@ def upload_file_summary(spark: SparkSession, folder: str) -> DataFrame:
 def report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish ``report_customers`` and ``report_products`` as views over the
     folder's tables and read row counts and sales totals back through them."""
-    from tillroll.plans.warehouse import report_views as publish_and_read
-
-    return publish_and_read(spark, read_warehouse(spark, folder))
+    return warehouse.report_views(spark, read_warehouse(spark, folder))

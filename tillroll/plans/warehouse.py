@@ -12,7 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.reports import report_customers, report_products
+from tillroll.operators.reports import (
+    REPORT_CUSTOMERS_SQL,
+    REPORT_PRODUCTS_SQL,
+    report_customers,
+    report_products,
+)
 from tillroll.plans.loads import CLUSTER_BY, load_table, read_rejects, stage_upload
 from tillroll.sources.schemas import TABLES
 from tillroll.sources.tables import drop_version, read_table, table_exists, write_table
@@ -199,8 +204,6 @@ def warehouse_build(spark: SparkSession, uploads: UploadFiles, warehouse: str) -
 # neither count nor total depends on the reading day.
 
 def _view_totals_sql() -> str:
-    from tillroll.operators.reports import REPORT_CUSTOMERS_SQL, REPORT_PRODUCTS_SQL
-
     return " UNION ALL ".join(
         f"SELECT '{name}' AS view_name, count(*) AS row_count, CAST(sum(total_sales) AS BIGINT) AS total_sales "
         f"FROM ({sql.format(as_of='2025-06-30')})"
