@@ -136,18 +136,39 @@ def check_all_upload_lines(lines: DataFrame) -> DataFrame:
 
     Output: ``file_name``, ``line_no``, ``line``, ``target``, ``reason``
     (NULL when accepted). Files whose name matches no table are rejected.
+
+    One pass over the lines: each line is split once, every field value is
+    normalised once, each (position, type) check runs once, and a line keeps
+    the verdict of its own target table's rules.
     """
-    checked = None
-    for table in TABLES:
-        part = check_upload_lines(lines.where(F.col("file_name").startswith(table)), table).select(
-            "file_name", "line_no", "line", F.lit(table).alias("target"), "reason"
-        )
-        checked = part if checked is None else checked.unionByName(part)
-    unknown = lines.where((F.col("line_no") > 1) & target_of(F.col("file_name")).isNull()).select(
-        "file_name", "line_no", "line", F.lit(None).cast("string").alias("target"),
-        F.lit("file name matches no warehouse table").alias("reason"),
+    keep = ["file_name", "line_no", "line"]
+    widest = max(len(schema.fields) for schema in TABLES.values())
+    staged = lines.where(F.col("line_no") > 1).select(
+        *keep,
+        target_of(F.col("file_name")).alias("target"),
+        F.split(strip_cr(F.col("line")), ",", -1).alias("_fields"),
     )
-    return checked.unionByName(unknown)
+    values = [_missing_to_null(F.get(F.col("_fields"), i)).alias(f"_v{i}") for i in range(widest)]
+    staged = staged.select(*keep, "target", F.size("_fields").alias("_n"), *values)
+    kinds = sorted({(i, _KIND_OF_TYPE[f.dataType]) for schema in TABLES.values()
+                    for i, f in enumerate(schema.fields)} - {(i, "text") for i in range(widest)})
+    typed = [_typed(F.col(f"_v{i}"), kind).alias(f"_t{i}_{kind}") for i, kind in kinds]
+    staged = staged.select(*keep, "target", "_n", *[f"_v{i}" for i in range(widest)], *typed)
+    verdict = None
+    for table, schema in TABLES.items():
+        width = len(schema.fields)
+        problems = [F.when(F.col("_n") != width,
+                           F.format_string(f"expected {width} fields, found %d", F.col("_n")))]
+        for i, f in enumerate(schema.fields):
+            kind = _KIND_OF_TYPE[f.dataType]
+            typed_value = F.col(f"_v{i}") if kind == "text" else F.col(f"_t{i}_{kind}")
+            problem = _problem(F.col(f"_v{i}"), typed_value, kind)
+            problems.append(F.when(problem.isNotNull(), F.concat(F.lit(f.name + ": "), problem)))
+        reason = F.coalesce(*problems)
+        is_target = F.col("target") == F.lit(table)
+        verdict = F.when(is_target, reason) if verdict is None else verdict.when(is_target, reason)
+    verdict = verdict.when(F.col("target").isNull(), F.lit("file name matches no warehouse table"))
+    return _evaluated_once(staged.select(*keep, "target", verdict.alias("reason")))
 
 
 _CORRUPT = "_corrupt_record"
