@@ -93,8 +93,8 @@ def monthly_running_sales(sales: DataFrame, reset: str = "month") -> DataFrame:
     """Monthly sales with a running total.
 
     ``reset`` says where the running total starts again: ``'month'`` restarts
-    it in every month, so it always equals the month's total (the original
-    report's behaviour); ``'year'`` gives year-to-date sales; ``'none'``
+    it in every month, so it always equals the month's total (what existing
+    reports expect); ``'year'`` gives year-to-date sales; ``'none'``
     accumulates from the first month onward.
 
     Output: ``order_date`` (yyyy-MM), ``total_sales``, ``running_total_sales``.

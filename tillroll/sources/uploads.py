@@ -139,7 +139,7 @@ def check_all_upload_lines(lines: DataFrame) -> DataFrame:
 
     One pass over the lines: each line is split once, every field value is
     normalised once, each (position, type) check runs once, and a line keeps
-    the verdict of its own target table's rules.
+    the outcome of its own target table's rules.
     """
     keep = ["file_name", "line_no", "line"]
     widest = max(len(schema.fields) for schema in TABLES.values())
@@ -154,7 +154,7 @@ def check_all_upload_lines(lines: DataFrame) -> DataFrame:
                     for i, f in enumerate(schema.fields)} - {(i, "text") for i in range(widest)})
     typed = [_typed(F.col(f"_v{i}"), kind).alias(f"_t{i}_{kind}") for i, kind in kinds]
     staged = staged.select(*keep, "target", "_n", *[f"_v{i}" for i in range(widest)], *typed)
-    verdict = None
+    outcome = None
     for table, schema in TABLES.items():
         width = len(schema.fields)
         problems = [F.when(F.col("_n") != width,
@@ -166,9 +166,9 @@ def check_all_upload_lines(lines: DataFrame) -> DataFrame:
             problems.append(F.when(problem.isNotNull(), F.concat(F.lit(f.name + ": "), problem)))
         reason = F.coalesce(*problems)
         is_target = F.col("target") == F.lit(table)
-        verdict = F.when(is_target, reason) if verdict is None else verdict.when(is_target, reason)
-    verdict = verdict.when(F.col("target").isNull(), F.lit("file name matches no warehouse table"))
-    return _evaluated_once(staged.select(*keep, "target", verdict.alias("reason")))
+        outcome = F.when(is_target, reason) if outcome is None else outcome.when(is_target, reason)
+    outcome = outcome.when(F.col("target").isNull(), F.lit("file name matches no warehouse table"))
+    return _evaluated_once(staged.select(*keep, "target", outcome.alias("reason")))
 
 
 _CORRUPT = "_corrupt_record"
