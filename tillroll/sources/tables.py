@@ -32,24 +32,33 @@ def table_folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Paths of the committed versions of a table, oldest first."""
+def _versions_newest_first(spark: SparkSession, root: str, name: str):
     fs, folder = _hadoop_path(spark, table_folder(root, name))
     if not fs.exists(folder):
-        return []
-    names = []
-    for status in fs.listStatus(folder):
-        child = status.getPath()
-        if status.isDirectory() and child.getName().startswith(_PREFIX):
-            if fs.exists(child.suffix("/" + _MARKER)):
-                names.append(child.getName())
-    return [f"{table_folder(root, name)}/{n}" for n in sorted(names)]
+        return fs, []
+    children = [s.getPath() for s in fs.listStatus(folder)
+                if s.isDirectory() and s.getPath().getName().startswith(_PREFIX)]
+    return fs, sorted(children, key=lambda p: p.getName(), reverse=True)
+
+
+def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Paths of the committed versions of a table, oldest first."""
+    fs, children = _versions_newest_first(spark, root, name)
+    names = [p.getName() for p in children if fs.exists(p.suffix("/" + _MARKER))]
+    return [f"{table_folder(root, name)}/{n}" for n in reversed(names)]
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest committed version, or None for a table never written."""
-    versions = committed_versions(spark, root, name)
-    return versions[-1] if versions else None
+    """Path of the newest committed version, or None for a table never written.
+
+    One listing of the table folder, then marker checks from the newest
+    version down, stopping at the first committed one.
+    """
+    fs, children = _versions_newest_first(spark, root, name)
+    for p in children:
+        if fs.exists(p.suffix("/" + _MARKER)):
+            return f"{table_folder(root, name)}/{p.getName()}"
+    return None
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
