@@ -162,3 +162,23 @@ def test_warehouse_setup_is_repeatable(spark, scratch):
     assert {t: committed_versions(spark, wh, t) for t in first} == first
     tables = open_warehouse(spark, wh)
     assert tables.sales.count() == 0 and tables.sales.schema == loads.TABLES["fact_sales"]
+
+
+@pytest.mark.parametrize("crlf", [False, True])
+def test_large_file_split_across_tasks(spark, scratch, crlf):
+    # A made-up sales file large enough to be read by several tasks.
+    lines = [SALES[0]] + [f"SO{i},{i % 97},{i % 501},2024-0{1 + i % 9}-1{i % 10},,,{i},{1 + i % 5},{i}"
+                          for i in range(20000)]
+    folder = os.path.join(scratch, "big")
+    write_file(folder, "fact_sales_1.csv", lines, crlf=crlf)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        raw = spark.read.text(f"{folder}/fact_sales_*")
+        assert raw.rdd.getNumPartitions() > 4
+        accepted, rejected = loads.check_upload(spark, f"{folder}/fact_sales_*", "fact_sales")
+        numbers = [r.order_number for r in accepted.select("order_number").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert rejected.count() == 0
+    assert sorted(numbers) == sorted(f"SO{i}" for i in range(20000))
