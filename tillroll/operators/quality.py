@@ -40,26 +40,33 @@ def sales_quality_profile(sales: DataFrame, customers: DataFrame, products: Data
     orphan_customer_lines, null_product_lines, orphan_product_lines,
     repeated_lines (rows minus distinct rows), repeated_customer_keys,
     repeated_product_keys and total_sales (0 when there are no lines).
+
+    Lines are grouped on all columns once (the repeat count needs it), and
+    every line check is a count over those distinct rows weighted by how
+    often each occurs.
     """
-    line_checks = _check_rows(sales, [
-        ("lines", F.count(F.lit(1))),
-        ("undated_lines", F.count_if(F.col("order_date").isNull())),
-        ("zero_quantity_lines", F.count_if(F.col("quantity") == 0)),
-        ("null_quantity_lines", F.count_if(F.col("quantity").isNull())),
-        ("null_customer_lines", F.count_if(F.col("customer_key").isNull())),
-        ("null_product_lines", F.count_if(F.col("product_key").isNull())),
-        ("total_sales", F.coalesce(F.sum("sales_amount"), F.lit(0))),
+    rows = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("n"))
+    n = F.col("n")
+
+    def lines_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0))
+
+    line_checks = _check_rows(rows, [
+        ("lines", F.coalesce(F.sum(n), F.lit(0))),
+        ("undated_lines", lines_where(F.col("order_date").isNull())),
+        ("zero_quantity_lines", lines_where(F.col("quantity") == 0)),
+        ("null_quantity_lines", lines_where(F.col("quantity").isNull())),
+        ("null_customer_lines", lines_where(F.col("customer_key").isNull())),
+        ("null_product_lines", lines_where(F.col("product_key").isNull())),
+        ("total_sales", F.coalesce(F.sum(F.col("sales_amount") * n), F.lit(0))),
+        ("repeated_lines", F.coalesce(F.sum(n - 1), F.lit(0))),
     ])
-    orphan_customers = _check_rows(orphan_keys(sales, customers, "customer_key"),
-                                   [("orphan_customer_lines", F.coalesce(F.sum("lines"), F.lit(0)))])
-    orphan_products = _check_rows(orphan_keys(sales, products, "product_key"),
-                                  [("orphan_product_lines", F.coalesce(F.sum("lines"), F.lit(0)))])
-    # Whole-row grouping spreads over all columns, so repeats fold map-side.
-    repeated = _check_rows(
-        sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("n")),
-        [("repeated_lines", F.coalesce(F.sum(F.col("n") - 1), F.lit(0)))],
-    )
-    parts = [line_checks, orphan_customers, orphan_products, repeated]
+    parts = [line_checks]
+    # Orphan lines come from per-key line counts, folded map-side: a much
+    # smaller shuffle than the whole-row grouping above.
+    for name, dim, key in (("orphan_customer_lines", customers, "customer_key"),
+                           ("orphan_product_lines", products, "product_key")):
+        parts.append(_check_rows(orphan_keys(sales, dim, key), [(name, F.coalesce(F.sum("lines"), F.lit(0)))]))
     for name, dim, key in (("repeated_customer_keys", customers, "customer_key"),
                            ("repeated_product_keys", products, "product_key")):
         per_key = dim.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
