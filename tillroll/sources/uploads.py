@@ -150,9 +150,17 @@ def check_all_upload_lines(lines: DataFrame) -> DataFrame:
     )
     values = [_missing_to_null(F.get(F.col("_fields"), i)).alias(f"_v{i}") for i in range(widest)]
     staged = staged.select(*keep, "target", F.size("_fields").alias("_n"), *values)
-    kinds = sorted({(i, _KIND_OF_TYPE[f.dataType]) for schema in TABLES.values()
-                    for i, f in enumerate(schema.fields)} - {(i, "text") for i in range(widest)})
-    typed = [_typed(F.col(f"_v{i}"), kind).alias(f"_t{i}_{kind}") for i, kind in kinds]
+    users: dict[tuple[int, str], list[str]] = {}
+    for table, schema in TABLES.items():
+        for i, f in enumerate(schema.fields):
+            kind = _KIND_OF_TYPE[f.dataType]
+            if kind != "text":
+                users.setdefault((i, kind), []).append(table)
+    # Each typed check runs only on lines whose table needs it.
+    typed = [
+        F.when(F.col("target").isin(*tables), _typed(F.col(f"_v{i}"), kind)).alias(f"_t{i}_{kind}")
+        for (i, kind), tables in sorted(users.items())
+    ]
     staged = staged.select(*keep, "target", "_n", *[f"_v{i}" for i in range(widest)], *typed)
     outcome = None
     for table, schema in TABLES.items():
