@@ -67,3 +67,9 @@ def test_sums_are_folded_before_the_dimension_join(tables):
     text = performance.category_contribution(tables.sales, tables.products)._jdf.queryExecution().sparkPlan().toString()
     join_at = text.index("Join")
     assert "partial_sum(sales_amount" in text[join_at:]
+
+
+def test_upload_audit_reads_the_lines_once(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "upload_lines.parquet"))
+    text = quality.upload_rejects(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("FileScan parquet") == 1
