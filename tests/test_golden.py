@@ -102,17 +102,13 @@ PRODUCT_REPORT = {
 }
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
-def test_report_customers_both_plans(fixture_warehouse, broadcast_rows):
-    df = reports.report_customers(fixture_warehouse.sales, fixture_warehouse.customers, FIX_AS_OF,
-                                  broadcast_rows=broadcast_rows)
+def test_report_customers_matched_keys(fixture_warehouse):
+    df = reports.report_customers(fixture_warehouse.sales, fixture_warehouse.customers, FIX_AS_OF)
     assert by_key(df) == CUSTOMER_REPORT
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 0])
-def test_report_products_both_plans(fixture_warehouse, broadcast_rows):
-    df = reports.report_products(fixture_warehouse.sales, fixture_warehouse.products, FIX_AS_OF,
-                                 broadcast_rows=broadcast_rows)
+def test_report_products_matched_keys(fixture_warehouse):
+    df = reports.report_products(fixture_warehouse.sales, fixture_warehouse.products, FIX_AS_OF)
     assert by_key(df) == PRODUCT_REPORT
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     assert types["avg_selling_price"] == "double" and types["cost"] == "int" and types["total_orders"] == "bigint"

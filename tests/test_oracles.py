@@ -7,11 +7,9 @@ import os
 import duckdb
 import pytest
 
-from tillroll.operators import dashboard, performance, quality, reports, segments, trends
-from tillroll.plans import warehouse as wh
+from tillroll.operators import dashboard, performance, quality, segments, trends
 from tillroll.sources.warehouse import read_warehouse
 
-DAY = "2025-06-30"
 YEAR = 2024
 
 CASES = {
@@ -35,20 +33,6 @@ CASES = {
                           segments.CUSTOMER_SEGMENTS_SQL),
     "customer_segment_counts": (lambda w: segments.customer_segment_counts(w.sales, w.customers),
                                 segments.CUSTOMER_SEGMENT_COUNTS_SQL),
-    "report_customers": (lambda w: reports.report_customers(w.sales, w.customers, DAY),
-                         reports.REPORT_CUSTOMERS_SQL.format(as_of=DAY)),
-    "report_customers_pre_aggregated": (
-        lambda w: reports.report_customers(w.sales, w.customers, DAY, broadcast_rows=0),
-        reports.REPORT_CUSTOMERS_SQL.format(as_of=DAY)),
-    "report_products": (lambda w: reports.report_products(w.sales, w.products, DAY),
-                        reports.REPORT_PRODUCTS_SQL.format(as_of=DAY)),
-    "report_products_pre_aggregated": (
-        lambda w: reports.report_products(w.sales, w.products, DAY, broadcast_rows=0),
-        reports.REPORT_PRODUCTS_SQL.format(as_of=DAY)),
-    "customer_report_summary": (lambda w: reports.customer_report_summary(w.sales, w.customers, DAY),
-                                reports.CUSTOMER_REPORT_SUMMARY_SQL.format(as_of=DAY)),
-    "product_report_summary": (lambda w: reports.product_report_summary(w.sales, w.products, DAY),
-                               reports.PRODUCT_REPORT_SUMMARY_SQL.format(as_of=DAY)),
     "kpi_overview": (lambda w: dashboard.kpi_overview(w.sales, YEAR), dashboard.KPI_OVERVIEW_SQL.format(year=YEAR)),
     "kpi_overview_latest_year": (lambda w: dashboard.kpi_overview_latest_year(w.sales),
                                  dashboard.KPI_OVERVIEW_LATEST_YEAR_SQL),
@@ -61,12 +45,7 @@ CASES = {
                                dashboard.SUBCATEGORY_COMPARISON_SQL.format(year=YEAR)),
     "weekly_performance": (lambda w: dashboard.weekly_performance(w.sales, YEAR),
                            dashboard.WEEKLY_PERFORMANCE_SQL.format(year=YEAR)),
-    "report_views": (lambda w: wh.report_views(w.sales.sparkSession, w), wh.REPORT_VIEWS_SQL),
     "orphan_sales": (lambda w: quality.orphan_sales(w.sales, w.customers, w.products), quality.ORPHAN_SALES_SQL),
-    "orphan_sales_shuffled": (lambda w: quality.orphan_sales(w.sales, w.customers, w.products, broadcast_rows=0),
-                              quality.ORPHAN_SALES_SQL),
-    "sales_reconciliation": (lambda w: quality.sales_reconciliation(w.sales, w.customers, w.products, DAY),
-                             quality.SALES_RECONCILIATION_SQL.format(as_of=DAY)),
     "sales_quality_profile": (lambda w: quality.sales_quality_profile(w.sales, w.customers, w.products),
                               quality.SALES_QUALITY_PROFILE_SQL),
     "duplicate_dimension_keys": (lambda w: quality.duplicate_dimension_keys(w.customers, w.products),

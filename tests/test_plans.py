@@ -53,14 +53,16 @@ def test_only_needed_columns_are_read(tables):
     assert "ReadSchema: struct<customer_key:bigint,order_date:date,sales_amount:int,quantity:tinyint>" in text
 
 
-def test_report_plans(tables):
-    small = plan(reports.report_customers(tables.sales, tables.customers, "2025-06-30"))
-    assert "BroadcastHashJoin" in small and "SortMergeJoin" not in small
-    fact_level = re.compile(r"HashAggregate\(keys=\[customer_key#\d+L\]")
-    assert not fact_level.search(small)
-    large = plan(reports.report_customers(tables.sales, tables.customers, "2025-06-30", broadcast_rows=0))
-    # Lines are aggregated per fact key before they meet the customer rows.
-    assert fact_level.search(large)
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_reports_read_the_sales_once(spark, tables, limit):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        for report, dim in ((reports.report_customers, tables.customers), (reports.report_products, tables.products)):
+            text = report(tables.sales, dim, "2025-06-30")._jdf.queryExecution().sparkPlan().toString()
+            assert len(re.findall("FileScan.*fact_sales", text)) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_sums_are_folded_before_the_dimension_join(tables):

@@ -1,9 +1,8 @@
 """Join helpers for fact-to-dimension lookups.
 
-Dimensions grow with the fact table, so neither side is assumed small. A
-dimension projection is broadcast only after counting its rows against a
-bound; above the bound the join stays a shuffle join, where adaptive query
-execution splits skewed partitions.
+Dimensions grow with the fact table, so neither side is assumed small. Joins
+carry no hints: Spark broadcasts a side by its measured bytes, and otherwise
+shuffles and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -11,28 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a narrow dimension projection that is broadcast. At a
-# few dozen bytes per row this stays well under executor memory.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, *, bounded_by: DataFrame | None = None
-) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    Counts rows (one small job, stopping after ``max_rows + 1``) so the
-    broadcast size is proven rather than estimated; larger inputs are
-    returned unchanged. ``bounded_by`` is a DataFrame with at least as many
-    rows as ``df`` that is cheaper to count, such as the rows an aggregate
-    is computed from.
-    """
-    if max_rows <= 0:
-        return df
-    n = (df if bounded_by is None else bounded_by).limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def key_multiplicity(dim: DataFrame, key: str, *attrs: str) -> DataFrame:
     """Rows of ``dim`` with a non-NULL ``key``, grouped by key and ``attrs``,
     with ``copies``: how many dimension rows share those values.

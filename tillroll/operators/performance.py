@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import percent_label, round_ratio
 from tillroll.functions.rules import versus_average, versus_previous
-from tillroll.operators.joins import bounded_broadcast, key_multiplicity
+from tillroll.operators.joins import key_multiplicity
 from tillroll.operators.trends import dated
 
 
@@ -28,9 +28,7 @@ def attach_attributes(per_key: DataFrame, dim: DataFrame, key: str, *attrs: str)
     yields one row per value, as a line-level join would.
     """
     attributes = key_multiplicity(dim, key, *attrs).withColumnRenamed(key, "_dim_key")
-    # The grouped attributes have at most as many rows as the dimension itself.
-    small = bounded_broadcast(attributes, bounded_by=dim.select(key))
-    joined = per_key.join(small, per_key[key] == F.col("_dim_key"), "left")
+    joined = per_key.join(attributes, per_key[key] == F.col("_dim_key"), "left")
     return joined.withColumn("copies", F.coalesce(F.col("copies"), F.lit(1))).drop("_dim_key")
 
 

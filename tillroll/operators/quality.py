@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import performance, reports, segments, trends
-from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from tillroll.sources.uploads import check_all_upload_lines, duckdb_fields, target_of
 
 
@@ -77,38 +76,25 @@ def sales_quality_profile(sales: DataFrame, customers: DataFrame, products: Data
     return out
 
 
-def orphan_sales(
-    sales: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    *,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def orphan_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines whose product or customer key is on no dimension row.
 
     NULL keys are not orphans. Output: the nine fact columns and
     ``missing`` ('product', 'customer' or 'both'); repeated lines each time.
     """
-    bad_products = bounded_broadcast(orphan_keys(sales, products, "product_key").select("product_key"),
-                                     broadcast_rows)
-    bad_customers = bounded_broadcast(orphan_keys(sales, customers, "customer_key").select("customer_key"),
-                                      broadcast_rows)
-    flagged = _flag_keys(_flag_keys(sales, bad_products, "product_key", "_p"), bad_customers, "customer_key", "_c")
+    known_products = products.select("product_key").distinct()
+    known_customers = customers.select("customer_key").distinct()
+    flagged = _flag_unknown(_flag_unknown(sales, known_products, "product_key", "_p"), known_customers, "customer_key", "_c")
     p, c = F.col("_p"), F.col("_c")
     missing = F.when(p & c, "both").when(p, "product").when(c, "customer")
     return flagged.where(p | c).select(*sales.columns, missing.alias("missing"))
 
 
-def _flag_keys(lines: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """``lines`` with ``flag`` true where ``key`` is in ``keys``.
-
-    Lines with a NULL key are flagged false without entering the join, so a
-    large share of them cannot pile up in one shuffle partition.
-    """
-    marked = keys.select(F.col(key).alias("_key"), F.lit(True).alias(flag))
-    keyed = lines.where(F.col(key).isNotNull()).join(marked, F.col(key) == F.col("_key"), "left")
-    keyed = keyed.select(*lines.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
-    return keyed.unionByName(lines.where(F.col(key).isNull()).withColumn(flag, F.lit(False)))
+def _flag_unknown(lines: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """``lines`` with ``flag`` true where ``key`` is given but not in ``known``."""
+    marked = known.select(F.col(key).alias("_key"), F.lit(True).alias("_known"))
+    joined = lines.join(marked, F.col(key) == F.col("_key"), "left")
+    return joined.select(*lines.columns, (F.col(key).isNotNull() & F.col("_known").isNull()).alias(flag))
 
 
 def duplicate_dimension_keys(customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -283,31 +269,3 @@ SELECT 'products', product_key, count(*),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM dim_products d WHERE d.product_key = p.product_key))
 FROM dim_products p WHERE product_key IS NOT NULL GROUP BY product_key HAVING count(*) >= 2
 """
-
-
-def _reconciliation_sql() -> str:
-    checks = [
-        ("monthly_sales", trends.MONTHLY_SALES_SQL, "total_sales", "d"),
-        ("yearly_cumulative_sales", trends.YEARLY_CUMULATIVE_SALES_SQL, "total_sales", "d"),
-        ("product_sales_vs_average", performance.PRODUCT_SALES_VS_AVERAGE_SQL, "current_sales", "d"),
-        ("report_customers", reports.REPORT_CUSTOMERS_SQL, "total_sales", "d"),
-        ("report_products", reports.REPORT_PRODUCTS_SQL, "total_sales", "d"),
-        ("category_contribution", performance.CATEGORY_CONTRIBUTION_SQL, "total_sales", "a"),
-        ("customer_segments", segments.CUSTOMER_SEGMENTS_SQL, "total_spending", "a"),
-        ("customer_segment_counts", segments.CUSTOMER_SEGMENT_COUNTS_SQL, "total_customers", "k"),
-    ]
-    rows = " UNION ALL ".join(
-        f"SELECT '{name}' AS \"check\", (SELECT sum({col}) FROM ({sql})) AS actual, {kind} AS expected FROM t"
-        for name, sql, col, kind in checks
-    )
-    return (
-        "WITH t AS (SELECT sum(sales_amount) FILTER (WHERE order_date IS NOT NULL) AS d, "
-        "sum(sales_amount) AS a, (SELECT count(customer_key) FROM (" + segments.CUSTOMER_SEGMENTS_SQL + ")) AS k "
-        "FROM fact_sales), r AS (" + rows + ") "
-        "SELECT \"check\", CAST(actual AS BIGINT) AS actual, CAST(expected AS BIGINT) AS expected, "
-        "coalesce(actual = expected, false) AS ok FROM r"
-    )
-
-
-# DuckDB statement stating what sales_reconciliation returns; ``{as_of}`` is an ISO date.
-SALES_RECONCILIATION_SQL = _reconciliation_sql()
