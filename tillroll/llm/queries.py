@@ -9,8 +9,19 @@ from tillroll.llm.decontamination import leaked_items
 from tillroll.llm.labelled import held_out
 from tillroll.llm.mixing import mix_documents, token_count, topic_of
 from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.quality import score_quality, train_quality
 from tillroll.llm.secret_scan import find_secrets, train_tagger
 from tillroll.llm.toxicity import score_toxicity, train_toxicity
+from tillroll.llm.url_filter import judge_urls
+from tillroll.llm.vector_duplicates import near_duplicate_vectors
+
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +57,21 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that give away a benchmark item, with the share of the item they hold."""
     return leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block for every page's url."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of equal label with a cosine of 0.93 or more."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    model = train_quality(docs, _table(spark, folder, "labels").where(~held_out("doc_id", 5)))
+    return score_quality(docs, model).select(
+        "doc_id", held_out("doc_id", 5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
