@@ -10,6 +10,7 @@ from tillroll.llm.labelled import held_out
 from tillroll.llm.mixing import mix_documents, token_count, topic_of
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.quality import score_quality, train_quality
+from tillroll.llm.repeats import without_repeats
 from tillroll.llm.secret_scan import find_secrets, train_tagger
 from tillroll.llm.toxicity import score_toxicity, train_toxicity
 from tillroll.llm.url_filter import judge_urls
@@ -75,3 +76,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = train_quality(docs, _table(spark, folder, "labels").where(~held_out("doc_id", 5)))
     return score_quality(docs, model).select(
         "doc_id", held_out("doc_id", 5).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when repeated passages are cut, and a digest of what is left."""
+    return without_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
