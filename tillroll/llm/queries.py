@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import leaked_items
 from tillroll.llm.labelled import held_out
+from tillroll.llm.language_model import score_texts
 from tillroll.llm.mixing import mix_documents, token_count, topic_of
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.quality import score_quality, train_quality
@@ -82,3 +83,10 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when repeated passages are cut, and a digest of what is left."""
     return without_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learnt from nine tenths of them."""
+    docs = _table(spark, folder, "documents")
+    return score_texts(docs, "crc32(cast(doc_id AS string)) % 10 <> 0").select(
+        "doc_id", held_out("doc_id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
