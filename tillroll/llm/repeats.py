@@ -2,9 +2,9 @@
 
 Every string of ``WINDOW`` bytes is judged. Consecutive windows whose smallest
 seed (a hash of 37 bytes) lies at the same place form a run, and equal windows
-always fall into runs with equal seeds. Seeds that occur once settle most of the
-corpus; only runs with a repeated seed are compared window by window, each seed
-range on its own.
+always fall into runs with equal seeds. A run that repeats an earlier one byte
+for byte goes as a whole. Only the different runs that share a seed, such as the
+edges of a repeated passage, are compared window by window.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.shards import exchange, pack, packed_schema, shard_count, unpack
-from tillroll.llm.words import prefix_hash, span_hash, text_bytes
+from tillroll.llm.storage import stored
+from tillroll.llm.words import mix, prefix_hash, span_hash, text_bytes
 
 WINDOW, SEED = 100, 37
 REACH = WINDOW - SEED + 1  # seeds in a window, a power of two
@@ -39,7 +40,7 @@ def _slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.Recor
 
 
 def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Seed, first window and number of windows of each run; runs keep within rows."""
+    """Seed (mixed anew, as smallest ones lie close together), first window and number of windows of each run; runs keep within rows."""
     windows = len(data) - WINDOW + 1
     if windows <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -58,7 +59,7 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     first = np.flatnonzero(new)
     length = np.add.reduceat(inside.astype(np.int64), first)
     some = length > 0
-    return seeds[place[first]][some], first[some], length[some]
+    return mix(seeds[place[first]][some]), first[some], length[some]
 
 
 def _seeds(shards: int):
@@ -66,41 +67,62 @@ def _seeds(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches, 1):
             data, offsets = text_bytes(part.column(1))
-            seed, first, _ = runs(data, offsets)
+            seed, first, length = runs(data, offsets)
             order = np.argsort(seed, kind="stable")
-            seed, first = seed[order], first[order]
+            seed, first, length = seed[order], first[order], length[order]
             row = np.searchsorted(offsets, first, "right") - 1
-            yield from pack(shards, seed=seed, id=part.column(0).to_numpy()[row], start=first - offsets[row])
+            yield from pack(shards, seed=seed, run=span_hash(prefix_hash(data), first, first + length - 1 + WINDOW),
+                            id=part.column(0).to_numpy()[row], start=(first - offsets[row]).astype(np.int32),
+                            length=length.astype(np.uint8))
     return run
 
 
-def _by_document(ids: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each document with its starts; ``ids`` ascend."""
-    if not len(ids):
-        return
-    starts = starts.astype(np.int32)
-    edge = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]]))
-    for at in range(0, len(edge) - 1, 4096):
-        own = edge[at:at + 4097]
-        lists = [starts[a:b].tobytes() for a, b in zip(own[:-1], own[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(ids[own[:-1]]), pa.array(lists, pa.binary())], ["id", "starts"])
+def _gather(batches: Iterator[pa.RecordBatch], *kinds: type) -> list[np.ndarray]:
+    """The packed columns of a shard, joined up."""
+    parts: list[list[np.ndarray]] = [[np.zeros(0, k)] for k in kinds]
+    for batch in batches:
+        for column, kind, part in zip(batch.columns[1:], kinds, parts, strict=True):
+            part += unpack(column, kind)
+    return [np.concatenate(p) for p in parts]
+
 
+def _send(shards: int, ids: np.ndarray, start: np.ndarray, length: np.ndarray, gone: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches of windows, on their way back to the documents' own hash ranges."""
+    key = mix(ids.astype(np.uint64))
+    order = np.argsort(key)
+    yield from pack(shards, key=key[order], id=ids[order], start=start[order].astype(np.int32),
+                    length=length[order].astype(np.uint8), gone=gone[order])
 
-def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs whose seed another run shares."""
-    seeds, ids, starts = [], [], []
-    for batch in batches:
-        seeds += unpack(batch.column(1), np.uint64)
-        ids += unpack(batch.column(2), np.int64)
-        starts += unpack(batch.column(3), np.int64)
-    if seeds:
-        seed, which, start = np.concatenate(seeds), np.concatenate(ids), np.concatenate(starts)
-        order = np.argsort(seed)
-        seed = seed[order]
-        same = np.concatenate([[False], seed[1:] == seed[:-1], [False]])
-        some = order[same[1:] | same[:-1]]
-        some = some[np.lexsort((start[some], which[some]))]
-        yield from _by_document(which[some], start[some])
+
+def _by_document(gone: bool):
+    """For each document its stretches (start, length) that are gone, or those yet to be compared."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, ids, start, length, flag = _gather(batches, np.uint64, np.int64, np.int32, np.uint8, np.bool_)
+        some = np.flatnonzero(flag == gone)
+        some = some[np.lexsort((start[some], ids[some]))]
+        ids, spans = ids[some], np.stack([start[some], length[some]], axis=1).astype(np.int32)
+        edge = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]])) if len(ids) else np.zeros(1, np.int64)
+        for at in range(0, len(edge) - 1, 1024):
+            cut = edge[at:at + 1025]
+            own = [spans[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[cut[:-1]]), pa.array(own, pa.binary())], ["id", "spans"])
+    return run
+
+
+def _compare_runs(shards: int):
+    """Runs that repeat an earlier one are gone; different runs with one seed remain to be compared."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seed, text, which, start, length = _gather(batches, np.uint64, np.uint64, np.int64, np.int32, np.uint8)
+        order = np.lexsort((start, which, text, seed))
+        seed, text, which, start, length = (x[order] for x in (seed, text, which, start, length))
+        copy = np.zeros(len(seed), bool)
+        copy[1:] = (seed[1:] == seed[:-1]) & (text[1:] == text[:-1])
+        first = np.flatnonzero(~copy)
+        again = seed[first][1:] == seed[first][:-1]
+        some = copy.copy()
+        some[first[1:][again]] = some[first[:-1][again]] = True
+        yield from _send(shards, which[some], start[some], length[some], copy[some])
+    return run
 
 
 def _windows(shards: int):
@@ -109,8 +131,8 @@ def _windows(shards: int):
         for part in _slices(batches, 1):
             data, offsets = text_bytes(part.column(1))
             seed, first, length = runs(data, offsets)
-            wanted = [offsets[i] + np.concatenate([np.frombuffer(s, np.int32) for s in starts])
-                      for i, starts in enumerate(part.column(2).to_pylist())]
+            wanted = [offsets[i] + np.frombuffer(spans, np.int32)[::2]
+                      for i, spans in enumerate(part.column(2).to_pylist())]
             keep = np.isin(first, np.concatenate(wanted))
             seed, first, length = seed[keep], first[keep], length[keep]
             at = np.repeat(first, length) + np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
@@ -122,38 +144,32 @@ def _windows(shards: int):
     return run
 
 
-def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Starts of the windows that an earlier equal window makes superfluous, by document."""
-    windows, ids, starts = [], [], []
-    for batch in batches:
-        windows += unpack(batch.column(1), np.uint64)
-        ids += unpack(batch.column(2), np.int64)
-        starts += unpack(batch.column(3), np.int32)
-    if windows:
-        window, which, start = np.concatenate(windows), np.concatenate(ids), np.concatenate(starts)
+def _compare_windows(shards: int):
+    """Windows that repeat an earlier one are gone."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window, which, start = _gather(batches, np.uint64, np.int64, np.int32)
         order = np.lexsort((start, which, window))
         later = order[1:][window[order][1:] == window[order][:-1]]
-        later = later[np.lexsort((start[later], which[later]))]
-        yield from _by_document(which[later], start[later])
+        yield from _send(shards, which[later], start[later], np.ones(len(later)), np.ones(len(later), bool))
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, lists in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
+        for text, spans in zip(batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
             text = text or b""
             cover = np.zeros(len(text) + 1, np.int32)
-            for starts in lists or ():
-                at = np.frombuffer(starts, np.int32)
-                cover[at] += 1
-                cover[at + WINDOW] -= 1
+            start, length = np.frombuffer(spans or b"", np.int32).reshape(-1, 2).T
+            np.add.at(cover, start, 1)
+            np.subtract.at(cover, start + length - 1 + WINDOW, 1)
             gone = np.cumsum(cover)[:-1] > 0
             left = np.frombuffer(text, np.uint8)[~gone].tobytes()
-            spans = np.count_nonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)) == 1)
-            rows.append((len(text), int(gone.sum()), int(spans), left))
-        size, removed, spans, left = zip(*rows, strict=True) if rows else ((), (), (), ())
+            cuts = np.count_nonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)) == 1)
+            rows.append((len(text), int(gone.sum()), int(cuts), left))
+        size, removed, cuts, left = zip(*rows, strict=True) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
+            [batch.column(0), pa.array(size, pa.int64()), pa.array(removed, pa.int64()), pa.array(cuts, pa.int64()),
              pa.array(left, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
@@ -170,11 +186,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     shards = shard_count(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     long = texts.where((F.octet_length("text") >= WINDOW) & F.col("id").isNotNull())
-    runs_of = exchange(long.mapInArrow(_seeds(shards), packed_schema("seed", "id", "start")), shards).mapInArrow(
-        _repeated, "id long, starts binary").groupBy("id").agg(F.collect_list("starts").alias("starts"))
-    packed = texts.join(runs_of, "id").select("id", "text", "starts").mapInArrow(
+    found, stretches = packed_schema("key", "id", "start", "length", "gone"), "id long, spans binary"
+    packed = long.mapInArrow(_seeds(shards), packed_schema("seed", "run", "id", "start", "length"))
+    by_run = stored(exchange(packed, shards).mapInArrow(_compare_runs(shards), found))
+    open_ = exchange(by_run, shards).mapInArrow(_by_document(False), stretches)
+    packed = texts.join(open_, "id").select("id", "text", "spans").mapInArrow(
         _windows(shards), packed_schema("window", "id", "start"))
-    later = exchange(packed, shards).mapInArrow(_later, "id long, starts binary").groupBy("id").agg(
-        F.collect_list("starts").alias("starts"))
-    return texts.join(later, "id", "left").select("id", "text", "starts").mapInArrow(
+    by_window = exchange(packed, shards).mapInArrow(_compare_windows(shards), found)
+    gone = exchange(by_run.union(by_window), shards).mapInArrow(_by_document(True), stretches)
+    return texts.join(gone, "id", "left").select("id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -149,12 +149,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE)
     # The order of rows may change between runs; their content decides who calibrates.
     check = np.array([int(t.sum() % np.uint64(1021)) % 4 == 0 for t in texts], bool)
     sides = [np.concatenate([none, *(texts[i] for i in np.flatnonzero(~check & (label == k)))]) for k in (0, 1)]
+    label, importance = label[check], rows["importance"].to_numpy()[check]
+    texts = [texts[i].copy() for i in np.flatnonzero(check)]
+    del rows  # the learnt texts are in ``sides`` now
     model = _learn([s[:, 0] for s in sides], [s[:, 1] for s in sides])
-    some = np.flatnonzero(check)
-    if len(some):
-        every, rows_of = np.concatenate([texts[i] for i in some]), np.cumsum([0, *(len(texts[i]) for i in some)])
+    if texts:
+        every, rows_of = np.concatenate(texts), np.cumsum([0, *(len(t) for t in texts)])
         held = Words(every[:, 0], rows_of, rows_of, rows_of, every[:, 1])
-        model.weights = fit_logistic(model.features(held), label[some], rows["importance"].to_numpy()[some])
+        model.weights = fit_logistic(model.features(held), label, importance)
     return model
 
 
