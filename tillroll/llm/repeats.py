@@ -90,14 +90,14 @@ def _send(shards: int, ids: np.ndarray, start: np.ndarray, length: np.ndarray, g
     """Stretches of windows, on their way back to the documents' own hash ranges."""
     key = mix(ids.astype(np.uint64))
     order = np.argsort(key)
-    yield from pack(shards, key=key[order], id=ids[order], start=start[order].astype(np.int32),
+    yield from pack(shards, by=key[order], id=ids[order], start=start[order].astype(np.int32),
                     length=length[order].astype(np.uint8), gone=gone[order])
 
 
 def _by_document(gone: bool):
     """For each document its stretches (start, length) that are gone, or those yet to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, ids, start, length, flag = _gather(batches, np.uint64, np.int64, np.int32, np.uint8, np.bool_)
+        ids, start, length, flag = _gather(batches, np.int64, np.int32, np.uint8, np.bool_)
         some = np.flatnonzero(flag == gone)
         some = some[np.lexsort((start[some], ids[some]))]
         ids, spans = ids[some], np.stack([start[some], length[some]], axis=1).astype(np.int32)
@@ -186,7 +186,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     shards = shard_count(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     long = texts.where((F.octet_length("text") >= WINDOW) & F.col("id").isNotNull())
-    found, stretches = packed_schema("key", "id", "start", "length", "gone"), "id long, spans binary"
+    found, stretches = packed_schema("id", "start", "length", "gone"), "id long, spans binary"
     packed = long.mapInArrow(_seeds(shards), packed_schema("seed", "run", "id", "start", "length"))
     by_run = stored(exchange(packed, shards).mapInArrow(_compare_runs(shards), found))
     open_ = exchange(by_run, shards).mapInArrow(_by_document(False), stretches)

@@ -31,10 +31,9 @@ def shard_edges(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
 
 
-def pack(shards: int, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each shard with keys; the first column holds the ascending keys."""
-    first, edges = next(iter(columns.values())), None
-    edges = shard_edges(first, shards)
+def pack(shards: int, by: np.ndarray | None = None, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row for each shard with keys: ascending hashes in ``by``, or else in the first column."""
+    edges = shard_edges(next(iter(columns.values())) if by is None else by, shards)
     full = np.flatnonzero(np.diff(edges))
     if len(full):
         data = [pa.array(full.astype(np.int32))]
