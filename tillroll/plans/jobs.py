@@ -170,3 +170,15 @@ def report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish ``report_customers`` and ``report_products`` as views over the
     folder's tables and read row counts and sales totals back through them."""
     return warehouse.report_views(spark, read_warehouse(spark, folder))
+
+
+def report_customers_scaled(spark: SparkSession, folder: str, months: int = 36, spend: int = 10_000) -> DataFrame:
+    """The customer report with segment thresholds that separate customers of a larger warehouse."""
+    w = read_warehouse(spark, folder)
+    return reports.report_customers(w.sales, w.customers, REPORT_DAY, months=months, spend=spend)
+
+
+def report_products_scaled(spark: SparkSession, folder: str, high: int = 200_000, mid: int = 50_000) -> DataFrame:
+    """The product report with segment thresholds that separate products of a larger warehouse."""
+    w = read_warehouse(spark, folder)
+    return reports.report_products(w.sales, w.products, REPORT_DAY, high=high, mid=mid)
