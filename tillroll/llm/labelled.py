@@ -21,7 +21,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     picked = (known.where("label = 0").orderBy(order).limit(per_class)
               .union(known.where("label = 1").orderBy(order).limit(per_class)))
     classes = known.groupBy("label").agg(F.greatest(F.lit(1.0), F.count("*") / per_class).alias("importance"))
-    return (docs.select("doc_id", "text").where("text is not null").join(picked.join(classes, "label"), "doc_id")
+    # At most two classes of ``per_class`` ids, so the documents need no shuffle.
+    chosen = F.broadcast(picked.join(classes, "label"))
+    return (docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
             .select("text", "label", "importance"))
 
 

@@ -236,7 +236,8 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_tagger(docs: DataFrame, sample: int = SAMPLE) -> SecretTagger:
     """Learn from what the patterns find in at most ``sample`` documents, picked by a hash of their id."""
     ids = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(sample)
-    texts = docs.select("doc_id", F.col("text").cast("string")).where("text is not null").join(ids, "doc_id")
+    texts = docs.select("doc_id", F.col("text").cast("string")).where("text is not null").join(
+        F.broadcast(ids), "doc_id")  # at most ``sample`` ids
     rows = texts.select("text").mapInArrow(_examples, "codes binary, tags binary").toArrow()
     size = 2 * SIDE + 1
     codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.int32).reshape(-1, size, 4)
