@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import loads
 from tillroll.plans.warehouse import (
-    RejectedUpload, UploadFiles, full_refresh, open_warehouse, strict_load, strict_load_report,
+    RejectedUpload, UploadFiles, full_refresh, strict_load, strict_load_report,
     warehouse_build, warehouse_setup,
 )
 from tillroll.sources.tables import committed_versions, read_table, write_table
+from tillroll.sources.warehouse import read_warehouse
 
 CUSTOMERS_OK = [
     "key,id,number,first,last,country,marital,gender,born,created",  # header names differ: bound by position
@@ -147,7 +148,7 @@ def test_warehouse_build_is_repeatable(spark, uploads, scratch):
     second = dict(tuple(r) for r in warehouse_build(spark, files, wh).collect())
     assert first == second
     assert first["dim_customers"] == 5 and first["rejects"] == len(CUSTOMERS_BAD) + 2
-    tables = open_warehouse(spark, wh)
+    tables = read_warehouse(spark, wh)
     assert first["report_customers"] == spark.table("report_customers").count()
     assert tables.sales.count() == 4
 
@@ -160,7 +161,7 @@ def test_warehouse_setup_is_repeatable(spark, scratch):
     first = {t: committed_versions(spark, wh, t) for t in ("dim_customers", "dim_products", "fact_sales")}
     assert warehouse_setup(spark, wh) == layout
     assert {t: committed_versions(spark, wh, t) for t in first} == first
-    tables = open_warehouse(spark, wh)
+    tables = read_warehouse(spark, wh)
     assert tables.sales.count() == 0 and tables.sales.schema == loads.TABLES["fact_sales"]
 
 
@@ -182,3 +183,25 @@ def test_large_file_split_across_tasks(spark, scratch, crlf):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert rejected.count() == 0
     assert sorted(numbers) == sorted(f"SO{i}" for i in range(20000))
+
+
+def test_only_a_line_feed_ends_a_line(spark, scratch):
+    # Made-up damage: a blank first line, a CR inside a value, tab-only and blank lines.
+    folder = os.path.join(scratch, "odd")
+    write_file(folder, "fact_sales_1.csv", ["", SALES[1], "SO\r7" + SALES[2][3:], "\t\t", " ", "", SALES[3]])
+    write_file(folder, "fact_sales_2.csv", SALES[:2], crlf=True)
+    accepted, rejected = loads.check_upload(spark, f"{folder}/fact_sales_*", "fact_sales")
+    assert sorted(r.order_number for r in accepted.collect()) == ["SO\r7", "SO1", "SO1"]
+    assert sorted(r.reason for r in rejected.collect())[:3] == ["blank line"] * 3
+    assert rejected.count() == 4
+    result = loads.load_table(spark, f"{folder}/fact_sales_*", "fact_sales", os.path.join(scratch, "wh"))
+    assert (result.accepted, result.rejected) == (3, 4)
+
+
+def test_report_views_follow_a_reload(spark, uploads, scratch):
+    wh = os.path.join(scratch, "warehouse")
+    full_refresh(spark, UploadFiles.in_folder(uploads), wh)
+    before = spark.table("report_customers").agg(F.sum("total_sales")).first()[0]
+    write_file(uploads, "fact_sales_20240104_4.csv", SALES[:2])
+    full_refresh(spark, UploadFiles.in_folder(uploads), wh)
+    assert spark.table("report_customers").agg(F.sum("total_sales")).first()[0] > before

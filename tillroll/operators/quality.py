@@ -123,30 +123,27 @@ def upload_rejects(lines: DataFrame) -> DataFrame:
     Output: ``file_name``, ``line_no``, ``line`` (raw text, CR included),
     ``reason``.
     """
-    return check_all_upload_lines(lines).where(F.col("reason").isNotNull()).select(
+    return check_all_upload_lines(lines.where(F.col("line_no") > 1)).where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "reason")
 
 
 def upload_file_summary(lines: DataFrame) -> DataFrame:
     """Per uploaded file: target table, data, accepted and rejected lines,
     whether line 1 ends with a CR, and whether the file holds only a header."""
-    per_file = lines.groupBy("file_name").agg(
-        F.count_if(F.col("line_no") > 1).alias("data_lines"),
+    is_data = F.col("line_no") > 1
+    per_file = check_all_upload_lines(lines).groupBy("file_name").agg(
+        F.count_if(is_data).alias("data"),
+        F.count_if(is_data & F.col("reason").isNotNull()).alias("bad"),
         F.coalesce(F.bool_or((F.col("line_no") == 1) & F.col("line").endswith("\r")), F.lit(False)).alias("crlf"),
     )
-    rejected = (
-        check_all_upload_lines(lines).where(F.col("reason").isNotNull())
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected_lines"))
-    )
-    data, bad = F.col("data_lines"), F.coalesce(F.col("rejected_lines"), F.lit(0))
-    return per_file.join(rejected, "file_name", "left").select(
+    return per_file.select(
         "file_name",
         target_of(F.col("file_name")).alias("target"),
-        data.cast("bigint").alias("data_lines"),
-        (data - bad).cast("bigint").alias("accepted_lines"),
-        bad.cast("bigint").alias("rejected_lines"),
+        F.col("data").alias("data_lines"),
+        (F.col("data") - F.col("bad")).alias("accepted_lines"),
+        F.col("bad").alias("rejected_lines"),
         "crlf",
-        (data == 0).alias("header_only"),
+        (F.col("data") == 0).alias("header_only"),
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import TABLES
 from tillroll.sources.tables import drop_version, read_table, write_table
-from tillroll.sources.uploads import accepted_rows, read_upload_csv
+from tillroll.sources.uploads import accepted_rows, read_upload_csv, without_headers
 
 # Name of the quarantine table of one warehouse table's load.
 REJECTS_PREFIX = "rejects_"
@@ -44,47 +44,39 @@ class LoadResult:
     rejected: int
 
 
-def blank_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Blank (or whitespace-only) lines of upload files, which the CSV reader skips.
-
-    Output columns as :func:`rejected_lines`.
-    """
-    text = spark.read.text(paths)
-    return text.where(F.trim(F.col("value")) == "").select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("value").alias("line"),
-        F.lit(BLANK_LINE).alias("reason"),
-    )
-
-
-def rejected_lines(spark: SparkSession, checked: DataFrame, paths: str | list[str], table: str) -> DataFrame:
-    """Every rejected data line of one table's upload: target, source_file, line, reason."""
-    invalid = checked.where(F.col("reason").isNotNull()).select("source_file", "line", "reason")
-    return invalid.unionByName(blank_lines(spark, paths)).select(
-        F.lit(table).alias("target"), "source_file", "line", "reason")
+def rejected_lines(data: DataFrame, table: str) -> DataFrame:
+    """Every rejected line of one table's checked data lines: target, source_file, line, reason."""
+    reason = F.when(F.col("line").rlike(r"^\s*$"), BLANK_LINE).otherwise(F.col("reason"))
+    return data.where(F.col("reason").isNotNull()).select(
+        F.lit(table).alias("target"), "source_file", "line", reason.alias("reason"))
 
 
 def check_upload(spark: SparkSession, paths: str | list[str], table: str) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected lines) of one table's upload files, lazily."""
     if table not in TABLES:
         raise ValueError(f"unknown warehouse table {table!r}")
-    checked = read_upload_csv(spark, paths, table)
-    return accepted_rows(checked, table), rejected_lines(spark, checked, paths, table)
+    data = without_headers(read_upload_csv(spark, paths, table))
+    return accepted_rows(data, table), rejected_lines(data, table)
 
 
-def stage_upload(
-    spark: SparkSession, paths: str | list[str], table: str, warehouse: str
-) -> tuple[DataFrame, DataFrame, str]:
-    """Parse and check one table's upload files once, into a staging copy.
+def stage_lines(checked: DataFrame, table: str, warehouse: str) -> tuple[DataFrame, DataFrame, str]:
+    """Store checked upload lines once, with their headers.
 
     Returns (accepted rows, rejected lines, staging path); both frames read
-    the staging copy. The caller drops the staging path when done.
+    the stored copy. The caller drops the staging path when done.
     """
+    path = write_table(checked, warehouse, STAGING_PREFIX + table)
+    data = without_headers(checked.sparkSession.read.parquet(path))
+    return accepted_rows(data, table), rejected_lines(data, table), path
+
+
+def stage_upload(
+    spark: SparkSession, paths: str | list[str], table: str, warehouse: str
+) -> tuple[DataFrame, DataFrame, str]:
+    """:func:`stage_lines` of one table's upload files."""
     if table not in TABLES:
         raise ValueError(f"unknown warehouse table {table!r}")
-    path = write_table(read_upload_csv(spark, paths, table), warehouse, STAGING_PREFIX + table)
-    staged = spark.read.parquet(path)
-    return accepted_rows(staged, table), rejected_lines(spark, staged, paths, table), path
+    return stage_lines(read_upload_csv(spark, paths, table), table, warehouse)
 
 
 def load_table(spark: SparkSession, paths: str | list[str], table: str, warehouse: str) -> LoadResult:

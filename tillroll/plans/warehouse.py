@@ -16,7 +16,7 @@ from tillroll.operators.reports import report_customers, report_products
 from tillroll.plans.loads import CLUSTER_BY, load_table, read_rejects, stage_upload
 from tillroll.sources.schemas import TABLES
 from tillroll.sources.tables import drop_version, read_table, table_exists, write_table
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, read_warehouse
 
 REPORT_VIEWS = ("report_customers", "report_products")
 
@@ -36,19 +36,10 @@ def warehouse_setup(spark: SparkSession, warehouse: str) -> list[tuple[str, int,
     ]
 
 
-def open_warehouse(spark: SparkSession, warehouse: str) -> Warehouse:
-    """The current content of the three stored tables."""
-    return Warehouse(
-        customers=read_table(spark, warehouse, "dim_customers"),
-        products=read_table(spark, warehouse, "dim_products"),
-        sales=read_table(spark, warehouse, "fact_sales"),
-    )
-
-
 def register_tables(spark: SparkSession, warehouse: str) -> Warehouse:
     """Register the current stored tables as session views named after them,
     so they can be queried with SQL (``SELECT ... FROM fact_sales``)."""
-    tables = open_warehouse(spark, warehouse)
+    tables = read_warehouse(spark, warehouse)
     tables.customers.createOrReplaceTempView("dim_customers")
     tables.products.createOrReplaceTempView("dim_products")
     tables.sales.createOrReplaceTempView("fact_sales")
@@ -80,6 +71,7 @@ def full_refresh(spark: SparkSession, uploads: UploadFiles, warehouse: str) -> D
     """
     for table, paths in uploads.by_table().items():
         load_table(spark, paths, table, warehouse)
+    publish_report_views(read_warehouse(spark, warehouse))
     return stored_row_counts(spark, warehouse)
 
 
@@ -122,6 +114,7 @@ def strict_load(spark: SparkSession, uploads: UploadFiles, warehouse: str) -> Da
         drop_version(spark, staging)
     if rejected_count:
         raise RejectedUpload(rejected_count)
+    publish_report_views(read_warehouse(spark, warehouse))
     return stored_row_counts(spark, warehouse)
 
 
@@ -142,10 +135,11 @@ def strict_load_report(spark: SparkSession, uploads: UploadFiles, warehouse: str
 
 
 def publish_report_views(tables: Warehouse) -> None:
-    """Create or replace the two report views over stored tables.
+    """Create or replace the session's two report views over ``tables``.
 
-    The views are lazy plans over the tables with ``as_of`` left to the
-    reading day, so every read recomputes them from the stored data.
+    Every read of a view recomputes the report. Loads publish the views anew,
+    so they follow a reload; another session, or one that streams lines in,
+    calls ``publish_report_views(read_warehouse(spark, folder))``.
     """
     report_customers(tables.sales, tables.customers).createOrReplaceTempView("report_customers")
     report_products(tables.sales, tables.products).createOrReplaceTempView("report_products")
@@ -170,13 +164,6 @@ def report_views(spark: SparkSession, tables: Warehouse) -> DataFrame:
     return report_view_totals(spark)
 
 
-def store_tables(spark: SparkSession, tables: Warehouse, warehouse: str) -> None:
-    """Write three warehouse DataFrames as the stored tables of ``warehouse``."""
-    write_table(tables.customers, warehouse, "dim_customers")
-    write_table(tables.products, warehouse, "dim_products")
-    write_table(tables.sales, warehouse, "fact_sales")
-
-
 def warehouse_build(spark: SparkSession, uploads: UploadFiles, warehouse: str) -> DataFrame:
     """Set up, load every upload, quarantine bad lines and publish the report views.
 
@@ -186,14 +173,10 @@ def warehouse_build(spark: SparkSession, uploads: UploadFiles, warehouse: str) -
     """
     warehouse_setup(spark, warehouse)
     full_refresh(spark, uploads, warehouse)
-    publish_report_views(register_tables(spark, warehouse))
+    register_tables(spark, warehouse)
     tables = stored_row_counts(spark, warehouse).select(
         F.col("table_name").alias("object_name"), "row_count")
     rejects = read_rejects(spark, warehouse).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("rejects").alias("object_name"), "row_count")
     views = report_view_totals(spark).select(F.col("view_name").alias("object_name"), "row_count")
     return tables.unionByName(rejects).unionByName(views)
-
-
-# DuckDB statement stating what report_views returns over the stored tables;
-# neither count nor total depends on the reading day.

@@ -34,16 +34,3 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs that must cut lineage or keep progress (streaming checkpoints,
-    staging tables) place their files under it. Raises when unset, because a
-    machine-local folder would not survive the loss of an executor.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root.rstrip("/")

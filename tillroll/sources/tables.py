@@ -1,14 +1,14 @@
-"""All-or-nothing table replacement on any Hadoop-compatible file system.
+"""All-or-nothing tables on any Hadoop-compatible file system.
 
-A table is a folder ``{root}/{name}/`` of versions ``v=<nanoseconds>-<id>/``.
-Each write goes to a fresh version folder; Spark's job commit writes the
-``_SUCCESS`` marker only once every task has committed. Readers take the
-newest version that has the marker. A failed or stopped write therefore never
-changes what readers see: the table keeps its previous content, and a rerun
-simply commits another complete version.
+A table is a folder ``{root}/{name}/``. Replacing its content writes a fresh
+version folder ``v=<nanoseconds>-<id>/``; adding rows writes a folder
+``a=<nanoseconds>-<id>-<key>/``. Spark's job commit writes the ``_SUCCESS``
+marker only once every task has committed, and readers take the newest version
+with the marker and the additions made since. A failed or stopped write
+therefore never changes what readers see, and can simply run again.
 
-Older versions are left in place; removing them is a retention decision for
-the operator of the warehouse.
+Versions of earlier runs are left in place; how long to keep them is for the
+operator of the warehouse to decide.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _MARKER = "_SUCCESS"
-_PREFIX = "v="
+_VERSION = "v="
+_ADDITION = "a="
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -32,37 +33,46 @@ def table_folder(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _versions_newest_first(spark: SparkSession, root: str, name: str):
+def _writes_newest_first(spark: SparkSession, root: str, name: str):
+    """The file system and the folder names of all writes to a table, unfinished ones too."""
     fs, folder = _hadoop_path(spark, table_folder(root, name))
     if not fs.exists(folder):
         return fs, []
-    children = [s.getPath() for s in fs.listStatus(folder)
-                if s.isDirectory() and s.getPath().getName().startswith(_PREFIX)]
-    return fs, sorted(children, key=lambda p: p.getName(), reverse=True)
+    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+    writes = [n for n in names if n.startswith((_VERSION, _ADDITION))]
+    return fs, sorted(writes, key=lambda n: n[len(_VERSION):], reverse=True)
+
+
+def _committed(spark: SparkSession, fs, root: str, name: str, write: str) -> bool:
+    return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_folder(root, name)}/{write}/{_MARKER}"))
 
 
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Paths of the committed versions of a table, oldest first."""
-    fs, children = _versions_newest_first(spark, root, name)
-    names = [p.getName() for p in children if fs.exists(p.suffix("/" + _MARKER))]
-    return [f"{table_folder(root, name)}/{n}" for n in reversed(names)]
+    fs, writes = _writes_newest_first(spark, root, name)
+    return [f"{table_folder(root, name)}/{w}" for w in reversed(writes)
+            if w.startswith(_VERSION) and _committed(spark, fs, root, name, w)]
 
 
-def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest committed version, or None for a table never written.
-
-    One listing of the table folder, then marker checks from the newest
-    version down, stopping at the first committed one.
-    """
-    fs, children = _versions_newest_first(spark, root, name)
-    for p in children:
-        if fs.exists(p.suffix("/" + _MARKER)):
-            return f"{table_folder(root, name)}/{p.getName()}"
-    return None
+def current_paths(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Folders that hold a table's rows now: the newest committed version and the
+    committed additions since. Empty for a table never written."""
+    fs, writes = _writes_newest_first(spark, root, name)
+    paths = []
+    for write in writes:
+        if _committed(spark, fs, root, name, write):
+            paths.append(f"{table_folder(root, name)}/{write}")
+            if write.startswith(_VERSION):
+                break
+    return paths
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    return current_version(spark, root, name) is not None
+    return bool(current_paths(spark, root, name))
+
+
+def _write_name(prefix: str) -> str:
+    return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
@@ -70,25 +80,36 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
 
     Readers switch to the new content only when the whole write has committed.
     """
-    version = f"{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    path = f"{table_folder(root, name)}/{version}"
+    path = f"{table_folder(root, name)}/{_write_name(_VERSION)}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def add_rows(df: DataFrame, root: str, name: str, key: str) -> None:
+    """Add the rows of ``df`` to a table, once for each ``key``.
+
+    When an addition with this key has committed before, nothing is written, so
+    a batch that runs again after a failure doubles no row.
+    """
+    fs, writes = _writes_newest_first(spark := df.sparkSession, root, name)
+    done = [w for w in writes if w.startswith(_ADDITION) and w.endswith(f"-{key}")]
+    if not any(_committed(spark, fs, root, name, w) for w in done):
+        df.write.mode("errorifexists").parquet(f"{table_folder(root, name)}/{_write_name(_ADDITION)}-{key}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current content of a stored table."""
-    path = current_version(spark, root, name)
-    if path is None:
+    paths = current_paths(spark, root, name)
+    if not paths:
         raise FileNotFoundError(f"table {name!r} has no committed version under {root}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(*paths)
 
 
 def drop_version(spark: SparkSession, path: str) -> None:
     """Remove one version folder that the calling job wrote in the same run.
 
-    Meant for staging copies only: a job passes back the path that
-    :func:`write_table` returned to it, never a path from elsewhere.
+    A job passes back the path that :func:`write_table` returned to it, never a
+    path from elsewhere.
     """
     fs, p = _hadoop_path(spark, path)
     fs.delete(p, True)

@@ -16,8 +16,7 @@ quotes stay part of the value.
 
 Two entry points share the same field rules: :func:`check_upload_lines` works
 on a table of raw lines (file, line number, text) and keeps line numbers for
-the quarantine; :func:`read_upload_csv` reads CSV files by position with a
-declared schema through Spark's CSV reader.
+the quarantine; :func:`read_upload_csv` reads the lines of CSV files.
 """
 
 from __future__ import annotations
@@ -132,9 +131,9 @@ def check_upload_lines(lines: DataFrame, table: str) -> DataFrame:
 
 
 def check_all_upload_lines(lines: DataFrame) -> DataFrame:
-    """Every data line of every upload file with its target table and reason.
+    """Every line of every upload file with its target table and reason.
 
-    Output: ``file_name``, ``line_no``, ``line``, ``target``, ``reason``
+    Line 1 of a file is its header, which callers leave out. Output: ``file_name``, ``line_no``, ``line``, ``target``, ``reason``
     (NULL when accepted). Files whose name matches no table are rejected.
 
     One pass over the lines: each line is split once, every field value is
@@ -143,7 +142,7 @@ def check_all_upload_lines(lines: DataFrame) -> DataFrame:
     """
     keep = ["file_name", "line_no", "line"]
     widest = max(len(schema.fields) for schema in TABLES.values())
-    staged = lines.where(F.col("line_no") > 1).select(
+    staged = lines.select(
         *keep,
         target_of(F.col("file_name")).alias("target"),
         F.split(strip_cr(F.col("line")), ",", -1).alias("_fields"),
@@ -179,69 +178,45 @@ def check_all_upload_lines(lines: DataFrame) -> DataFrame:
     return _evaluated_once(staged.select(*keep, "target", outcome.alias("reason")))
 
 
-_CORRUPT = "_corrupt_record"
-
-
-def upload_text_schema(table: str) -> T.StructType:
-    """All-text reader schema of one table's upload files, plus the corrupt-record column."""
-    return T.StructType(
-        [T.StructField(f.name, T.StringType()) for f in TABLES[table].fields]
-        + [T.StructField(_CORRUPT, T.StringType())]
+def upload_text(text: DataFrame) -> DataFrame:
+    """Lines of upload files with their ``source_file`` and the ``block_start`` of
+    the part of the file they were read in, from a batch or streaming text read."""
+    return text.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
     )
 
 
-def csv_upload_options() -> dict[str, str]:
-    """CSV reader options for upload files: header skipped, fields by position, no quoting."""
-    return {
-        "header": "true",
-        "enforceSchema": "true",
-        "sep": ",",
-        "quote": "",
-        "escape": "",
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": _CORRUPT,
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
+def check_text_lines(text: DataFrame, table: str) -> DataFrame:
+    """Validate every line of :func:`upload_text`, headers included.
 
-
-def validate_csv_rows(raw: DataFrame, table: str) -> DataFrame:
-    """Typed columns, ``source_file``, ``line`` and ``reason`` of CSV-read upload rows.
-
-    ``raw`` comes from a batch or streaming CSV read with
-    :func:`upload_text_schema` and :func:`csv_upload_options`.
+    Returns the typed table columns plus ``source_file``, ``block_start``,
+    ``position`` (ascending within a block), ``line`` and ``reason``.
     """
-    schema = TABLES[table]
-    parsed = [F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields]
-    corrupt = F.col(_CORRUPT)
-    with_text = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.coalesce(corrupt, F.concat_ws(",", *parsed)).alias("line"),
-    )
-    return validate_fields(with_text, fields_of(with_text, schema), schema, ["source_file", "line"])
+    lines = text.withColumn("position", F.monotonically_increasing_id())
+    fields = F.split(strip_cr(F.col("line")), ",", -1)
+    return validate_fields(lines, fields, TABLES[table], ["source_file", "block_start", "position", "line"])
 
 
-def fields_of(raw: DataFrame, schema: T.StructType) -> Column:
-    """The text fields of a CSV-read row; for a corrupt record, its raw text split at commas."""
-    parsed = [F.coalesce(F.col(f.name), F.lit("")) for f in schema.fields]
-    corrupt = F.col(_CORRUPT)
-    return F.when(corrupt.isNotNull(), F.split(corrupt, ",", -1)).otherwise(F.array(*parsed))
+def without_headers(checked: DataFrame) -> DataFrame:
+    """The lines of :func:`check_text_lines` but for the first of each file, blank or not.
 
+    The headers are one number per file, fewer bytes than the file listing that
+    Spark's driver already holds, so they are broadcast.
+    """
+    headers = checked.groupBy("source_file").agg(
+        F.min(F.when(F.col("block_start") == 0, F.col("position"))).alias("position"))
+    return checked.join(F.broadcast(headers.select("position")), "position", "left_anti")
 
-def read_upload_csv(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
-    """Read one table's upload files by position and validate every data line.
 
-    Uses Spark's CSV reader with a declared all-text schema: the header line
-    of each file is skipped whatever its names, quoting is off, and a line
-    with the wrong number of fields lands in the corrupt-record column.
-    Blank lines carry no fields and are skipped by the reader.
+def read_upload_csv(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
+    """Every line of one table's upload files, checked as in :func:`check_text_lines`.
 
-    Returns the typed table columns plus ``source_file``, ``line`` (the line
-    text as read) and ``reason`` (NULL for an accepted line).
+    Only LF ends a line: a CR elsewhere than at its end is part of the text.
+    Large files are split between tasks.
     """
-    raw = spark.read.schema(upload_text_schema(table)).options(**csv_upload_options()).csv(paths)
-    return validate_csv_rows(raw, table)
+    return check_text_lines(upload_text(spark.read.option("lineSep", "\n").text(paths)), table)
 
 
 def accepted_rows(checked: DataFrame, table: str) -> DataFrame:

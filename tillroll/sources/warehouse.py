@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, SALES, TABLES
+from tillroll.sources.schemas import TABLES
+from tillroll.sources.tables import read_table, table_exists
 
 
 @dataclass(frozen=True)
@@ -23,20 +24,18 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """The three tables from a folder holding ``dim_customers.parquet``,
-    ``dim_products.parquet`` and ``fact_sales.parquet``."""
-    return Warehouse(
-        customers=read_parquet_table(spark, folder, "dim_customers"),
-        products=read_parquet_table(spark, folder, "dim_products"),
-        sales=read_parquet_table(spark, folder, "fact_sales"),
-    )
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One warehouse table: as loads and streams have stored it (see
+    :mod:`tillroll.sources.tables`), else as delivered in ``{name}.parquet``."""
+    if table_exists(spark, folder, name):
+        return read_table(spark, folder, name)
+    return read_parquet_table(spark, folder, name)
 
 
-def empty_warehouse(spark: SparkSession) -> Warehouse:
-    """Three empty tables with the declared schemas."""
+def read_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """The current content of the three tables of a warehouse folder."""
     return Warehouse(
-        customers=spark.createDataFrame([], CUSTOMERS),
-        products=spark.createDataFrame([], PRODUCTS),
-        sales=spark.createDataFrame([], SALES),
+        customers=read_stored(spark, folder, "dim_customers"),
+        products=read_stored(spark, folder, "dim_products"),
+        sales=read_stored(spark, folder, "fact_sales"),
     )

@@ -24,25 +24,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import month_label, month_start
 from tillroll.sources.schemas import SALES
-from tillroll.sources.tables import current_version, read_table, write_table
+from tillroll.sources.tables import drop_version, read_table, table_exists, write_table
 
 TOTALS = "monthly_totals"
 BUYERS = "monthly_buyers"
 
 
 def _upsert(name: str, root: str, key: str):
-    """A foreachBatch function that replaces the batch's keys in a small table."""
+    """A foreachBatch function that replaces the batch's keys in a small table.
+
+    Of the versions that this run has written, it keeps the last two: readers
+    may still hold the one before the newest.
+    """
+    written: list[str] = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if current_version(spark, root, name) is None:
-            merged = batch
-        else:
-            old = read_table(spark, root, name)
-            merged = old.join(batch.select(key), key, "left_anti").unionByName(batch)
-        # One row per month: a single small file. The next batch reads this
-        # stored version back, so lineage never grows across batches.
-        write_table(merged.coalesce(1), root, name)
+        batch.persist()
+        merged = batch
+        if table_exists(spark, root, name):
+            merged = read_table(spark, root, name).join(batch.select(key), key, "left_anti").unionByName(batch)
+        # One row per month makes one small file; the batch's own last stage
+        # keeps its tasks. The next batch reads this stored version back, so
+        # lineage never grows across batches.
+        written.append(write_table(merged.repartition(1), root, name))
+        batch.unpersist()
+        if len(written) > 2:
+            drop_version(spark, written.pop(0))
 
     return apply
 
@@ -101,7 +109,7 @@ def run_available(spark: SparkSession, source: str, root: str, checkpoint: str,
 def read_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """The maintained monthly table in the shape of the batch monthly sales."""
     totals = read_table(spark, root, TOTALS)
-    if current_version(spark, root, BUYERS) is None:
+    if not table_exists(spark, root, BUYERS):
         buyers = spark.createDataFrame([], "month date, total_customers bigint")
     else:
         buyers = read_table(spark, root, BUYERS)

@@ -1,12 +1,11 @@
 """Ingest daily sales CSV files as they arrive in a watched folder.
 
-Each new file is read by position with the declared schema and checked line
-by line exactly as a batch load (:mod:`tillroll.sources.uploads`). Accepted
-lines are appended to the order-line table, rejected ones (including blank
-lines) to a quarantine folder. Both outputs are Spark file sinks: together
-with the checkpoint they commit every micro-batch exactly once, so a job
-stopped at any point and started again processes each file once, with no
-loss and no doubling.
+Each new file is checked line by line exactly as in a batch load
+(:mod:`tillroll.plans.loads`). Accepted lines are added to the warehouse's
+order-line table, which the analyses read, and rejected ones to its quarantine
+table. A micro-batch is parsed once, into a staging copy that feeds both. Every
+addition carries the query's id and the batch number, so a job stopped at any
+point and started again takes in each file once.
 """
 
 from __future__ import annotations
@@ -14,91 +13,67 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.plans.loads import BLANK_LINE
-from tillroll.sources.schemas import TABLES
-from tillroll.sources.uploads import accepted_rows, csv_upload_options, upload_text_schema, validate_csv_rows
+from tillroll.plans.loads import REJECTS_PREFIX, stage_lines
+from tillroll.sources.tables import add_rows, drop_version
+from tillroll.sources.uploads import check_text_lines, upload_text
 
 TABLE = "fact_sales"
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a sales-file stream reads, writes and keeps its progress."""
+    """The watched folder, the warehouse to fill and where progress is kept."""
 
     watch: str
-    table: str
-    rejects: str
+    warehouse: str
     checkpoint: str
 
 
-def _checked_stream(spark: SparkSession, watch: str, files_per_batch: int) -> DataFrame:
-    raw = (
-        spark.readStream.schema(upload_text_schema(TABLE))
-        .options(**csv_upload_options())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{TABLE}_*")
-        .csv(watch)
-    )
-    return validate_csv_rows(raw, TABLE)
+def _store_batch(warehouse: str):
+    """A foreachBatch function that adds a batch of upload lines to the warehouse."""
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        key = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        accepted, rejected, staging = stage_lines(check_text_lines(batch, TABLE), TABLE, warehouse)
+        add_rows(rejected, warehouse, REJECTS_PREFIX + TABLE, key)
+        add_rows(accepted, warehouse, TABLE, key)
+        drop_version(spark, staging)
 
-def _blank_line_stream(spark: SparkSession, watch: str, files_per_batch: int) -> DataFrame:
-    text = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{TABLE}_*")
-        .text(watch)
-    )
-    return text.where(F.trim(F.col("value")) == "").select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("value").alias("line"),
-        F.lit(BLANK_LINE).alias("reason"),
-    )
+    return store
 
 
 def start_sales_file_stream(
     spark: SparkSession,
     paths: StreamPaths,
     *,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = False,
     processing_time: str = "1 minute",
-) -> list[StreamingQuery]:
-    """Start the ingestion queries (accepted lines, rejected lines).
+) -> StreamingQuery:
+    """Start the ingestion.
 
-    With ``available_now`` the queries process every file present and stop;
-    otherwise they poll the folder every ``processing_time``.
+    With ``available_now`` the query processes every file present and stops;
+    otherwise it polls the folder every ``processing_time``.
     """
-    checked = _checked_stream(spark, paths.watch, files_per_batch)
-    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
-    accepted = (
-        accepted_rows(checked, TABLE)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{paths.checkpoint.rstrip('/')}/accepted")
-        .outputMode("append")
-        .trigger(**trigger)
-        .start(paths.table)
+    text = (
+        spark.readStream.option("lineSep", "\n")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", f"{TABLE}_*")
+        .text(paths.watch)
     )
-    rejected = (
-        checked.where(F.col("reason").isNotNull()).select("source_file", "line", "reason")
-        .unionByName(_blank_line_stream(spark, paths.watch, files_per_batch))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{paths.checkpoint.rstrip('/')}/rejected")
-        .outputMode("append")
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
+    return (
+        upload_text(text)
+        .writeStream.foreachBatch(_store_batch(paths.warehouse))
+        .option("checkpointLocation", paths.checkpoint)
         .trigger(**trigger)
-        .start(paths.rejects)
+        .start()
     )
-    return [accepted, rejected]
 
 
-def run_available(spark: SparkSession, paths: StreamPaths, *, files_per_batch: int = 1) -> None:
+def run_available(spark: SparkSession, paths: StreamPaths, *, files_per_batch: int = 1000) -> None:
     """Process every file now in the folder, then stop (a scheduled incremental run)."""
-    for query in start_sales_file_stream(spark, paths, files_per_batch=files_per_batch, available_now=True):
-        query.awaitTermination()
-
-
-def read_streamed_sales(spark: SparkSession, table_path: str) -> DataFrame:
-    """Committed rows of the streamed order-line table (only committed batches are visible)."""
-    return spark.read.schema(TABLES[TABLE]).parquet(table_path)
+    start_sales_file_stream(spark, paths, files_per_batch=files_per_batch, available_now=True).awaitTermination()
