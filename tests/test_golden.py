@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tests.conftest import FIX_AS_OF, FIX_YEAR, rows
-from tillroll.operators import dashboard, performance, reports, segments, trends
+from tillroll.operators import dashboard, drivers, performance, quality, reports, segments, trends
 
 D = dt.date
 
@@ -164,3 +164,36 @@ def test_weekly_performance(fixture_warehouse):
         (9, 30100, 15050.0, *means, "Above Avg", "Above Avg"),
         (11, 50, 16.67, *means, "Below Avg", "Below Avg"),
     }
+
+
+def test_sales_change_drivers(fixture_warehouse):
+    df = drivers.sales_change_drivers(fixture_warehouse.sales, fixture_warehouse.products, FIX_YEAR)
+    assert by_key(df) == {
+        "Road": ("Road", 45000, 55001, 20000.0, -9999.0, 0.0),
+        "Helmets": ("Helmets", 0, 2000, 0.0, 0.0, 2000.0),
+        "Bottles": ("Bottles", 0, 49, 0.0, 0.0, 49.0),
+        "Jerseys": ("Jerseys", 100, 100, 0.0, 0.0, 0.0),
+        None: (None, 20, 50, 0.0, -10.0, 40.0),
+    }
+
+
+def test_small_counts_are_exact_whatever_the_sketch(fixture_warehouse, spark):
+    # Sketches of 16 slots are far off; the recount makes up for it.
+    sales = fixture_warehouse.sales
+    many = spark.range(60).selectExpr(
+        "concat('M', id) AS order_number", "14L AS product_key", "id AS customer_key", "date'2013-01-01' AS order_date",
+        "1 AS sales_amount")
+    sales = sales.select(many.columns).unionByName(many)
+    got = by_key(reports.report_products_approx_counts(sales, fixture_warehouse.products, lg_k=4))
+    assert got[14][5:] == (260, 62, 60) and got[None][5:] == (70, 3, 3) and got[10][5:] == (50001, 2, 1)
+
+
+def test_upload_rejects_by_reason(spark):
+    # Made-up damage, one kind a line.
+    row = "SO1,1,1,2024-01-01,,,5,1,5"
+    lines = ["header", row, "\t\r", "SO1,1", row.replace("SO1", "x" * 51), row.replace("2024-01-01", "2024-02-30"),
+             row.replace(",5,1,", ",5,300,"), "a", "b,1x,1,x,,,5,1,5"]
+    df = spark.createDataFrame([("fact_sales_1.csv", n, x) for n, x in enumerate(lines, 1)],
+                               "file_name string, line_no long, line string")
+    assert {r.reason: r.rejected_lines for r in quality.upload_rejects_by_reason(df).collect()} == {
+        "blank line": 1, "field count": 2, "text length": 1, "date": 1, "integer": 2}

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tillroll.operators import dashboard, performance, quality, segments, trends
+from tillroll.operators import baskets, customers, dashboard, performance, quality, segments, trends
 from tillroll.sources.warehouse import read_warehouse
 
 YEAR = 2024
@@ -50,6 +50,9 @@ CASES = {
                               quality.SALES_QUALITY_PROFILE_SQL),
     "duplicate_dimension_keys": (lambda w: quality.duplicate_dimension_keys(w.customers, w.products),
                                  quality.DUPLICATE_DIMENSION_KEYS_SQL),
+    "customer_retention": (lambda w: customers.customer_retention(w.sales), customers.CUSTOMER_RETENTION_SQL),
+    "products_bought_together": (lambda w: baskets.products_bought_together(w.sales),
+                                 baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
 }
 
 

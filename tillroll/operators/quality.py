@@ -127,6 +127,26 @@ def upload_rejects(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", "reason")
 
 
+def upload_rejects_by_reason(lines: DataFrame) -> DataFrame:
+    """Rejected lines per file and kind of fault: ``file_name``, ``reason``, ``rejected_lines``.
+
+    ``reason`` is 'blank line', 'field count', or the kind of the leftmost
+    invalid field: 'integer', 'date' or 'text length'; 'file name' for files
+    that match no warehouse table.
+    """
+    why = F.col("reason")
+    kind = (
+        F.when(F.col("line").rlike(r"^\s*$"), "blank line")
+        .when(why.startswith("expected "), "field count")
+        .when(why.contains(": not a whole number"), "integer")
+        .when(why.contains(": not a calendar date"), "date")
+        .when(why.contains(": longer than"), "text length")
+        .otherwise("file name")
+    )
+    return upload_rejects(lines).groupBy("file_name", kind.alias("reason")).agg(
+        F.count(F.lit(1)).alias("rejected_lines"))
+
+
 def upload_file_summary(lines: DataFrame) -> DataFrame:
     """Per uploaded file: target table, data, accepted and rejected lines,
     whether line 1 ends with a CR, and whether the file holds only a header."""

@@ -1,7 +1,7 @@
 """Job entry points over a warehouse folder.
 
-Each function takes a SparkSession and a folder holding the stored tables
-(``dim_customers.parquet``, ``dim_products.parquet``, ``fact_sales.parquet``,
+Each function takes a SparkSession and a warehouse folder (see
+:func:`tillroll.sources.warehouse.read_stored`; upload audits read its
 ``upload_lines.parquet``) and returns the result DataFrame. They are the
 scheduled form of the analyses: reports run as of :data:`REPORT_DAY` and the
 dashboard for :data:`DASHBOARD_YEAR` unless told otherwise.
@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import dashboard, performance, quality, reports, segments, trends
+from tillroll.operators import baskets, customers, dashboard, drivers, performance, quality, reports, segments, trends
 from tillroll.plans import warehouse
 from tillroll.sources.warehouse import read_warehouse
 
@@ -182,3 +182,20 @@ def report_products_scaled(spark: SparkSession, folder: str, high: int = 200_000
     """The product report with segment thresholds that separate products of a larger warehouse."""
     w = read_warehouse(spark, folder)
     return reports.report_products(w.sales, w.products, REPORT_DAY, high=high, mid=mid)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_retention(read_warehouse(spark, folder).sales)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(read_warehouse(spark, folder).sales)
+
+
+def sales_change_drivers(spark: SparkSession, folder: str, year: int = DASHBOARD_YEAR) -> DataFrame:
+    w = read_warehouse(spark, folder)
+    return drivers.sales_change_drivers(w.sales, w.products, year)
+
+
+def upload_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.upload_rejects_by_reason(_upload_lines(spark, folder))

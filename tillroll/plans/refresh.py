@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import dashboard, performance, quality, reports, segments, trends
+from tillroll.operators import baskets, customers, dashboard, drivers, performance, quality, reports, segments, trends
 from tillroll.sources.tables import read_table, write_table
 from tillroll.sources.warehouse import Warehouse
 
@@ -54,9 +54,19 @@ def analysis_tables(
         "customer_report_summary": reports.customer_report_summary(s, c, as_of),
         "product_report_summary": reports.product_report_summary(s, p, as_of),
         "kpi_overview_all_years": dashboard.kpi_overview_all_years(s),
+        "kpi_overview_latest_year": dashboard.kpi_overview_latest_year(s),
+        "monthly_sales_approx_customers": trends.monthly_sales_approx_customers(s),
+        "report_products_approx_counts": reports.report_products_approx_counts(s, p),
+        "customer_retention": customers.customer_retention(s),
+        "products_bought_together": baskets.products_bought_together(s),
+        "orphan_sales": quality.orphan_sales(s, c, p),
+        "sales_reconciliation": quality.sales_reconciliation(s, c, p, as_of),
         "sales_quality_profile": quality.sales_quality_profile(s, c, p),
         "duplicate_dimension_keys": quality.duplicate_dimension_keys(c, p),
     }
+    if year is None:
+        year = dashboard.latest_year(s)
+    out["sales_change_drivers"] = drivers.sales_change_drivers(s, p, year)
     out.update(dashboard_tables(tables, year))
     return out
 
