@@ -205,3 +205,11 @@ def test_report_views_follow_a_reload(spark, uploads, scratch):
     write_file(uploads, "fact_sales_20240104_4.csv", SALES[:2])
     full_refresh(spark, UploadFiles.in_folder(uploads), wh)
     assert spark.table("report_customers").agg(F.sum("total_sales")).first()[0] > before
+
+
+def test_quarantine_keeps_line_numbers(spark, scratch):
+    lines = spark.createDataFrame([("fact_sales_1.csv", n, x) for n, x in enumerate([*SALES, "", "\t"], 1)],
+                                  "file_name string, line_no long, line string")
+    stored = loads.quarantine_uploads(lines, scratch)
+    assert sorted(r.line_no for r in stored.collect()) == [4, 5, 7, 8]
+    assert read_table(spark, scratch, "upload_rejects").columns == ["file_name", "line_no", "line", "reason"]

@@ -52,11 +52,6 @@ def round_ratio(num: Column, den: Column, places: int = 0) -> Column:
     return (signed / scale).cast(f"decimal(38,{places})")
 
 
-def round_half_up(x: Column, places: int) -> Column:
-    """Decimal ``x`` rounded half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(x, places)
-
-
 def to_double_2(x: Column) -> Column:
     """A decimal rounded half away from zero to 2 places, as a double."""
     return F.round(x, 2).cast("double")

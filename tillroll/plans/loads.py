@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.quality import upload_rejects
 from tillroll.sources.schemas import TABLES
 from tillroll.sources.tables import drop_version, read_table, write_table
 from tillroll.sources.uploads import accepted_rows, read_upload_csv, without_headers
@@ -96,6 +97,13 @@ def load_table(spark: SparkSession, paths: str | list[str], table: str, warehous
     )
 
 
+def quarantine_uploads(lines: DataFrame, warehouse: str) -> DataFrame:
+    """Store the rejected lines of an ``upload_lines`` table, with their line
+    numbers, as the table ``upload_rejects`` and return what is stored."""
+    write_table(upload_rejects(lines), warehouse, "upload_rejects")
+    return read_table(lines.sparkSession, warehouse, "upload_rejects")
+
+
 def read_rejects(spark: SparkSession, warehouse: str) -> DataFrame:
     """All quarantined lines of the latest load of every table."""
     out = None
