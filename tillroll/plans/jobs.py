@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, customers, dashboard, drivers, performance, quality, reports, segments, trends
+from tillroll.operators import baskets, customers, dashboard, drivers, forecast, performance, quality, reports, segments, trends
 from tillroll.plans import warehouse
 from tillroll.sources.warehouse import read_warehouse
 
@@ -197,5 +197,10 @@ def sales_change_drivers(spark: SparkSession, folder: str, year: int = DASHBOARD
     return drivers.sales_change_drivers(w.sales, w.products, year)
 
 
+def subcategory_sales_forecast(spark: SparkSession, folder: str, year: int = DASHBOARD_YEAR) -> DataFrame:
+    w = read_warehouse(spark, folder)
+    return forecast.subcategory_sales_forecast(w.sales, w.products, year)
+
+
 def upload_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return quality.upload_rejects_by_reason(_upload_lines(spark, folder))

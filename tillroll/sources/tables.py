@@ -1,7 +1,7 @@
 """All-or-nothing tables on any Hadoop-compatible file system.
 
 A table is a folder ``{root}/{name}/``. Replacing its content writes a fresh
-version folder ``v=<nanoseconds>-<id>/``; adding rows writes a folder
+version folder ``v=<nanoseconds>-<id>/``, with a key where one is given; adding rows writes a folder
 ``a=<nanoseconds>-<id>-<key>/``. Spark's job commit writes the ``_SUCCESS``
 marker only once every task has committed, and readers take the newest version
 with the marker and the additions made since. A failed or stopped write
@@ -75,12 +75,22 @@ def _write_name(prefix: str) -> str:
     return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_table(df: DataFrame, root: str, name: str) -> str:
+def _written(spark: SparkSession, root: str, name: str, prefix: str, key: str) -> str | None:
+    """Path of the committed write that carries ``key``, if there is one."""
+    fs, writes = _writes_newest_first(spark, root, name)
+    done = [w for w in writes if w.startswith(prefix) and w.endswith(f"-{key}") and _committed(spark, fs, root, name, w)]
+    return f"{table_folder(root, name)}/{done[0]}" if done else None
+
+
+def write_table(df: DataFrame, root: str, name: str, key: str | None = None) -> str:
     """Replace a table's content with ``df`` as one new version; returns its path.
 
     Readers switch to the new content only when the whole write has committed.
+    With a ``key``, nothing is written when a version with it has committed before.
     """
-    path = f"{table_folder(root, name)}/{_write_name(_VERSION)}"
+    if key and (done := _written(df.sparkSession, root, name, _VERSION, key)):
+        return done
+    path = f"{table_folder(root, name)}/{_write_name(_VERSION)}" + (f"-{key}" if key else "")
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -91,9 +101,7 @@ def add_rows(df: DataFrame, root: str, name: str, key: str) -> None:
     When an addition with this key has committed before, nothing is written, so
     a batch that runs again after a failure doubles no row.
     """
-    fs, writes = _writes_newest_first(spark := df.sparkSession, root, name)
-    done = [w for w in writes if w.startswith(_ADDITION) and w.endswith(f"-{key}")]
-    if not any(_committed(spark, fs, root, name, w) for w in done):
+    if not _written(df.sparkSession, root, name, _ADDITION, key):
         df.write.mode("errorifexists").parquet(f"{table_folder(root, name)}/{_write_name(_ADDITION)}-{key}")
 
 

@@ -31,12 +31,17 @@ class StreamPaths:
     checkpoint: str
 
 
+def batch_key(spark: SparkSession, batch_id: int) -> str:
+    """A name for the running micro-batch that a restart keeps."""
+    return f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def _store_batch(warehouse: str):
     """A foreachBatch function that adds a batch of upload lines to the warehouse."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        key = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        key = batch_key(spark, batch_id)
         accepted, rejected, staging = stage_lines(check_text_lines(batch, TABLE), TABLE, warehouse)
         add_rows(rejected, warehouse, REJECTS_PREFIX + TABLE, key)
         add_rows(accepted, warehouse, TABLE, key)
