@@ -1,10 +1,13 @@
 """Toxicity by class-conditional Kneser-Ney bigram models.
 
-One model is learnt from toxic texts and one from ordinary ones. Both back off
-to the same shared counts, so an expression too rare to tell the classes apart
-scores alike under both. A rare word is first judged by the letters it begins
-with, which catches inflected and compounded forms. A document's score comes from the difference of its
-two log-likelihoods, normalised by length and calibrated to a probability.
+One model is learnt from toxic texts and one from ordinary ones. Both count in
+how many texts an expression occurs, not how often, so no text sways them by
+repeating itself. A pair of words that does not tell the classes apart backs
+off to its second word, that to the letters it begins with (which catches
+inflected and compounded forms), and an expression without any such part to the
+counts that both classes share, where it weighs nothing. A document's score
+comes from the difference of its two log-likelihoods, normalised by length and
+calibrated to a probability.
 """
 
 from __future__ import annotations
@@ -19,82 +22,67 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.labelled import labelled_sample
 from tillroll.llm.logistic import fit_logistic, logistic
+from tillroll.llm.storage import stored
 from tillroll.llm.words import PUNCTUATION, Words, mix, words_of
 
 # Labelled documents of each class that a model is learnt from, at most.
 SAMPLE = 4000
-# Occurrences taken off each n-gram's count and given to the backoff.
-DISCOUNT = 0.75
-# N-grams seen fewer times in the sample count as one shared rare expression.
-RARE = 20
-# Bytes that stand for a rare word.
+# Texts taken off each count, and texts given to each expression at the rate that both classes share.
+DISCOUNT, BACKOFF = 0.75, 0.5
+# An expression tells the classes apart if it occurs in this many texts, and
+# strays from the shared rate by this many standard deviations. The bar is high
+# because texts that copy each other do not count independently.
+FEWEST, DEVIATIONS = 3, 7.0
+# Bytes that a word begins with.
 STEM = 5
 
 
-def _pairs(hashes: np.ndarray) -> np.ndarray:
-    """Hash of each word with the word before it."""
-    before = np.concatenate([[np.uint64(0)], hashes[:-1]]).astype(np.uint64)
-    return mix(before + np.uint64(1)) + hashes
+def _expressions(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word the hashes of it with the word before, of itself, and of its first letters."""
+    before = np.concatenate([[np.uint64(0)], words.hashes[:-1]]).astype(np.uint64)[:len(words.hashes)]
+    before[words.rows[:-1][np.diff(words.rows) > 0]] = 0
+    return (mix(mix(before + np.uint64(1)) + words.hashes), mix(words.hashes + np.uint64(2)),
+            mix(words.stems + np.uint64(3)))
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Position of each wanted key; keys that are missing get the last position, which holds defaults."""
-    if len(keys) == 1:
-        return np.zeros(len(wanted), np.int64)
-    at = np.searchsorted(keys[:-1], wanted)
-    at[at == len(keys) - 1] = 0
-    return np.where(keys[at] == wanted, at, len(keys) - 1)
-
-
-def _counts(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys that are not rare, with their counts by class; the last row counts all rare ones."""
-    every, where = np.unique(np.concatenate(texts), return_inverse=True)
-    edge = len(texts[0])
-    counts = np.stack([np.bincount(part, minlength=len(every)) for part in (where[:edge], where[edge:])], axis=1)
-    keep = counts.sum(axis=1) >= RARE
-    rare = counts[~keep].sum(axis=0)
-    return np.append(every[keep], np.uint64(0)), np.vstack([counts[keep], rare]).astype(float)
+def _once(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Positions of the first occurrence of each key in each row."""
+    order = np.lexsort((keys, rows))
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[order][1:] != keys[order][:-1]) | (rows[order][1:] != rows[order][:-1])
+    return order[new]
 
 
 @dataclass
 class ToxicityModel:
-    """Sorted n-gram hashes with, for the ordinary and the toxic class, their own probability mass.
-
-    The last entry of each table stands for every n-gram that is not in it.
-    """
+    """Sorted hashes of the expressions that tell the classes apart, with their log-likelihood ratios."""
 
-    words: np.ndarray
-    word_chance: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
-    pair_mass: np.ndarray
+    keys: np.ndarray
+    ratios: np.ndarray
     weights: np.ndarray
 
-    def known(self, words: Words) -> np.ndarray:
-        """Each word's row in the tables: its own, or else that of its stem, or else the rare one."""
-        at = _find(self.words, words.hashes)
-        missing = np.flatnonzero(at == len(self.words) - 1)
-        at[missing] = _find(self.words, words.stems[missing])
-        return at
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[at] == keys
+        return found, np.where(found, self.ratios[at], 0.0)
 
     def features(self, words: Words) -> np.ndarray:
-        """Log-likelihood ratios, toxic against ordinary, of each row.
-
-        The ratio of the single words and what the word before changes in it,
-        each divided by the length and by its root.
-        """
-        at = self.known(words)
-        before = np.concatenate([[len(self.words) - 1], at[:-1]]).astype(np.int64)[:len(at)]
-        before[words.rows[:-1][np.diff(words.rows) > 0]] = len(self.words) - 1
-        likely = self.pair_mass[_find(self.pairs, _pairs(self.words[at]))] + self.backoff[before] * self.word_chance[at]
-        single = np.log(self.word_chance[:, 1] / self.word_chance[:, 0])[at]
-        n = np.maximum(1, np.diff(words.rows))
-        out = []
-        for ratio in (single, np.log(likely[:, 1] / likely[:, 0]) - single):
-            sums = np.concatenate([[0], np.cumsum(ratio)])
-            total = sums[words.rows[1:]] - sums[words.rows[:-1]]
-            out += [total / n, total / np.sqrt(n)]
-        return np.column_stack(out)
+        """Log-likelihood ratio of each row, toxic against ordinary, divided by its length and by the root of that."""
+        pair, word, stem = _expressions(words)
+        known, single = self._find(word)
+        single = np.where(known, single, self._find(stem)[1])
+        known, joint = self._find(pair)
+        # What is known of the pair, less what the word before it has told already.
+        before = np.concatenate([[0.0], single[:-1]])[:len(single)]
+        before[words.rows[:-1][np.diff(words.rows) > 0]] = 0
+        ratio = np.where(known, joint - before, single)
+        rows = words.row_of()
+        first = _once(rows, np.where(known, pair, word))
+        size = len(words.rows) - 1
+        total, n = np.bincount(rows[first], ratio[first], size), np.maximum(1, np.bincount(rows[first], minlength=size))
+        return np.column_stack([total / n, total / np.sqrt(n)])
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Probability that each text is toxic."""
@@ -102,61 +90,66 @@ class ToxicityModel:
         return logistic(found @ self.weights[:-1] + self.weights[-1])
 
 
-def _learn(texts: list[np.ndarray], stems: list[np.ndarray]) -> ToxicityModel:
-    common = _counts(texts)[0]
-    texts = [np.where(_find(common, t) < len(common) - 1, t, s) for t, s in zip(texts, stems, strict=True)]
-    words, counts = _counts(texts)
-    texts = [words[_find(words, t)] for t in texts]
-    size = np.maximum(1, counts.sum(axis=0))
-    # Both classes back off to one distribution: how often they share each word.
-    shared = counts.min(axis=1) + 1
-    kept = np.maximum(counts - DISCOUNT, 0)
-    chance = (kept + (counts - kept).sum(axis=0) * (shared / shared.sum())[:, None] + 1e-3) / size
-    pairs, pair_counts = _counts([_pairs(t) for t in texts])
-    # The word before each pair, to share the pair's mass out within it.
-    before = np.concatenate([np.append(np.uint64(0), t[:-1])[:len(t)] for t in texts])
-    key, one = np.unique(np.concatenate([_pairs(t) for t in texts]), return_index=True)
-    context = np.append(_find(words, before[one[np.searchsorted(key, pairs[:-1])]]), len(words) - 1)
-    mass = np.maximum(pair_counts - DISCOUNT, 0) / np.maximum(counts[context], 1)
-    mass[context == len(words) - 1] = 0
-    used = np.zeros((len(words), 2))
-    np.add.at(used, context, mass)
-    return ToxicityModel(words, chance, np.clip(1 - used, 0.01, 1), pairs, mass, np.zeros(5))
-
-
-def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many ordinary and toxic texts each expression occurs, added up for each slice."""
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             part = batch.slice(at, 512)
             words = words_of(part.column(0), PUNCTUATION, STEM)
-            both = np.stack([words.hashes, words.stems], axis=1)
-            own = [both[a:b].tobytes() for a, b in zip(words.rows[:-1], words.rows[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), pa.array(own, pa.binary())],
-                                             ["label", "importance", "words"])
+            rows, found = words.row_of(), []
+            for keys in _expressions(words):
+                first = _once(rows, keys)
+                found.append((keys[first], rows[first]))
+            keys, rows = (np.concatenate(x) for x in zip(*found, strict=True))
+            every, place = np.unique(keys, return_inverse=True)
+            toxic = np.bincount(place, part.column(1).to_numpy()[rows], len(every)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(every.view(np.int64)), pa.array(np.bincount(place, minlength=len(every)) - toxic), pa.array(toxic)],
+                ["key", "ordinary", "toxic"])
+
+
+def _learn(texts: DataFrame) -> ToxicityModel:
+    """Both classes' models from ``text`` and ``label``; only what tells them apart leaves the tasks."""
+    sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+    none = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(3))
+    if len(sizes) < 2:
+        return none
+    share = sizes[1] / (sizes[0] + sizes[1])
+    n = F.col("ordinary") + F.col("toxic")
+    counts = (texts.select("text", "label").mapInArrow(_count, "key long, ordinary long, toxic long")
+              .groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+              .where((n >= FEWEST) & (F.abs(F.col("toxic") - n * share) >= DEVIATIONS * F.sqrt(n * share * (1 - share))))
+              .toArrow())
+    keys = counts["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    ordinary, toxic = (np.maximum(counts[c].to_numpy()[order] - DISCOUNT, 0) + BACKOFF * part
+                       for c, part in (("ordinary", 1 - share), ("toxic", share)))
+    return ToxicityModel(keys[order], np.log(toxic / share) - np.log(ordinary / (1 - share)), none.weights)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> ToxicityModel:
     """Learn from at most ``per_class`` toxic and as many ordinary documents of ``labels.toxic``.
 
-    Three quarters of them give the two models, the rest the calibration.
-    Without labelled documents every text scores one half.
+    Three quarters of them, by a hash of the text, give the two models, the
+    rest the calibration. Without labelled documents every text scores one half.
     """
-    sample = labelled_sample(docs, labels, "toxic", per_class)
-    rows = sample.mapInArrow(_hashes, "label int, importance double, words binary").toArrow()
-    label = rows["label"].to_numpy()
-    texts = [np.frombuffer(x.as_buffer(), np.uint64).reshape(-1, 2) for x in rows["words"]]
-    none = np.zeros((0, 2), np.uint64)
-    # The order of rows may change between runs; their content decides who calibrates.
-    check = np.array([int(t.sum() % np.uint64(1021)) % 4 == 0 for t in texts], bool)
-    sides = [np.concatenate([none, *(texts[i] for i in np.flatnonzero(~check & (label == k)))]) for k in (0, 1)]
-    label, importance = label[check], rows["importance"].to_numpy()[check]
-    texts = [texts[i].copy() for i in np.flatnonzero(check)]
-    del rows  # the learnt texts are in ``sides`` now
-    model = _learn([s[:, 0] for s in sides], [s[:, 1] for s in sides])
-    if texts:
-        every, rows_of = np.concatenate(texts), np.cumsum([0, *(len(t) for t in texts)])
-        held = Words(every[:, 0], rows_of, rows_of, rows_of, every[:, 1])
-        model.weights = fit_logistic(model.features(held), label, importance)
+    sample = stored(labelled_sample(docs, labels, "toxic", per_class))
+    checks = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    model = _learn(sample.where(~checks))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                found = model.features(words_of(part.column(0), PUNCTUATION, STEM))
+                yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), *(pa.array(f) for f in found.T)],
+                                                 ["label", "importance", "mean", "root"])
+
+    held = sample.where(checks).mapInArrow(features, "label int, importance double, mean double, root double").toArrow()
+    # Rows may come in any order; a fixed one gives the same weights each time.
+    label, importance, mean, root = (held.sort_by([(c, "ascending") for c in held.column_names])[c].to_numpy()
+                                     for c in held.column_names)
+    model.weights = fit_logistic(np.column_stack([mean, root]), label, importance)
     return model
 
 
