@@ -199,6 +199,21 @@ def test_classifiers_on_held_out_texts(spark, train, score, label):
     assert set(v.score for v in score(frame, train(frame, labels.limit(0))).collect()) == {0.5}
 
 
+def test_rare_toxic_words_count(spark):
+    # Texts and toxic words are made up for the test; each toxic word occurs in 33 texts only.
+    rng = random.Random(4)
+    texts = []
+    for i in range(800):
+        own = words(rng, 40)
+        if i % 2:
+            own[rng.randrange(40)] = f"{'zyxwvutsrqpn'[i // 2 % 12] * 5}ish"
+        texts.append((i, " ".join(own), i % 2))
+    frame = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = train_toxicity(frame, frame.where(~held_out("doc_id", 5)))
+    got = score_toxicity(frame.where(held_out("doc_id", 5)), model).collect()
+    assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in got]) > 0.9
+
+
 def test_urls(spark):
     rules = [("org", "/", "allow"), ("bad.org", "/", "block")]
     rows = [(i, f"http://{h}/page{i}?q#x", "<p>good cats dogs spam pills</p>") for i, h in

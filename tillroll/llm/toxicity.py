@@ -1,13 +1,13 @@
 """Toxicity by class-conditional Kneser-Ney bigram models.
 
-One model is learnt from toxic texts and one from ordinary ones. Both count in
-how many texts an expression occurs, not how often, so no text sways them by
-repeating itself. A pair of words that does not tell the classes apart backs
-off to its second word, that to the letters it begins with (which catches
-inflected and compounded forms), and an expression without any such part to the
-counts that both classes share, where it weighs nothing. A document's score
-comes from the difference of its two log-likelihoods, normalised by length and
-calibrated to a probability.
+One model is learnt from toxic texts and one from ordinary ones. A word's chance
+after the word before it comes from discounted counts of the pair, and backs off
+to the word's own continuation counts, then to those of the letters it begins
+with (which catches inflected and compounded forms), then to what both classes
+share. Every expression is kept. How far each one backs off depends on how
+surely its counts differ from what the backoff expects, so rare expressions are
+quiet unless they all point one way. A document's score comes from the difference
+of its two log-likelihoods, normalised by length and calibrated to a probability.
 """
 
 from __future__ import annotations
@@ -27,22 +27,25 @@ from tillroll.llm.words import PUNCTUATION, Words, mix, words_of
 
 # Labelled documents of each class that a model is learnt from, at most.
 SAMPLE = 4000
-# Texts taken off each count, and texts given to each expression at the rate that both classes share.
-DISCOUNT, BACKOFF = 0.75, 0.5
-# An expression tells the classes apart if it occurs in this many texts, and
-# strays from the shared rate by this many standard deviations. The bar is high
-# because texts that copy each other do not count independently.
-FEWEST, DEVIATIONS = 3, 7.0
+# Taken off each count and given to the backoff.
+DISCOUNT = 0.75
 # Bytes that a word begins with.
 STEM = 5
 
 
-def _expressions(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word the hashes of it with the word before, of itself, and of its first letters."""
+# Kinds of counts.
+STEMS, WORDS, PAIRS = range(3)
+
+
+def _before(words: Words) -> np.ndarray:
+    """Hash of the word before each word, 0 at the start of a text."""
     before = np.concatenate([[np.uint64(0)], words.hashes[:-1]]).astype(np.uint64)[:len(words.hashes)]
     before[words.rows[:-1][np.diff(words.rows) > 0]] = 0
-    return (mix(mix(before + np.uint64(1)) + words.hashes), mix(words.hashes + np.uint64(2)),
-            mix(words.stems + np.uint64(3)))
+    return before
+
+
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(before + np.uint64(1)) + word)
 
 
 def _once(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -54,34 +57,36 @@ def _once(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class ToxicityModel:
-    """Sorted hashes of the expressions that tell the classes apart, with their log-likelihood ratios."""
+class Ratios:
+    """Log-likelihood ratios, toxic against ordinary, by ascending hash."""
 
     keys: np.ndarray
-    ratios: np.ndarray
-    weights: np.ndarray
+    values: np.ndarray
 
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, keys: np.ndarray, otherwise: np.ndarray | float = 0.0) -> np.ndarray:
         if not len(self.keys):
-            return np.zeros(len(keys), bool), np.zeros(len(keys))
+            return np.zeros(len(keys)) + otherwise
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        found = self.keys[at] == keys
-        return found, np.where(found, self.ratios[at], 0.0)
+        return np.where(self.keys[at] == keys, self.values[at], otherwise)
+
+
+@dataclass
+class ToxicityModel:
+    """What each stem, each word, and each word after the one before it tells about the class."""
+
+    stems: Ratios
+    words: Ratios
+    pairs: Ratios
+    weights: np.ndarray
 
     def features(self, words: Words) -> np.ndarray:
         """Log-likelihood ratio of each row, toxic against ordinary, divided by its length and by the root of that."""
-        pair, word, stem = _expressions(words)
-        known, single = self._find(word)
-        single = np.where(known, single, self._find(stem)[1])
-        known, joint = self._find(pair)
-        # What is known of the pair, less what the word before it has told already.
-        before = np.concatenate([[0.0], single[:-1]])[:len(single)]
-        before[words.rows[:-1][np.diff(words.rows) > 0]] = 0
-        ratio = np.where(known, joint - before, single)
-        rows = words.row_of()
-        first = _once(rows, np.where(known, pair, word))
-        size = len(words.rows) - 1
-        total, n = np.bincount(rows[first], ratio[first], size), np.maximum(1, np.bincount(rows[first], minlength=size))
+        pair = _pair(_before(words), words.hashes)
+        rows, size = words.row_of(), len(words.rows) - 1
+        first = _once(rows, pair)
+        rows, pair = rows[first], pair[first]
+        ratio = self.pairs.find(pair, self.words.find(words.hashes[first], self.stems.find(words.stems[first])))
+        total, n = np.bincount(rows, ratio, size), np.maximum(1, np.bincount(rows, minlength=size))
         return np.column_stack([total / n, total / np.sqrt(n)])
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -91,40 +96,91 @@ class ToxicityModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many ordinary and toxic texts each expression occurs, added up for each slice."""
+    """In how many ordinary and toxic texts each stem, word and pair occurs, added up for each slice.
+
+    ``part`` is the word's stem, or for pairs the word before.
+    """
     for batch in batches:
         for at in range(0, batch.num_rows, 512):
             part = batch.slice(at, 512)
-            words = words_of(part.column(0), PUNCTUATION, STEM)
-            rows, found = words.row_of(), []
-            for keys in _expressions(words):
+            words, label = words_of(part.column(0), PUNCTUATION, STEM), part.column(1).to_numpy()
+            rows, before, none = words.row_of(), _before(words), np.zeros(len(words.hashes), np.uint64)
+            for kind, keys, head, word in ((STEMS, words.stems, words.stems, none), (WORDS, words.hashes, words.stems, words.hashes),
+                                           (PAIRS, _pair(before, words.hashes), before, words.hashes)):
                 first = _once(rows, keys)
-                found.append((keys[first], rows[first]))
-            keys, rows = (np.concatenate(x) for x in zip(*found, strict=True))
-            every, place = np.unique(keys, return_inverse=True)
-            toxic = np.bincount(place, part.column(1).to_numpy()[rows], len(every)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(every.view(np.int64)), pa.array(np.bincount(place, minlength=len(every)) - toxic), pa.array(toxic)],
-                ["key", "ordinary", "toxic"])
+                every, one, place = np.unique(keys[first], return_index=True, return_inverse=True)
+                toxic = np.bincount(place, label[rows[first]], len(every)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(every), kind, np.int32)), pa.array(head[first][one].view(np.int64)),
+                     pa.array(word[first][one].view(np.int64)), pa.array(np.bincount(place, minlength=len(every)) - toxic),
+                     pa.array(toxic)], ["kind", "part", "word", "ordinary", "toxic"])
 
 
-def _learn(texts: DataFrame) -> ToxicityModel:
-    """Both classes' models from ``text`` and ``label``; only what tells them apart leaves the tasks."""
-    sizes = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
-    none = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(3))
-    if len(sizes) < 2:
-        return none
-    share = sizes[1] / (sizes[0] + sizes[1])
-    n = F.col("ordinary") + F.col("toxic")
-    counts = (texts.select("text", "label").mapInArrow(_count, "key long, ordinary long, toxic long")
-              .groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-              .where((n >= FEWEST) & (F.abs(F.col("toxic") - n * share) >= DEVIATIONS * F.sqrt(n * share * (1 - share))))
-              .toArrow())
-    keys = counts["key"].to_numpy().view(np.uint64)
+def _odds(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """Log-odds of the toxic class for expressions with these (ordinary, toxic) counts.
+
+    ``expected`` are the log-odds that the backoff gives. An expression's own
+    counts weigh as much as it is likely that they follow odds of their own,
+    if one expression of the table is expected to.
+    """
+    n, share = counts.sum(axis=1), logistic(np.clip(expected, -30, 30))
+    both = np.column_stack([1 - share, share])
+    factorial = np.concatenate([[0], np.cumsum(np.log(np.arange(1, n.max(initial=0) + 1)))])
+    chance = factorial[n] - factorial[counts].sum(axis=1) + (counts * np.log(both)).sum(axis=1)
+    weight = logistic(-np.log(n + 1) - chance - np.log(max(1, len(n))))[:, None]
+    kept = np.maximum(counts - DISCOUNT, 0)
+    own = (kept + (n - kept.sum(axis=1))[:, None] * both) / np.maximum(n, 1)[:, None]
+    ordinary, toxic = (weight * own + (1 - weight) * both).T
+    return np.log(toxic) - np.log(ordinary)
+
+
+def _usual(counts: np.ndarray) -> float:
+    """Log-odds of the toxic class over a whole table of counts."""
+    ordinary, toxic = counts.sum(axis=0) + 0.5
+    return float(np.log(toxic / ordinary))
+
+
+def _fit(table: pa.Table) -> ToxicityModel:
+    """The ratios of all expressions from the sums of ``_count``."""
+    kind = table["kind"].to_numpy()
+
+    def rows(wanted: int, by: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = table.filter(pa.array(kind == wanted))
+        part, word = (own[c].to_numpy().view(np.uint64) for c in ("part", "word"))
+        order = np.argsort(part if by == "part" else word)
+        return part[order], word[order], np.column_stack([own["ordinary"].to_numpy(), own["toxic"].to_numpy()])[order]
+
+    def continuations(at: np.ndarray, new: np.ndarray, size: int) -> np.ndarray:
+        return np.column_stack([np.bincount(at, x, size) for x in new.T]).astype(np.int64)
+
+    stems, _, stem_texts = rows(STEMS, "part")
+    stem_of, words, word_texts = rows(WORDS, "word")
+    before, word, pairs = rows(PAIRS, "word")
+    # In how many contexts each class has a word. Texts that copy each other add none, and
+    # one long text adds many, so the lower of contexts and texts counts.
+    at, up = np.searchsorted(words, word), np.searchsorted(stems, stem_of)
+    contexts = continuations(at, pairs > 0, len(words))
+    word_counts = np.minimum(contexts, word_texts)
+    stem_counts = np.minimum(continuations(up, contexts, len(stems)), stem_texts)
+
+    usual = _usual(stem_counts)
+    stem = Ratios(stems, _odds(stem_counts, np.full(len(stems), usual)) - usual)
+    usual = _usual(word_counts)
+    single = Ratios(words, _odds(word_counts, usual + stem.values[up]) - usual)
+    # Given the word before: less what that one tells already.
+    given = _usual(pairs) + single.find(before)
+    ratio, keys = _odds(pairs, given + single.values[at]) - given, _pair(before, word)
     order = np.argsort(keys)
-    ordinary, toxic = (np.maximum(counts[c].to_numpy()[order] - DISCOUNT, 0) + BACKOFF * part
-                       for c, part in (("ordinary", 1 - share), ("toxic", share)))
-    return ToxicityModel(keys[order], np.log(toxic / share) - np.log(ordinary / (1 - share)), none.weights)
+    return ToxicityModel(stem, single, Ratios(keys[order], ratio[order]), np.zeros(3))
+
+
+def _learn(texts: DataFrame) -> ToxicityModel:
+    """Both classes' models from ``text`` and ``label``."""
+    if texts.select("label").distinct().count() < 2:
+        texts = texts.limit(0)
+    counts = texts.select("text", "label").mapInArrow(_count, "kind int, part long, word long, ordinary long, toxic long")
+    return _fit(counts.groupBy("kind", "part", "word").agg(
+        F.sum("ordinary").cast("int").alias("ordinary"), F.sum("toxic").cast("int").alias("toxic")).toArrow())
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> ToxicityModel:
