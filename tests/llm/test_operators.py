@@ -104,6 +104,17 @@ def test_repeats(docs, no_docs):
     assert without_repeats(no_docs).count() == 0
 
 
+def test_repeats_in_rows_loaded_twice(spark):
+    rng = random.Random(8)
+    one, two, three = (" ".join(words(rng, 60)) for _ in range(3))
+    rows = [(1, one), (1, one), (2, one), (3, two), (3, three), (4, three)]
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in
+                 without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    size = [len(t) for t in (one, two, three)]
+    assert got == sorted([(1, size[0], 0), (1, size[0], 0), (2, size[0], size[0]), (3, size[1], 0), (3, size[2], 0),
+                          (4, size[2], size[2])])
+
+
 def test_language_model(docs, no_docs):
     tokens = {r[0]: [*(r[1] or "").lower().split(), None] for r in corpus()}
     counts = Counter(t for i, own in tokens.items() if i % 2 for t in own)

@@ -62,17 +62,33 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return mix(seeds[place[first]][some]), first[some], length[some]
 
 
+def _first(hashes: list[np.ndarray], ids: np.ndarray, variant: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order by hashes and place; which entries come first of their equals, and which repeat one at another place.
+
+    An entry at the very place of the first one comes from a row that was loaded twice, and is neither.
+    """
+    order = np.lexsort((start, variant, ids, *hashes[::-1]))
+    new, same = np.zeros(len(order), bool), np.ones(len(order), bool)
+    new[:1] = True
+    for x in hashes:
+        new[1:] |= x[order][1:] != x[order][:-1]
+    head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    for x in (ids, variant, start):
+        same &= x[order] == x[head]
+    return order, new, ~same
+
+
 def _seeds(shards: int):
     """The seeds of each task's runs, in hash order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches, 1):
-            data, offsets = text_bytes(part.column(1))
+        for part in _slices(batches, 2):
+            data, offsets = text_bytes(part.column(2))
             seed, first, length = runs(data, offsets)
             order = np.argsort(seed, kind="stable")
             seed, first, length = seed[order], first[order], length[order]
             row = np.searchsorted(offsets, first, "right") - 1
             yield from pack(shards, seed=seed, run=span_hash(prefix_hash(data), first, first + length - 1 + WINDOW),
-                            id=part.column(0).to_numpy()[row], start=(first - offsets[row]).astype(np.int32),
+                            id=part.column(0).to_numpy()[row], variant=part.column(1).to_numpy()[row], start=(first - offsets[row]).astype(np.int32),
                             length=length.astype(np.uint8))
     return run
 
@@ -86,71 +102,72 @@ def _gather(batches: Iterator[pa.RecordBatch], *kinds: type) -> list[np.ndarray]
     return [np.concatenate(p) for p in parts]
 
 
-def _send(shards: int, ids: np.ndarray, start: np.ndarray, length: np.ndarray, gone: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _send(shards: int, ids: np.ndarray, variant: np.ndarray, start: np.ndarray, length: np.ndarray,
+          gone: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Stretches of windows, on their way back to the documents' own hash ranges."""
-    key = mix(ids.astype(np.uint64))
+    key = mix(ids.astype(np.uint64) + variant.astype(np.uint64))
     order = np.argsort(key)
-    yield from pack(shards, by=key[order], id=ids[order], start=start[order].astype(np.int32),
+    yield from pack(shards, by=key[order], id=ids[order], variant=variant[order], start=start[order].astype(np.int32),
                     length=length[order].astype(np.uint8), gone=gone[order])
 
 
 def _by_document(gone: bool):
     """For each document its stretches (start, length) that are gone, or those yet to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, start, length, flag = _gather(batches, np.int64, np.int32, np.uint8, np.bool_)
+        ids, variant, start, length, flag = _gather(batches, np.int64, np.int64, np.int32, np.uint8, np.bool_)
         some = np.flatnonzero(flag == gone)
-        some = some[np.lexsort((start[some], ids[some]))]
-        ids, spans = ids[some], np.stack([start[some], length[some]], axis=1).astype(np.int32)
-        edge = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]])) if len(ids) else np.zeros(1, np.int64)
+        some = some[np.lexsort((start[some], variant[some], ids[some]))]
+        ids, variant, spans = ids[some], variant[some], np.stack([start[some], length[some]], axis=1).astype(np.int32)
+        new = (ids[1:] != ids[:-1]) | (variant[1:] != variant[:-1])
+        edge = np.flatnonzero(np.concatenate([[True], new, [True]])) if len(ids) else np.zeros(1, np.int64)
         for at in range(0, len(edge) - 1, 1024):
             cut = edge[at:at + 1025]
             own = [spans[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[cut[:-1]]), pa.array(own, pa.binary())], ["id", "spans"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[cut[:-1]]), pa.array(variant[cut[:-1]]), pa.array(own, pa.binary())],
+                                             ["id", "variant", "spans"])
     return run
 
 
 def _compare_runs(shards: int):
     """Runs that repeat an earlier one are gone; different runs with one seed remain to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed, text, which, start, length = _gather(batches, np.uint64, np.uint64, np.int64, np.int32, np.uint8)
-        order = np.lexsort((start, which, text, seed))
-        seed, text, which, start, length = (x[order] for x in (seed, text, which, start, length))
-        copy = np.zeros(len(seed), bool)
-        copy[1:] = (seed[1:] == seed[:-1]) & (text[1:] == text[:-1])
-        first = np.flatnonzero(~copy)
+        seed, text, which, variant, start, length = _gather(batches, np.uint64, np.uint64, np.int64, np.int64, np.int32, np.uint8)
+        order, new, copy = _first([seed, text], which, variant, start)
+        seed, which, variant, start, length = (x[order] for x in (seed, which, variant, start, length))
+        first = np.flatnonzero(new)
         again = seed[first][1:] == seed[first][:-1]
         some = copy.copy()
         some[first[1:][again]] = some[first[:-1][again]] = True
-        yield from _send(shards, which[some], start[some], length[some], copy[some])
+        yield from _send(shards, which[some], variant[some], start[some], length[some], copy[some])
     return run
 
 
 def _windows(shards: int):
     """Windows of the runs with a repeated seed, in hash order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _slices(batches, 1):
-            data, offsets = text_bytes(part.column(1))
+        for part in _slices(batches, 2):
+            data, offsets = text_bytes(part.column(2))
             seed, first, length = runs(data, offsets)
             wanted = [offsets[i] + np.frombuffer(spans, np.int32)[::2]
-                      for i, spans in enumerate(part.column(2).to_pylist())]
+                      for i, spans in enumerate(part.column(3).to_pylist())]
             keep = np.isin(first, np.concatenate(wanted))
             seed, first, length = seed[keep], first[keep], length[keep]
             at = np.repeat(first, length) + np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
             window = span_hash(prefix_hash(data), at, at + WINDOW)
             row = np.searchsorted(offsets, at, "right") - 1
-            ids, start = part.column(0).to_numpy()[row], at - offsets[row]
-            order = np.lexsort((start, ids, window))
-            yield from pack(shards, window=window[order], id=ids[order], start=start[order].astype(np.int32))
+            ids, variant, start = part.column(0).to_numpy()[row], part.column(1).to_numpy()[row], at - offsets[row]
+            order = np.argsort(window, kind="stable")
+            yield from pack(shards, window=window[order], id=ids[order], variant=variant[order], start=start[order].astype(np.int32))
     return run
 
 
 def _compare_windows(shards: int):
     """Windows that repeat an earlier one are gone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        window, which, start = _gather(batches, np.uint64, np.int64, np.int32)
-        order = np.lexsort((start, which, window))
-        later = order[1:][window[order][1:] == window[order][:-1]]
-        yield from _send(shards, which[later], start[later], np.ones(len(later)), np.ones(len(later), bool))
+        window, which, variant, start = _gather(batches, np.uint64, np.int64, np.int64, np.int32)
+        order, _, copy = _first([window], which, variant, start)
+        later = order[copy]
+        yield from _send(shards, which[later], variant[later], start[later], np.ones(len(later)), np.ones(len(later), bool))
     return run
 
 
@@ -181,18 +198,25 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (stretches cut
     out) and ``kept``, the remaining UTF-8 bytes, for each row. Null and empty
     texts keep nothing and lose nothing. A row with a null id is neither cut nor
-    compared. Ids must not repeat. Other columns are ignored.
+    compared. Rows that repeat both id and text count as one, and each gets its
+    result. Different texts with one id are different documents, in the order of
+    a hash. Other columns are ignored.
     """
     shards = shard_count(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    # ``variant`` tells texts apart where one id has several, and is 0 elsewhere.
+    print_ = F.xxhash64("text")
+    several = stored(texts.where("id is not null").groupBy("id").agg(F.min(print_).alias("low"), F.max(print_).alias("high"))
+                     .where("low <> high").select("id", F.lit(True).alias("several")))
+    texts = texts.join(several, "id", "left").select("id", F.when(F.col("several"), print_).otherwise(0).alias("variant"), "text")
     long = texts.where((F.octet_length("text") >= WINDOW) & F.col("id").isNotNull())
-    found, stretches = packed_schema("id", "start", "length", "gone"), "id long, spans binary"
-    packed = long.mapInArrow(_seeds(shards), packed_schema("seed", "run", "id", "start", "length"))
+    found, stretches = packed_schema("id", "variant", "start", "length", "gone"), "id long, variant long, spans binary"
+    packed = long.mapInArrow(_seeds(shards), packed_schema("seed", "run", "id", "variant", "start", "length"))
     by_run = stored(exchange(packed, shards).mapInArrow(_compare_runs(shards), found))
     open_ = exchange(by_run, shards).mapInArrow(_by_document(False), stretches)
-    packed = texts.join(open_, "id").select("id", "text", "spans").mapInArrow(
-        _windows(shards), packed_schema("window", "id", "start"))
+    packed = texts.join(open_, ["id", "variant"]).select("id", "variant", "text", "spans").mapInArrow(
+        _windows(shards), packed_schema("window", "id", "variant", "start"))
     by_window = exchange(packed, shards).mapInArrow(_compare_windows(shards), found)
     gone = exchange(by_run.union(by_window), shards).mapInArrow(_by_document(True), stretches)
-    return texts.join(gone, "id", "left").select("id", "text", "spans").mapInArrow(
+    return texts.join(gone, ["id", "variant"], "left").select("id", "text", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
