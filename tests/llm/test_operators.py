@@ -12,7 +12,7 @@ from tillroll.llm.labelled import held_out
 from tillroll.llm.language_model import score_texts
 from tillroll.llm.mixing import mix_documents
 from tillroll.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from tillroll.llm.quality import score_quality, train_quality
+from tillroll.llm.quality import _dictionary, score_quality, train_quality
 from tillroll.llm.repeats import without_repeats
 from tillroll.llm.secret_scan import find_secrets, redact_secrets, train_tagger
 from tillroll.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
@@ -225,6 +225,13 @@ def test_rare_toxic_words_count(spark):
     assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in got]) > 0.9
 
 
+def test_dictionary_learns_from_the_end_of_long_texts():
+    rng = random.Random(6)
+    texts = [(" ".join(words(rng, 2500)) + " typical closing words" * 100).encode() for _ in range(20)]
+    assert min(t.index(b"typical") for t in texts) > 10_000
+    assert b"typical closing words" in _dictionary(texts)
+
+
 def test_urls(spark):
     rules = [("org", "/", "allow"), ("bad.org", "/", "block")]
     rows = [(i, f"http://{h}/page{i}?q#x", "<p>good cats dogs spam pills</p>") for i, h in

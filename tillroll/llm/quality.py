@@ -28,8 +28,8 @@ PIECE = 1 << 11
 
 
 def _dictionary(texts: list[bytes]) -> bytes:
-    """A dictionary of the classes' typical strings; of the raw texts where there are too few to train one."""
-    pieces = [t[at:at + PIECE] for t in texts for at in range(0, min(len(t), 4 * PIECE), PIECE)]
+    """A dictionary of the typical strings of whole texts; of the raw texts where there are too few to train one."""
+    pieces = [t[at:at + PIECE] for t in texts for at in range(0, len(t), PIECE)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
     except zstandard.ZstdError:
