@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tillroll.llm.decontamination import leaked_items, tiles
+from tillroll.llm.decontamination import drop_contaminated, leaked_items, tiles
 from tillroll.llm.labelled import held_out
 from tillroll.llm.language_model import score_texts
 from tillroll.llm.mixing import mix_documents
@@ -155,6 +155,18 @@ def test_tiles_and_leaks(spark, docs):
     assert leaked_items(frame, items.limit(0)).count() == 0
 
 
+def test_null_and_repeated_ids_are_dropped_like_others(spark):
+    rng = random.Random(12)
+    one, two, three = (" ".join(words(rng, 40)) for _ in range(3))
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (3, three), (3, two + " more"), (None, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(frame).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (3, three), (3, two + " more"), (None, None)], key=str)
+    items = spark.createDataFrame([(7, two)], "item_id long, text string")
+    kept = [tuple(r) for r in drop_contaminated(frame, items).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, one), (None, one), (3, three), (None, None)], key=str)
+
+
 def test_secrets(spark):
     # Keys and passwords here are made up for the test.
     rng = random.Random(5)

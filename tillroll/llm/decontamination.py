@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,25 +104,30 @@ def _items(table: pa.Table) -> _Items:
     return _Items(table["item_id"].to_numpy(), own, joined)
 
 
+def _leaks(texts: pa.Array, items: _Items, coverage: float) -> list[tuple[int, int, int, float]]:
+    """Row, item, covered words and coverage of every item that a text gives away."""
+    words = words_of(texts, PUNCTUATION)
+    pairs = set()
+    for size, (keys, owner) in items.seeds.items():
+        where, item = _meetings(keys, owner, running_hash(words.hashes, size))
+        row = np.searchsorted(words.rows, where, "right") - 1
+        inside = where + size <= words.rows[row + 1]
+        pairs |= set(zip(row[inside].tolist(), item[inside].tolist(), strict=True))
+    found = []
+    for row, item in sorted(pairs):
+        text = words.hashes[words.rows[row]:words.rows[row + 1]]
+        covered = sum(n for _, _, n in tiles(text, items.words[item]))
+        if covered >= coverage * len(items.words[item]):
+            found.append((row, items.ids[item], covered, covered / len(items.words[item])))
+    return found
+
+
 def _compare(known, coverage: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = known.value
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                words = words_of(part.column(1), PUNCTUATION)
-                pairs = set()
-                for size, (keys, owner) in items.seeds.items():
-                    where, item = _meetings(keys, owner, running_hash(words.hashes, size))
-                    row = np.searchsorted(words.rows, where, "right") - 1
-                    inside = where + size <= words.rows[row + 1]
-                    pairs |= set(zip(row[inside].tolist(), item[inside].tolist(), strict=True))
-                found = []
-                for row, item in sorted(pairs):
-                    text = words.hashes[words.rows[row]:words.rows[row + 1]]
-                    covered = sum(n for _, _, n in tiles(text, items.words[item]))
-                    if covered >= coverage * len(items.words[item]):
-                        found.append((row, items.ids[item], covered, covered / len(items.words[item])))
+                found = _leaks(part.column(1), known.value, coverage)
                 if found:
                     row, item, covered, share = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
@@ -130,6 +136,26 @@ def _compare(known, coverage: float):
     return run
 
 
+def _without_leaks(known, coverage: float, column: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                part = batch.slice(at, 512)
+                clean = np.ones(part.num_rows, bool)
+                clean[[row for row, *_ in _leaks(part.column(column), known.value, coverage)]] = False
+                yield part.filter(pa.array(clean))
+    return run
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark's items in blocks of about ``BLOCK_CHARS`` characters, each sent to all tasks."""
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
+    blocks = 1 + int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
+    for block in range(blocks):
+        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield benchmark.sparkSession.sparkContext.broadcast(_items(table))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """``doc_id``, ``item_id``, ``covered_words`` and ``coverage`` for every item a document gives away.
 
@@ -141,14 +167,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     The benchmark is held in memory in blocks of ``BLOCK_CHARS`` characters;
     a larger one takes one more pass over the documents for each further block.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    blocks = 1 + int(items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     out = None
-    for block in range(blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        known = spark.sparkContext.broadcast(_items(table))
+    for known in _blocks(benchmark):
         found = texts.mapInArrow(_compare(known, coverage),
                                  "doc_id long, item_id long, covered_words long, coverage double")
         out = found if out is None else out.union(found)
@@ -156,5 +177,11 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """``docs`` without those that give away a benchmark item; all columns stay."""
-    return docs.join(leaked_items(docs, benchmark, coverage).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the rows whose text gives away a benchmark item; all columns stay.
+
+    Each row is judged by its own text, so ids may be null or repeat.
+    """
+    column, schema = docs.columns.index("text"), docs.schema
+    for known in _blocks(benchmark):
+        docs = docs.mapInArrow(_without_leaks(known, coverage, column), schema)
+    return docs

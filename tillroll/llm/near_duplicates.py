@@ -232,6 +232,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that repeat an earlier one; all columns stay."""
-    repeats = near_duplicates(docs, percent).where("not kept").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti")
+    """One row of each group of near duplicates, that with the smallest ``doc_id``; all columns stay.
+
+    Ids may repeat or be null: rows are told apart by a key of their own, and a
+    row without an id is kept only if its whole group has none.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    rows = stored(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = near_duplicates(rows, percent, key).select(F.col("doc_id").alias(key), "component_id")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    kept = groups.join(rows.select(key, "doc_id"), key).groupBy("component_id").agg(best.alias("best"))
+    return rows.join(kept.select(F.col(f"best.{key}").alias(key)), key, "left_semi").select(docs.columns)
