@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tillroll.llm.decontamination import drop_contaminated, leaked_items, tiles
@@ -13,7 +14,7 @@ from tillroll.llm.language_model import score_texts
 from tillroll.llm.mixing import mix_documents
 from tillroll.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tillroll.llm.quality import _dictionary, score_quality, train_quality
-from tillroll.llm.repeats import without_repeats
+from tillroll.llm.repeats import _seeds, without_repeats
 from tillroll.llm.secret_scan import find_secrets, redact_secrets, train_tagger
 from tillroll.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tillroll.llm.url_filter import judge_urls
@@ -115,6 +116,12 @@ def test_repeats_in_rows_loaded_twice(spark):
                           (4, size[2], size[2])])
 
 
+def test_repeats_within_a_task_are_not_sent_to_be_compared():
+    batch = pa.record_batch([pa.array([1, 2]), pa.array([0, 0]), pa.array(["-" * 50_000] * 2)], ["id", "variant", "text"])
+    sent = [len(x) // 8 for part in _seeds(4)(iter([batch])) for x in part.column(1).to_pylist() if x]
+    assert 0 < sum(sent) < 10
+
+
 def test_language_model(docs, no_docs):
     tokens = {r[0]: [*(r[1] or "").lower().split(), None] for r in corpus()}
     counts = Counter(t for i, own in tokens.items() if i % 2 for t in own)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,18 +79,59 @@ def _first(hashes: list[np.ndarray], ids: np.ndarray, variant: np.ndarray, start
     return order, new, ~same
 
 
+def _send(shards: int, ids: np.ndarray, variant: np.ndarray, start: np.ndarray, length: np.ndarray,
+          gone: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches of windows, on their way back to the documents' own hash ranges."""
+    key = mix(ids.astype(np.uint64) + variant.astype(np.uint64))
+    order = np.argsort(key)
+    yield from pack(shards, by=key[order], id=ids[order], variant=variant[order], start=start[order].astype(np.int32),
+                    length=length[order].astype(np.int32), gone=gone[order])
+
+
+def _settled(shards: int, columns: list[str], ids: np.ndarray, variant: np.ndarray, start: np.ndarray, length: np.ndarray,
+             gone: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What repeats within a task's own texts, joined up where it touches; it travels without a hash."""
+    gone = np.sort(gone)
+    ids, variant, start, length = (x[gone] for x in (ids, variant, start, length.astype(np.int64)))
+    new = np.ones(len(gone), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (variant[1:] != variant[:-1]) | (start[1:] != start[:-1] + length[:-1])
+    head = np.flatnonzero(new)
+    if len(head):
+        for sent in _send(shards, ids[head], variant[head], start[head], np.add.reduceat(length, head), np.ones(len(head), bool)):
+            yield pa.RecordBatch.from_arrays(
+                [sent.column(c) if c in sent.schema.names else pa.nulls(sent.num_rows, pa.binary()) for c in columns], columns)
+
+
+def _pass_on(batches: Iterator[pa.RecordBatch], rest: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send on what is settled already, and put all else into ``rest``."""
+    for batch in batches:
+        settled = pc.is_null(batch.column(1))
+        rest.append(batch.filter(pc.invert(settled)))
+        early = batch.filter(settled)
+        if early.num_rows:
+            gone = pa.array([b"\1" * (n // 4) for n in pc.binary_length(early.column("start")).to_pylist()], pa.binary())
+            names = ["shard", "id", "variant", "start", "length"]
+            yield pa.RecordBatch.from_arrays([*(early.column(c) for c in names), gone], [*names, "gone"])
+
+
+RUNS = ["seed", "run", "id", "variant", "start", "length"]
+WINDOWS = ["window", "id", "variant", "start", "length"]
+
+
 def _seeds(shards: int):
-    """The seeds of each task's runs, in hash order."""
+    """The seeds of each task's runs, in hash order; of equal runs only the first is sent to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches, 2):
             data, offsets = text_bytes(part.column(2))
             seed, first, length = runs(data, offsets)
-            order = np.argsort(seed, kind="stable")
-            seed, first, length = seed[order], first[order], length[order]
             row = np.searchsorted(offsets, first, "right") - 1
-            yield from pack(shards, seed=seed, run=span_hash(prefix_hash(data), first, first + length - 1 + WINDOW),
-                            id=part.column(0).to_numpy()[row], variant=part.column(1).to_numpy()[row], start=(first - offsets[row]).astype(np.int32),
-                            length=length.astype(np.uint8))
+            text = span_hash(prefix_hash(data), first, first + length - 1 + WINDOW)
+            ids, variant, start = part.column(0).to_numpy()[row], part.column(1).to_numpy()[row], first - offsets[row]
+            order, new, copy = _first([seed, text], ids, variant, start)
+            yield from _settled(shards, ["shard", *RUNS], ids, variant, start, length, order[copy])
+            order = order[new]
+            yield from pack(shards, seed=seed[order], run=text[order], id=ids[order], variant=variant[order],
+                            start=start[order].astype(np.int32), length=length[order].astype(np.uint8))
     return run
 
 
@@ -102,19 +144,10 @@ def _gather(batches: Iterator[pa.RecordBatch], *kinds: type) -> list[np.ndarray]
     return [np.concatenate(p) for p in parts]
 
 
-def _send(shards: int, ids: np.ndarray, variant: np.ndarray, start: np.ndarray, length: np.ndarray,
-          gone: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Stretches of windows, on their way back to the documents' own hash ranges."""
-    key = mix(ids.astype(np.uint64) + variant.astype(np.uint64))
-    order = np.argsort(key)
-    yield from pack(shards, by=key[order], id=ids[order], variant=variant[order], start=start[order].astype(np.int32),
-                    length=length[order].astype(np.uint8), gone=gone[order])
-
-
 def _by_document(gone: bool):
     """For each document its stretches (start, length) that are gone, or those yet to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, variant, start, length, flag = _gather(batches, np.int64, np.int64, np.int32, np.uint8, np.bool_)
+        ids, variant, start, length, flag = _gather(batches, np.int64, np.int64, np.int32, np.int32, np.bool_)
         some = np.flatnonzero(flag == gone)
         some = some[np.lexsort((start[some], variant[some], ids[some]))]
         ids, variant, spans = ids[some], variant[some], np.stack([start[some], length[some]], axis=1).astype(np.int32)
@@ -131,7 +164,9 @@ def _by_document(gone: bool):
 def _compare_runs(shards: int):
     """Runs that repeat an earlier one are gone; different runs with one seed remain to be compared."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seed, text, which, variant, start, length = _gather(batches, np.uint64, np.uint64, np.int64, np.int64, np.int32, np.uint8)
+        rest: list[pa.RecordBatch] = []
+        yield from _pass_on(batches, rest)
+        seed, text, which, variant, start, length = _gather(iter(rest), np.uint64, np.uint64, np.int64, np.int64, np.int32, np.uint8)
         order, new, copy = _first([seed, text], which, variant, start)
         seed, which, variant, start, length = (x[order] for x in (seed, which, variant, start, length))
         first = np.flatnonzero(new)
@@ -143,7 +178,7 @@ def _compare_runs(shards: int):
 
 
 def _windows(shards: int):
-    """Windows of the runs with a repeated seed, in hash order."""
+    """Windows of the runs with a repeated seed, in hash order; of equal ones only the first is sent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches, 2):
             data, offsets = text_bytes(part.column(2))
@@ -156,15 +191,21 @@ def _windows(shards: int):
             window = span_hash(prefix_hash(data), at, at + WINDOW)
             row = np.searchsorted(offsets, at, "right") - 1
             ids, variant, start = part.column(0).to_numpy()[row], part.column(1).to_numpy()[row], at - offsets[row]
-            order = np.argsort(window, kind="stable")
-            yield from pack(shards, window=window[order], id=ids[order], variant=variant[order], start=start[order].astype(np.int32))
+            one = np.ones(len(at), np.uint8)
+            order, new, copy = _first([window], ids, variant, start)
+            yield from _settled(shards, ["shard", *WINDOWS], ids, variant, start, one, order[copy])
+            order = order[new]
+            yield from pack(shards, window=window[order], id=ids[order], variant=variant[order],
+                            start=start[order].astype(np.int32), length=one[order])
     return run
 
 
 def _compare_windows(shards: int):
     """Windows that repeat an earlier one are gone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        window, which, variant, start = _gather(batches, np.uint64, np.int64, np.int64, np.int32)
+        rest: list[pa.RecordBatch] = []
+        yield from _pass_on(batches, rest)
+        window, which, variant, start, _ = _gather(iter(rest), np.uint64, np.int64, np.int64, np.int32, np.uint8)
         order, _, copy = _first([window], which, variant, start)
         later = order[copy]
         yield from _send(shards, which[later], variant[later], start[later], np.ones(len(later)), np.ones(len(later), bool))
@@ -211,11 +252,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     texts = texts.join(several, "id", "left").select("id", F.when(F.col("several"), print_).otherwise(0).alias("variant"), "text")
     long = texts.where((F.octet_length("text") >= WINDOW) & F.col("id").isNotNull())
     found, stretches = packed_schema("id", "variant", "start", "length", "gone"), "id long, variant long, spans binary"
-    packed = long.mapInArrow(_seeds(shards), packed_schema("seed", "run", "id", "variant", "start", "length"))
+    packed = long.mapInArrow(_seeds(shards), packed_schema(*RUNS))
     by_run = stored(exchange(packed, shards).mapInArrow(_compare_runs(shards), found))
     open_ = exchange(by_run, shards).mapInArrow(_by_document(False), stretches)
     packed = texts.join(open_, ["id", "variant"]).select("id", "variant", "text", "spans").mapInArrow(
-        _windows(shards), packed_schema("window", "id", "variant", "start"))
+        _windows(shards), packed_schema(*WINDOWS))
     by_window = exchange(packed, shards).mapInArrow(_compare_windows(shards), found)
     gone = exchange(by_run.union(by_window), shards).mapInArrow(_by_document(True), stretches)
     return texts.join(gone, ["id", "variant"], "left").select("id", "text", "spans").mapInArrow(
