@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import leaked_items
+from tillroll.llm.divergence import source_divergence
 from tillroll.llm.labelled import held_out
 from tillroll.llm.language_model import score_texts
 from tillroll.llm.mixing import mix_documents, token_count, topic_of
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.quality import score_quality, train_quality
+from tillroll.llm.quality_rules import MEASURES, judge_quality
 from tillroll.llm.repeats import without_repeats
 from tillroll.llm.secret_scan import find_secrets, train_tagger
 from tillroll.llm.toxicity import score_toxicity, train_toxicity
@@ -90,3 +92,15 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     return score_texts(docs, "crc32(cast(doc_id AS string)) % 10 <> 0").select(
         "doc_id", held_out("doc_id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def rule_checked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts that the rules judge."""
+    judged = judge_quality(_table(spark, folder, "documents"), report=tuple(MEASURES))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select("doc_id", *MEASURES, failed.alias("base_failed"), "kept", "failed")
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that set each apart."""
+    return source_divergence(_table(spark, folder, "documents"))

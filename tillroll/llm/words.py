@@ -8,6 +8,7 @@ document of any length costs the same per byte.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +22,9 @@ BLANKS = np.zeros(256, bool)
 BLANKS[[0x20, *range(0x09, 0x0E)]] = True
 # Everything in ASCII but letters and digits; other alphabets count as letters.
 PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 0x20
+NOT_LETTERS = np.array([b < 0x80 and not chr(b).isalpha() for b in range(256)])
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 0x20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -81,6 +83,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(batch: pa.RecordBatch, column: int, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts hold about ``limit`` bytes, so that memory does not hang on long rows."""
+    at, ends = 0, text_bytes(batch.column(column))[1][1:]
+    while at < batch.num_rows:
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, "right")))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 @dataclass
 class Words:
     """Words of a batch in text order.
@@ -100,11 +111,12 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
 
 
-def words_of(column: pa.Array, separators: np.ndarray = BLANKS, stem: int = 0) -> Words:
+def words_of(column: pa.Array, separators: np.ndarray = BLANKS, stem: int = 0, lower: bool = True) -> Words:
     """Hash every word of every row of a text column.
 
-    ``separators`` marks the bytes that part words: ``BLANKS`` or ``PUNCTUATION``.
+    ``separators`` marks the bytes that part words: ``BLANKS``, ``PUNCTUATION`` or ``NOT_LETTERS``.
     With ``stem``, the first ``stem`` bytes of each word are hashed as well.
+    Without ``lower``, words that differ in case stay apart.
     """
     data, offsets = text_bytes(column)
     if not len(data):
@@ -121,7 +133,7 @@ def words_of(column: pa.Array, separators: np.ndarray = BLANKS, stem: int = 0) -
     ends = offsets[1:][offsets[1:] > 0] - 1
     last[ends] = inside[ends]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    prefix = prefix_hash(_LOWER[data])
+    prefix = prefix_hash(LOWER[data] if lower else data)
     stems = span_hash(prefix, start, np.minimum(end, start + stem)) if stem else None
     return Words(span_hash(prefix, start, end), start, end, np.searchsorted(start, offsets), stems)
 
