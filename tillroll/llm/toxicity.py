@@ -1,13 +1,14 @@
-"""Toxicity by class-conditional Kneser-Ney bigram models.
-
-One model is learnt from toxic texts and one from ordinary ones. A word's chance
-after the word before it comes from discounted counts of the pair, and backs off
-to the word's own continuation counts, then to those of the letters it begins
-with (which catches inflected and compounded forms), then to what both classes
-share. Every expression is kept. How far each one backs off depends on how
-surely its counts differ from what the backoff expects, so rare expressions are
-quiet unless they all point one way. A document's score comes from the difference
-of its two log-likelihoods, normalised by length and calibrated to a probability.
+"""Toxicity from the odds of expressions, with discounts and backoff after Kneser and Ney.
+
+Discounted counts tell how much likelier a word after the word before it is in toxic
+texts than in ordinary ones. They back off to the word's continuation counts, then
+to those of the letters it begins with (which catches inflected and compounded
+forms), then to what both classes share. Unlike in a language model, the classes'
+chances are not modelled apart: the backoff works on their ratio. How far each
+expression backs off depends on how surely its counts differ from what the backoff
+expects, so rare expressions are quiet unless they all point one way. Every
+expression is kept. A document's score comes from the sum of its log-ratios,
+normalised by length and calibrated to a probability.
 """
 
 from __future__ import annotations
@@ -116,71 +117,88 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      pa.array(toxic)], ["kind", "part", "word", "ordinary", "toxic"])
 
 
-def _odds(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+def _odds(counts: np.ndarray, expected: np.ndarray, expressions: int) -> np.ndarray:
     """Log-odds of the toxic class for expressions with these (ordinary, toxic) counts.
 
     ``expected`` are the log-odds that the backoff gives. An expression's own
     counts weigh as much as it is likely that they follow odds of their own,
-    if one expression of the table is expected to.
+    if one in all ``expressions`` of its kind is expected to.
     """
     n, share = counts.sum(axis=1), logistic(np.clip(expected, -30, 30))
     both = np.column_stack([1 - share, share])
     factorial = np.concatenate([[0], np.cumsum(np.log(np.arange(1, n.max(initial=0) + 1)))])
     chance = factorial[n] - factorial[counts].sum(axis=1) + (counts * np.log(both)).sum(axis=1)
-    weight = logistic(-np.log(n + 1) - chance - np.log(max(1, len(n))))[:, None]
+    weight = logistic(-np.log(n + 1) - chance - np.log(max(1, expressions)))[:, None]
     kept = np.maximum(counts - DISCOUNT, 0)
     own = (kept + (n - kept.sum(axis=1))[:, None] * both) / np.maximum(n, 1)[:, None]
     ordinary, toxic = (weight * own + (1 - weight) * both).T
     return np.log(toxic) - np.log(ordinary)
 
 
-def _usual(counts: np.ndarray) -> float:
-    """Log-odds of the toxic class over a whole table of counts."""
-    ordinary, toxic = counts.sum(axis=0) + 0.5
-    return float(np.log(toxic / ordinary))
-
-
-def _fit(table: pa.Table) -> ToxicityModel:
-    """The ratios of all expressions from the sums of ``_count``."""
-    kind = table["kind"].to_numpy()
-
-    def rows(wanted: int, by: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        own = table.filter(pa.array(kind == wanted))
-        part, word = (own[c].to_numpy().view(np.uint64) for c in ("part", "word"))
-        order = np.argsort(part if by == "part" else word)
-        return part[order], word[order], np.column_stack([own["ordinary"].to_numpy(), own["toxic"].to_numpy()])[order]
-
-    def continuations(at: np.ndarray, new: np.ndarray, size: int) -> np.ndarray:
-        return np.column_stack([np.bincount(at, x, size) for x in new.T]).astype(np.int64)
-
-    stems, _, stem_texts = rows(STEMS, "part")
-    stem_of, words, word_texts = rows(WORDS, "word")
-    before, word, pairs = rows(PAIRS, "word")
-    # In how many contexts each class has a word. Texts that copy each other add none, and
-    # one long text adds many, so the lower of contexts and texts counts.
-    at, up = np.searchsorted(words, word), np.searchsorted(stems, stem_of)
-    contexts = continuations(at, pairs > 0, len(words))
-    word_counts = np.minimum(contexts, word_texts)
-    stem_counts = np.minimum(continuations(up, contexts, len(stems)), stem_texts)
-
-    usual = _usual(stem_counts)
-    stem = Ratios(stems, _odds(stem_counts, np.full(len(stems), usual)) - usual)
-    usual = _usual(word_counts)
-    single = Ratios(words, _odds(word_counts, usual + stem.values[up]) - usual)
-    # Given the word before: less what that one tells already.
-    given = _usual(pairs) + single.find(before)
-    ratio, keys = _odds(pairs, given + single.values[at]) - given, _pair(before, word)
+def _ratios(table: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` and ``ratio`` of a table of expressions.
+
+    ``table`` has the counts ``ordinary`` and ``toxic``, ``backoff`` (the ratio that the
+    shorter expression gives) and ``given`` (that of the word before, which is told already).
+    """
+    ordinary, toxic, expressions = table.agg(F.sum("ordinary"), F.sum("toxic"), F.count("*")).first()
+    usual = float(np.log(((toxic or 0) + 0.5) / ((ordinary or 0) + 0.5)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordinary, toxic, backoff, before = (c.to_numpy() for c in batch.columns[-4:])
+            given = usual + before
+            ratio = _odds(np.column_stack([ordinary, toxic]), given + backoff, expressions) - given
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-4], pa.array(ratio)], [*keep, "ratio"])
+
+    return table.select(*keep, "ordinary", "toxic", "backoff", "given").mapInArrow(
+        run, ", ".join(f"{c} long" for c in keep) + ", ratio double")
+
+
+def _gathered(table: DataFrame) -> Ratios:
+    """A table of ``word`` (with ``before`` for pairs) and ``ratio``, as 12 bytes for each expression."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [c.to_numpy() for c in batch.columns]
+            keys = columns[0].view(np.uint64) if len(columns) == 2 else _pair(*(c.view(np.uint64) for c in columns[:2]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([keys.tobytes()]), pa.array([columns[-1].astype(np.float32).tobytes()])], ["keys", "ratios"])
+
+    packed = table.mapInArrow(pack, "keys binary, ratios binary").toArrow()
+    keys, ratios = (np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in packed[c])])
+                    for c, kind in (("keys", np.uint64), ("ratios", np.float32)))
     order = np.argsort(keys)
-    return ToxicityModel(stem, single, Ratios(keys[order], ratio[order]), np.zeros(3))
+    return Ratios(keys[order], ratios[order])
 
 
 def _learn(texts: DataFrame) -> ToxicityModel:
-    """Both classes' models from ``text`` and ``label``."""
+    """Both classes' models from ``text`` and ``label``.
+
+    The counts stay in Spark; only each expression's hash and ratio are gathered.
+    """
     if texts.select("label").distinct().count() < 2:
         texts = texts.limit(0)
-    counts = texts.select("text", "label").mapInArrow(_count, "kind int, part long, word long, ordinary long, toxic long")
-    return _fit(counts.groupBy("kind", "part", "word").agg(
-        F.sum("ordinary").cast("int").alias("ordinary"), F.sum("toxic").cast("int").alias("toxic")).toArrow())
+    counts = stored(texts.select("text", "label").mapInArrow(
+        _count, "kind int, part long, word long, ordinary long, toxic long").groupBy("kind", "part", "word").agg(
+        F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    classes, none = ("ordinary", "toxic"), F.lit(0.0)
+
+    def capped(table: DataFrame) -> DataFrame:
+        # In how many contexts each class has a word. Texts that copy each other add none, and
+        # one long text adds many, so the lower of contexts and texts counts.
+        return table.withColumns({c: F.least(c, f"{c}_contexts") for c in classes})
+
+    pairs = counts.where(F.col("kind") == PAIRS).select(F.col("part").alias("before"), "word", *classes)
+    contexts = pairs.groupBy("word").agg(*(F.count_if(F.col(c) > 0).alias(f"{c}_contexts") for c in classes))
+    words = counts.where(F.col("kind") == WORDS).drop("kind").join(contexts, "word")
+    above = words.groupBy("part").agg(*(F.sum(f"{c}_contexts").alias(f"{c}_contexts") for c in classes))
+    stems = counts.where(F.col("kind") == STEMS).select("part", *classes).join(above, "part")
+    stem = stored(_ratios(capped(stems).withColumns({"backoff": none, "given": none}), ["part"]))
+    backed = capped(words).join(stem.withColumnRenamed("ratio", "backoff"), "part").withColumn("given", none)
+    single = stored(_ratios(backed, ["word"]))
+    told = single.select(F.col("word").alias("before"), F.col("ratio").alias("given"))
+    given = pairs.join(single.withColumnRenamed("ratio", "backoff"), "word").join(told, "before", "left").fillna(0.0, ["given"])
+    return ToxicityModel(_gathered(stem), _gathered(single), _gathered(_ratios(given, ["before", "word"])), np.zeros(3))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE) -> ToxicityModel:
