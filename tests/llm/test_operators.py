@@ -261,3 +261,32 @@ def test_urls(spark):
     assert got[1] == ("a.goodcats.org", "/page1", "org/", "allow") and got[2][2:] == ("bad.org/", "block")
     assert got[4][2:] == (None, "allow") and got[5][2:] == (None, "block")
     assert got[50][:3] == got[51][:3] == ("", "", None) and got[52][:3] == ("bad.org", "", None)
+
+
+def test_language_model_scores_rows_loaded_twice(spark, tmp_path):
+    row = [(1, "one two three"), (2, "two three")]
+    for _ in range(2):
+        spark.createDataFrame(row, "doc_id long, text string").coalesce(1).write.mode("append").parquet(str(tmp_path / "docs"))
+    got = sorted(tuple(r) for r in score_texts(spark.read.parquet(str(tmp_path / "docs"))).collect())
+    assert [r[0] for r in got] == [1, 1, 2, 2] and got[0] == got[1] and got[2] == got[3]
+    assert got[0][3] == 2 * (4 + 3)
+
+
+def test_mixture_keeps_columns_of_any_name(spark):
+    rows = [(i, "some words here", "a", 1, 2, 3) for i in range(50)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, _tokens int, _source int, __tokens int")
+    got = mix_documents(frame, ["source"], size=1.0)
+    assert got.columns == [*frame.columns, "probability"]
+    assert {tuple(r)[3:6] for r in got.collect()} == {(1, 2, 3)}
+
+
+@pytest.mark.parametrize("piece", [3, 4, 5])
+def test_leaks_in_small_pieces(spark, piece):
+    rng = random.Random(13)
+    test = [f"{w}{i}" for i, w in enumerate(words(rng, 24))]
+    parts = [test[i:i + piece] for i in range(0, 24, piece)]
+    rng.shuffle(parts)
+    mixed = [w for part in parts for w in [*part, "between"]]
+    frame = spark.createDataFrame([(1, " ".join(mixed)), (2, " ".join(test[:12] * 3))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(test))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in leaked_items(frame, items).collect()] == [(1, 7)]

@@ -1,6 +1,7 @@
 """Benchmark items that leaked into documents, found by greedy string tiling.
 
-A document and a benchmark item that share a run of five words are compared:
+A document and a benchmark item are compared if they share as many runs of three
+words as the least coverage takes:
 the longest run of words found in both is marked, then the longest one left,
 until only runs under three words remain. The marked share of the item tells
 how much of it the document gives away, also when its parts were reordered.
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.words import PUNCTUATION, mix, words_of
 
-SEED = 5
 TILE = 3
+# Items of fewer words than this must occur whole.
+WHOLE = 6
 COVERAGE = 0.8
 # Characters of benchmark text that are compared in one pass over the documents.
 BLOCK_CHARS = 16_000_000
@@ -80,11 +82,14 @@ def tiles(document: np.ndarray, item: np.ndarray, shortest: int = TILE) -> list[
 
 @dataclass
 class _Items:
-    """Benchmark items as word hashes, and their seeds of each length in hash order."""
+    """Benchmark items as word hashes, and their seeds of each length in hash order.
+
+    A seed is a run of words that a tile begins with, with its item and how often it stands there.
+    """
 
     ids: np.ndarray
     words: list[np.ndarray]
-    seeds: dict[int, tuple[np.ndarray, np.ndarray]]
+    seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _items(table: pa.Table) -> _Items:
@@ -92,27 +97,39 @@ def _items(table: pa.Table) -> _Items:
     own = [words.hashes[a:b] for a, b in zip(words.rows[:-1], words.rows[1:], strict=True)]
     seeds: dict[int, list] = {}
     for k, item in enumerate(own):
-        size = min(SEED, len(item))
+        size = len(item) if len(item) < WHOLE else TILE
         if size:
-            hashes = np.unique(running_hash(item, size))
-            seeds.setdefault(size, []).append((hashes, np.full(len(hashes), k)))
+            hashes, counts = np.unique(running_hash(item, size), return_counts=True)
+            seeds.setdefault(size, []).append((hashes, np.full(len(hashes), k), counts))
     joined = {}
     for size, found in seeds.items():
-        keys, items = (np.concatenate(x) for x in zip(*found, strict=True))
+        keys, items, counts = (np.concatenate(x) for x in zip(*found, strict=True))
         order = np.argsort(keys, kind="stable")
-        joined[size] = keys[order], items[order]
+        joined[size] = keys[order], items[order], counts[order]
     return _Items(table["item_id"].to_numpy(), own, joined)
 
 
 def _leaks(texts: pa.Array, items: _Items, coverage: float) -> list[tuple[int, int, int, float]]:
     """Row, item, covered words and coverage of every item that a text gives away."""
     words = words_of(texts, PUNCTUATION)
+    lengths = np.array([len(item) for item in items.words], np.int64)
     pairs = set()
-    for size, (keys, owner) in items.seeds.items():
-        where, item = _meetings(keys, owner, running_hash(words.hashes, size))
+    for size, (keys, owner, counts) in items.seeds.items():
+        hashes = running_hash(words.hashes, size)
+        where = np.flatnonzero(keys[np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)] == hashes)
         row = np.searchsorted(words.rows, where, "right") - 1
         inside = where + size <= words.rows[row + 1]
-        pairs |= set(zip(row[inside].tolist(), item[inside].tolist(), strict=True))
+        # A seed that a text repeats counts once.
+        row, hashes = row[inside], hashes[where[inside]]
+        order = np.lexsort((hashes, row))
+        row, hashes = row[order], hashes[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (np.diff(row) != 0) | (hashes[1:] != hashes[:-1])
+        which, seed = _meetings(keys, np.arange(len(keys)), hashes[new])
+        pair, place = np.unique(row[new][which] * len(lengths) + owner[seed], return_inverse=True)
+        # Tiles of ``size`` words or more that cover the item's share begin with at least this many seeds.
+        enough = np.bincount(place, counts[seed], len(pair)) * size >= coverage * lengths[pair % len(lengths)]
+        pairs |= {divmod(p, len(lengths)) for p in pair[enough].tolist()}
     found = []
     for row, item in sorted(pairs):
         text = words.hashes[words.rows[row]:words.rows[row + 1]]
@@ -160,7 +177,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     """``doc_id``, ``item_id``, ``covered_words`` and ``coverage`` for every item a document gives away.
 
     An item counts once at least ``coverage`` of its words are tiled. Words are
-    compared in lower case and without punctuation. Items under five words must
+    compared in lower case and without punctuation. Items under six words must
     occur whole. Null, empty and wordless texts match nothing; repeated rows of
     either table are each reported. Other columns are ignored.
 

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ PRIOR, PRIOR_POWER = 20.0, 0.6
 # Successors of one word are dealt over this many trie nodes, as a frequent word has very many.
 FAN = 16
 # Counts that one byte can stand for; others are rounded down, so that no probability is overstated.
-LEVELS = np.unique(np.floor(1.09 ** np.arange(400)))[:256]
+LEVELS = np.unique(np.floor(1.09 ** np.arange(400)))[:255]
 
 
 class Trie:
@@ -95,13 +97,19 @@ def _code(keys: np.ndarray, shard: int, shards: int) -> np.ndarray:
 
 
 def _token_batches(batches: Iterator[pa.RecordBatch]):
-    """Token hashes, row ends, ids and learning flags of about ``BATCH`` tokens, with a name for the group."""
+    """Token hashes, row ends, ids and learning flags of about ``BATCH`` tokens, with a name for the group.
+
+    The name comes from the group's place, which tells equal groups apart, and from its content, which shows
+    whether a second reading finds the same.
+    """
     held: list[tuple] = []
+    task, groups = TaskContext.get().partitionId(), count()
 
     def out() -> tuple:
         tokens, ends, ids, learn = (np.concatenate(x) for x in zip(*held, strict=True))
         places = np.arange(len(tokens), dtype=np.uint64)
-        name = int(np.concatenate([mix(tokens + places), mix(ids.astype(np.uint64))]).sum() >> np.uint64(1))
+        place = mix(np.array([(task << 32) + next(groups)], np.uint64))
+        name = int(np.concatenate([mix(tokens + places), mix(ids.astype(np.uint64)), place]).sum() >> np.uint64(1))
         return name, tokens, np.cumsum(ends), ids, learn
 
     size = 0

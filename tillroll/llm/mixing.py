@@ -88,11 +88,16 @@ def mix_documents(docs: DataFrame, columns: list[str], targets: dict[str, DataFr
     hash of its ``doc_id`` (of its text where that is null), so repeated rows
     stay or go together and a rerun gives the same sample.
     """
-    counted = docs.drop("probability").withColumn("_tokens", token_count(F.col("text")))
-    rates = fitted_rates(counted.select(*columns, F.col("_tokens").alias("tokens")), columns, targets, size)
-    rates = rates.select(*[F.col(c).alias(f"_{c}") for c in columns], "probability")
-    same = reduce(lambda a, b: a & b, (counted[c].eqNullSafe(rates[f"_{c}"]) for c in columns))
+    docs = docs.drop("probability")
+    # Helper columns take a name that no column of the documents begins with.
+    own = "_"
+    while any(c.startswith(own) for c in docs.columns):
+        own += "_"
+    counted = docs.withColumn(f"{own}tokens", token_count(F.col("text")))
+    rates = fitted_rates(counted.select(*columns, F.col(f"{own}tokens").alias("tokens")), columns, targets, size)
+    rates = rates.select(*[F.col(c).alias(f"{own}value{n}") for n, c in enumerate(columns)], "probability")
+    same = reduce(lambda a, b: a & b, (counted[c].eqNullSafe(rates[f"{own}value{n}"]) for n, c in enumerate(columns)))
     key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.col("text")), F.lit(seed))
     chance = F.shiftrightunsigned(key, 11) / F.lit(float(1 << 53))
-    return (counted.where("_tokens > 0").join(rates, same).where(chance < F.col("probability"))
-            .drop("_tokens", *[f"_{c}" for c in columns]))
+    return (counted.where(F.col(f"{own}tokens") > 0).join(rates, same).where(chance < F.col("probability"))
+            .select(*docs.columns, "probability"))
