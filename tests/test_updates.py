@@ -5,6 +5,7 @@ import os
 from tests.conftest import FIX_CUSTOMERS, FIX_PRODUCTS, FIX_SALES, d
 from tests.test_loads import write_file
 from tillroll.operators.forecast import subcategory_sales_forecast
+from tillroll.plans import cleanup
 from tillroll.plans.cleanup import clean_warehouse
 from tillroll.plans.warehouse import warehouse_reset
 from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, SALES, TABLES
@@ -71,6 +72,27 @@ def test_cleanup_keeps_one_row_for_each_key(spark, scratch):
     assert again == [(9, 0, 0, 9), (6, 0, 0, 6), (14, 0, 0, 14)]
 
 
+def test_lines_added_during_a_cleanup_stay(spark, scratch, monkeypatch):
+    fill(spark, scratch, sales=[*FIX_SALES, FIX_SALES[0]])
+    new, real = ("NEW", *FIX_SALES[0][1:]), cleanup.add_rows
+
+    def meanwhile(frame, root, name, key):
+        real(frame, root, name, key)
+        real(spark.createDataFrame([new], SALES), root, "fact_sales", "meanwhile")
+
+    monkeypatch.setattr(cleanup, "add_rows", meanwhile)
+    got = {r.table_name: r.rows_after for r in clean_warehouse(spark, scratch).collect()}
+    assert got["fact_sales"] == len(FIX_SALES)
+    assert stored(spark, scratch, "fact_sales") == sorted([*FIX_SALES, new], key=repr)
+
+
+def test_forecast_without_past_sales(spark, fixture_warehouse):
+    for amount in (0, None):
+        lines = [("S", 10, 1, d("2013-03-01"), None, None, amount, 1, 1), ("S", 10, 1, d("2014-03-01"), None, None, 5, 1, 1)]
+        got = subcategory_sales_forecast(spark.createDataFrame(lines, SALES), fixture_warehouse.products, 2014).collect()
+        assert {(r.month, r.forecast_sales, r.actual_sales) for r in got} == {(m, 0.0, 5 if m == 3 else 0) for m in range(1, 13)}
+
+
 def test_reset_empties_the_tables(spark, scratch):
     fill(spark, scratch)
     got = [tuple(r) for r in warehouse_reset(spark, scratch).collect()]

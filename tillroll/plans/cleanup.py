@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import TABLES
-from tillroll.sources.tables import add_rows, current_paths, drop_version, read_table, write_table
+from tillroll.sources.tables import add_rows, current_paths, drop_version, write_table
 
 # Dimension tables and the key that must not repeat in them.
 KEYS = {"dim_customers": "customer_key", "dim_products": "product_key"}
@@ -36,10 +36,11 @@ def clean_table(spark: SparkSession, warehouse: str, name: str) -> tuple[str, in
 
     The removed rows are set aside before the table is replaced. They are filed
     under the content they came from, so a run that stopped in between and
-    starts again files them once.
+    starts again files them once. Rows added meanwhile stay; the next run cleans them.
     """
-    source = hashlib.sha256("\n".join(current_paths(spark, warehouse, name)).encode()).hexdigest()[:16]
-    staging = write_table(classify_rows(read_table(spark, warehouse, name), KEYS.get(name)), warehouse, f"_cleaning_{name}")
+    folders = current_paths(spark, warehouse, name)
+    source = hashlib.sha256("\n".join(folders).encode()).hexdigest()[:16]
+    staging = write_table(classify_rows(spark.read.parquet(*folders), KEYS.get(name)), warehouse, f"_cleaning_{name}")
     rows = spark.read.parquet(staging)
     before, repeated, conflicting = rows.agg(
         F.coalesce(F.sum("copies"), F.lit(0)), F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)),
@@ -49,9 +50,9 @@ def clean_table(spark: SparkSession, warehouse: str, name: str) -> tuple[str, in
         F.when(F.col("stays"), "repeated").otherwise("conflicting").alias("reason"))
     if repeated or conflicting:
         add_rows(removed, warehouse, REMOVED_PREFIX + name, source)
-        write_table(rows.where("stays").select(*TABLES[name].fieldNames()), warehouse, name)
+        folders = [write_table(rows.where("stays").select(*TABLES[name].fieldNames()), warehouse, name, after=folders[0])]
     drop_version(spark, staging)
-    stored = read_table(spark, warehouse, name)
+    stored = spark.read.parquet(*folders)
     total = F.sum("sales_amount") if name == "fact_sales" else F.lit(None).cast("long")
     after, sales = stored.agg(F.count(F.lit(1)), total).first()
     return name, before, repeated, conflicting, after, sales

@@ -71,8 +71,9 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(current_paths(spark, root, name))
 
 
-def _write_name(prefix: str) -> str:
-    return f"{prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _write_name(prefix: str, after: str | None = None) -> str:
+    moment = int(after.rsplit("/", 1)[1][len(prefix):].split("-")[0]) + 1 if after else time.time_ns()
+    return f"{prefix}{moment:020d}-{uuid.uuid4().hex[:8]}"
 
 
 def _written(spark: SparkSession, root: str, name: str, prefix: str, key: str) -> str | None:
@@ -82,15 +83,17 @@ def _written(spark: SparkSession, root: str, name: str, prefix: str, key: str) -
     return f"{table_folder(root, name)}/{done[0]}" if done else None
 
 
-def write_table(df: DataFrame, root: str, name: str, key: str | None = None) -> str:
+def write_table(df: DataFrame, root: str, name: str, key: str | None = None, after: str | None = None) -> str:
     """Replace a table's content with ``df`` as one new version; returns its path.
 
     Readers switch to the new content only when the whole write has committed.
     With a ``key``, nothing is written when a version with it has committed before.
+    ``after`` is the newest folder that ``df`` was made from: rows that others add
+    while this version is made then come after it, and readers keep them.
     """
     if key and (done := _written(df.sparkSession, root, name, _VERSION, key)):
         return done
-    path = f"{table_folder(root, name)}/{_write_name(_VERSION)}" + (f"-{key}" if key else "")
+    path = f"{table_folder(root, name)}/{_write_name(_VERSION, after)}" + (f"-{key}" if key else "")
     df.write.mode("errorifexists").parquet(path)
     return path
 

@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.reports import report_customers, report_products
 from tillroll.plans.cleanup import KEYS
+from tillroll.plans.kept_totals import by_customer, by_product, kept_report_customers, kept_report_products, update_totals
 from tillroll.plans.loads import REJECTS_PREFIX, stage_lines
 from tillroll.plans.warehouse import publish_report_views
 from tillroll.sources.schemas import TABLES
@@ -70,13 +70,16 @@ def daily_update(spark: SparkSession, paths: StreamPaths, as_of: dt.date | str)
 
     Rejected lines go to the tables' quarantine. The reports are stored as the
     tables ``report_customers`` and ``report_products``, where any session can
-    read them, and published as views. Returns the customer report.
+    read them, and published as views. They come from totals kept per customer and
+    product, so only new order lines are read. Returns the customer report.
     """
     for table in KEYS:
         update_dimension(spark, paths, table)
     run_available(spark, StreamPaths(paths.watch, paths.warehouse, f"{paths.checkpoint}/fact_sales"))
     tables = read_warehouse(spark, paths.warehouse)
     publish_report_views(tables)
-    write_table(report_products(tables.sales, tables.products, as_of), paths.warehouse, "report_products")
-    write_table(report_customers(tables.sales, tables.customers, as_of), paths.warehouse, "report_customers")
+    for kept in (by_product(), by_customer()):
+        update_totals(spark, paths.warehouse, kept)
+    write_table(kept_report_products(spark, paths.warehouse, tables.products, as_of), paths.warehouse, "report_products")
+    write_table(kept_report_customers(spark, paths.warehouse, tables.customers, as_of), paths.warehouse, "report_customers")
     return read_table(spark, paths.warehouse, "report_customers")
