@@ -36,21 +36,6 @@ def warehouse_setup(spark: SparkSession, warehouse: str) -> list[tuple[str, int,
     ]
 
 
-def warehouse_reset(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Declare the three tables anew, empty; the rows they held are gone for readers.
-
-    Output, read back from the stored tables: ``table_name``, ``position``
-    (from 1), ``column_name`` and ``data_type``. The files of earlier versions
-    are left to the warehouse's retention policy.
-    """
-    for name, schema in TABLES.items():
-        write_table(spark.createDataFrame([], schema), warehouse, name)
-    return spark.createDataFrame(
-        [(name, at, field.name, field.dataType.simpleString()) for name in TABLES
-         for at, field in enumerate(read_table(spark, warehouse, name).schema, start=1)],
-        "table_name string, position int, column_name string, data_type string")
-
-
 def register_tables(spark: SparkSession, warehouse: str) -> Warehouse:
     """Register the current stored tables as session views named after them,
     so they can be queried with SQL (``SELECT ... FROM fact_sales``)."""
