@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from tillroll.operators import baskets, customers, dashboard, performance, quality, segments, trends
+from tillroll.operators import baskets, customers, dashboard, margins, performance, quality, segments, spellings, trends
 from tillroll.sources.warehouse import read_warehouse
 
 YEAR = 2024
@@ -53,6 +53,9 @@ CASES = {
     "customer_retention": (lambda w: customers.customer_retention(w.sales), customers.CUSTOMER_RETENTION_SQL),
     "products_bought_together": (lambda w: baskets.products_bought_together(w.sales),
                                  baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "gross_margins": (lambda w: margins.gross_margins(w.sales, w.products), margins.GROSS_MARGINS_SQL),
+    "product_name_spellings": (lambda w: spellings.product_name_spellings(w.sales, w.products),
+                               spellings.PRODUCT_NAME_SPELLINGS_SQL),
 }
 
 

@@ -96,15 +96,19 @@ def kpi_overview(sales: DataFrame, year: int | None = None) -> DataFrame:
     ``direction`` ('Up', 'Down', 'Flat').
     """
     if year is None:
-        year = latest_year(sales)
-    lines = _lines_of(sales, year, 1)
+        # Found when the query runs, and then pushed to the scan as a given year would be.
+        newest = sales.agg(F.max("order_date").alias("day"))
+        lines = sales.where(F.col("order_date") >= newest.select(F.add_months(F.trunc("day", "year"), -12)).scalar())
+    else:
+        lines = _lines_of(sales, year, 1)
     per_year = lines.groupBy(F.year("order_date").alias("y")).agg(*_period_totals())
-    cur, prev = F.col("y") == F.lit(year), F.col("y") == F.lit((year or 0) - 1)
     # At most two rows; the global aggregate always yields one row.
-    wide = per_year.agg(
-        *[F.max(F.when(cur, F.col(c))).alias(f"{c}1") for c in ("s", "q", "o")],
-        *[F.max(F.when(prev, F.col(c))).alias(f"{c}2") for c in ("s", "q", "o")],
-    )
+    if year is None:
+        cy = {c: F.max_by(c, "y") for c in ("s", "q", "o")}
+        py = {c: F.when(F.count(F.lit(1)) == 2, F.min_by(c, "y")) for c in ("s", "q", "o")}
+    else:
+        cy, py = ({c: F.max(F.when(F.col("y") == y, F.col(c))) for c in ("s", "q", "o")} for y in (year, year - 1))
+    wide = per_year.agg(*[v.alias(f"{c}1") for c, v in cy.items()], *[v.alias(f"{c}2") for c, v in py.items()])
     return _kpi_rows(wide, [])
 
 

@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, customers, dashboard, drivers, forecast, performance, quality, reports, segments, trends
+from tillroll.operators import baskets, customers, dashboard, drivers, forecast, margins, performance, quality, reports, segments, spellings, trends
 from tillroll.plans import warehouse
 from tillroll.sources.warehouse import read_warehouse
 
@@ -204,3 +204,13 @@ def subcategory_sales_forecast(spark: SparkSession, folder: str, year: int = DAS
 
 def upload_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     return quality.upload_rejects_by_reason(_upload_lines(spark, folder))
+
+
+def gross_margins(spark: SparkSession, folder: str) -> DataFrame:
+    w = read_warehouse(spark, folder)
+    return margins.gross_margins(w.sales, w.products)
+
+
+def product_name_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    w = read_warehouse(spark, folder)
+    return spellings.product_name_spellings(w.sales, w.products)

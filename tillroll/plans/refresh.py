@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, customers, dashboard, drivers, performance, quality, reports, segments, trends
+from tillroll.operators import baskets, customers, dashboard, drivers, forecast, margins, performance, quality, reports, segments, spellings, trends
 from tillroll.sources.tables import read_table, write_table
 from tillroll.sources.warehouse import Warehouse
 
@@ -59,6 +59,8 @@ def analysis_tables(
         "report_products_approx_counts": reports.report_products_approx_counts(s, p),
         "customer_retention": customers.customer_retention(s),
         "products_bought_together": baskets.products_bought_together(s),
+        "gross_margins": margins.gross_margins(s, p),
+        "product_name_spellings": spellings.product_name_spellings(s, p),
         "orphan_sales": quality.orphan_sales(s, c, p),
         "sales_reconciliation": quality.sales_reconciliation(s, c, p, as_of),
         "sales_quality_profile": quality.sales_quality_profile(s, c, p),
@@ -66,7 +68,9 @@ def analysis_tables(
     }
     if year is None:
         year = dashboard.latest_year(s)
-    out["sales_change_drivers"] = drivers.sales_change_drivers(s, p, year)
+    if year is not None:
+        out["sales_change_drivers"] = drivers.sales_change_drivers(s, p, year)
+        out["subcategory_sales_forecast"] = forecast.subcategory_sales_forecast(s, p, year)
     out.update(dashboard_tables(tables, year))
     return out
 
