@@ -55,12 +55,14 @@ def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
 
 
 def current_paths(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Folders that hold a table's rows now: the newest committed version and the
-    committed additions since. Empty for a table never written."""
+    """Folders that hold a table's rows now, newest first: the newest committed version and the
+    committed additions since, of those with one key the newest. Empty for a table never written."""
     fs, writes = _writes_newest_first(spark, root, name)
-    paths = []
+    paths, replaced = [], set()
     for write in writes:
-        if _committed(spark, fs, root, name, write):
+        key = write.split("-", 2)[2] if write.startswith(_ADDITION) else None
+        if key not in replaced and _committed(spark, fs, root, name, write):
+            replaced |= {key} - {None}
             paths.append(f"{table_folder(root, name)}/{write}")
             if write.startswith(_VERSION):
                 break
@@ -108,6 +110,18 @@ def add_rows(df: DataFrame, root: str, name: str, key: str) -> None:
         df.write.mode("errorifexists").parquet(f"{table_folder(root, name)}/{_write_name(_ADDITION)}-{key}")
 
 
+def replace_rows(df: DataFrame, root: str, name: str, key: str) -> None:
+    """Put the rows of ``df`` in place of those added to a table under ``key``, or add them if there are none.
+
+    Readers switch from the old rows to the new ones when the write has committed; no other row is
+    written again. Once a newer version holds the old rows they cannot be told apart, which is an error.
+    """
+    old = _written(df.sparkSession, root, name, _ADDITION, key)
+    if old and old not in current_paths(df.sparkSession, root, name):
+        raise ValueError(f"table {name!r} was rewritten since {key} was added; load the table anew")
+    df.write.mode("errorifexists").parquet(f"{table_folder(root, name)}/{_write_name(_ADDITION)}-{key}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The current content of a stored table."""
     paths = current_paths(spark, root, name)
