@@ -3,9 +3,12 @@
 import decimal
 import glob
 import os
+from functools import reduce
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.operators import baskets, customers, dashboard, margins, performance, quality, segments, spellings, trends
 from tillroll.sources.warehouse import read_warehouse
@@ -53,6 +56,10 @@ CASES = {
     "customer_retention": (lambda w: customers.customer_retention(w.sales), customers.CUSTOMER_RETENTION_SQL),
     "products_bought_together": (lambda w: baskets.products_bought_together(w.sales),
                                  baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_segment_moves": (lambda w: customers.customer_segment_moves(w.sales), customers.CUSTOMER_SEGMENT_MOVES_SQL),
+    "customer_dashboard": (lambda w: reduce(DataFrame.unionByName, (
+        tile.select(F.lit(name).alias("tile"), "*") for name, tile in customers.customer_dashboard(w.sales, w.customers, YEAR).items())),
+                           customers.CUSTOMER_DASHBOARD_SQL.format(year=YEAR)),
     "gross_margins": (lambda w: margins.gross_margins(w.sales, w.products), margins.GROSS_MARGINS_SQL),
     "product_name_spellings": (lambda w: spellings.product_name_spellings(w.sales, w.products),
                                spellings.PRODUCT_NAME_SPELLINGS_SQL),

@@ -214,3 +214,7 @@ def gross_margins(spark: SparkSession, folder: str) -> DataFrame:
 def product_name_spellings(spark: SparkSession, folder: str) -> DataFrame:
     w = read_warehouse(spark, folder)
     return spellings.product_name_spellings(w.sales, w.products)
+
+
+def customer_segment_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_segment_moves(read_warehouse(spark, folder).sales)

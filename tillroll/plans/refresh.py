@@ -58,6 +58,7 @@ def analysis_tables(
         "monthly_sales_approx_customers": trends.monthly_sales_approx_customers(s),
         "report_products_approx_counts": reports.report_products_approx_counts(s, p),
         "customer_retention": customers.customer_retention(s),
+        "customer_segment_moves": customers.customer_segment_moves(s),
         "products_bought_together": baskets.products_bought_together(s),
         "gross_margins": margins.gross_margins(s, p),
         "product_name_spellings": spellings.product_name_spellings(s, p),
@@ -112,3 +113,17 @@ def full_analysis_run(
     if only is not None:
         results = {k: v for k, v in results.items() if only(k)}
     return store_results(spark, results, root)
+
+
+def customer_dashboard_refresh(spark: SparkSession, tables: Warehouse, root: str, year: int) -> DataFrame:
+    """Compute the customer dashboard, store each tile as a table under ``root`` and return them all.
+
+    Output: ``tile``, ``item``, ``cy_value``, ``py_value``, read back from the stored tables.
+    """
+    out = None
+    for tile, frame in customers.customer_dashboard(tables.sales, tables.customers, year).items():
+        name = f"customer_dashboard_{tile.replace(' ', '_')}"
+        write_table(frame, root, name)
+        part = read_table(spark, root, name).select(F.lit(tile).alias("tile"), "item", "cy_value", "py_value")
+        out = part if out is None else out.unionByName(part)
+    return out
