@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import baskets, customers, dashboard, margins, performance, quality, segments, spellings, trends
+from tillroll.operators import baskets, buyers, customers, dashboard, margins, performance, quality, segments, spellings, trends
 from tillroll.sources.warehouse import read_warehouse
 
 YEAR = 2024
@@ -61,6 +61,7 @@ CASES = {
         tile.select(F.lit(name).alias("tile"), "*") for name, tile in customers.customer_dashboard(w.sales, w.customers, YEAR).items())),
                            customers.CUSTOMER_DASHBOARD_SQL.format(year=YEAR)),
     "gross_margins": (lambda w: margins.gross_margins(w.sales, w.products), margins.GROSS_MARGINS_SQL),
+    "next_year_buyers": (lambda w: buyers.next_year_buyers(w.sales, YEAR), buyers.NEXT_YEAR_BUYERS_SQL.format(year=YEAR)),
     "product_name_spellings": (lambda w: spellings.product_name_spellings(w.sales, w.products),
                                spellings.PRODUCT_NAME_SPELLINGS_SQL),
 }

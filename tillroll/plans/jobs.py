@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, customers, dashboard, drivers, forecast, margins, performance, quality, reports, segments, spellings, trends
+from tillroll.operators import baskets, buyers, customers, dashboard, drivers, forecast, margins, performance, quality, reports, segments, spellings, trends
 from tillroll.plans import warehouse
 from tillroll.sources.warehouse import read_warehouse
 
@@ -218,3 +218,7 @@ def product_name_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segment_moves(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_segment_moves(read_warehouse(spark, folder).sales)
+
+
+def next_year_buyers(spark: SparkSession, folder: str, year: int = DASHBOARD_YEAR) -> DataFrame:
+    return buyers.next_year_buyers(read_warehouse(spark, folder).sales, year)
