@@ -10,7 +10,7 @@ import pytest
 
 from tillroll.llm.decontamination import drop_contaminated, leaked_items, tiles
 from tillroll.llm.labelled import held_out
-from tillroll.llm.language_model import score_texts
+from tillroll.llm.language_model import PRIOR, PRIOR_POWER, Trie, _packed, _unpacked, score_texts
 from tillroll.llm.mixing import mix_documents
 from tillroll.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tillroll.llm.quality import _dictionary, score_quality, train_quality
@@ -122,16 +122,42 @@ def test_repeats_within_a_task_are_not_sent_to_be_compared():
     assert 0 < sum(sent) < 10
 
 
-def test_language_model(docs, no_docs):
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model(docs, no_docs, order):
     tokens = {r[0]: [*(r[1] or "").lower().split(), None] for r in corpus()}
-    counts = Counter(t for i, own in tokens.items() if i % 2 for t in own)
-    total, size = sum(counts.values()), len(counts)
-    for r in score_texts(docs, "doc_id % 2 = 1").collect():
+    counts = Counter()
+    for i, own in tokens.items():
+        padded = [None] * (order - 1) + own
+        if i % 2:
+            counts.update(tuple(padded[at - n + 1:at + 1]) for at in range(order - 1, len(padded)) for n in range(1, order + 1))
+    total, size = sum(c for gram, c in counts.items() if len(gram) == 1), sum(len(gram) == 1 for gram in counts)
+    texts = counts[None,]
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 0.1) / (total + 0.1 * (size + 1))
+        before = counts[gram[:-1]] if any(gram[:-1]) else texts
+        prior = PRIOR * (1 + before) ** PRIOR_POWER
+        return (counts[gram] + prior * chance(gram[1:])) / (before + prior)
+
+    for r in score_texts(docs, "doc_id % 2 = 1", order).collect():
         own = tokens[r.doc_id]
-        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (size + 1))) for t in own)
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[t] > 0 for t in own), total)
-        assert r.base_score == pytest.approx(base) and r.score < 0
-    assert score_texts(no_docs).count() == 0
+        padded = [None] * (order - 1) + own
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[t,] > 0 for t in own), total)
+        assert r.base_score == pytest.approx(sum(math.log10(chance((t,))) for t in own))
+        want = sum(math.log10(chance(tuple(padded[at:at + order]))) for at in range(len(own)))
+        # Counts above 11 are rounded, so that no probability is overstated.
+        assert want - 0.002 * len(own) - 0.1 <= r.score <= want + 1e-6 * len(own)
+    assert score_texts(no_docs, order=order).count() == 0
+
+
+def test_trie_finds_what_it_holds():
+    rng = np.random.default_rng(4)
+    keys = np.unique(rng.integers(0, 1 << 44, 50_000, dtype=np.uint64) & ~np.uint64(0x3F << 24))
+    values = rng.integers(1, 256, len(keys)).astype(np.uint8)
+    trie = Trie(keys[::2], values[::2])
+    assert (trie.find(keys[::2]) == values[::2]).all() and not trie.find(keys[1::2]).any()
+    assert (_unpacked(np.frombuffer(_packed(keys), np.uint8)) == keys).all()
 
 
 def test_vectors(spark):

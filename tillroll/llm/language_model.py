@@ -32,6 +32,8 @@ PRIOR, PRIOR_POWER = 20.0, 0.6
 FAN = 16
 # Counts that one byte can stand for; others are rounded down, so that no probability is overstated.
 LEVELS = np.unique(np.floor(1.09 ** np.arange(400)))[:255]
+AT_LEAST = np.concatenate([[0], LEVELS])
+AT_MOST = np.concatenate([[0], LEVELS[1:] - 1, LEVELS[-1:]])
 
 
 class Trie:
@@ -80,20 +82,38 @@ class Trie:
         return self.successors[0][at].astype(np.int64) << 8 | self.successors[1][at]
 
 
-def _pair_keys(tokens: np.ndarray) -> np.ndarray:
-    """Key of each token after the one before it: 40 bits for the context, 24 for the token."""
-    before = np.concatenate([[END], tokens[:-1]]).astype(np.uint64)
+def _gram_keys(tokens: np.ndarray, ends: np.ndarray, order: int, shards: int) -> np.ndarray:
+    """Key of each token after the ``order - 1`` before it: hash range, 20-bit node of the context, 24-bit token.
+
+    Nothing reaches back beyond a text: there, ends take the place of words.
+    """
     word = mix(tokens + np.uint64(7))
-    context = mix(mix(before + np.uint64(3)) + word % np.uint64(FAN))
-    return context & ~np.uint64(0xFFFFFF) | word >> np.uint64(40)
+    context = word % np.uint64(FAN)
+    place = _places(ends)
+    for back in range(1, order):
+        before = np.full(len(tokens), END)
+        before[back:] = np.where(place[back:] >= back, tokens[:-back], END)
+        context = mix(context + mix(before + np.uint64(back + 2)))
+    nodes = shards * Trie.NODES
+    node = np.minimum((context >> np.uint64(11)).astype(np.float64) * (nodes / 2 ** 53), nodes - 1).astype(np.uint64)
+    return node << np.uint64(24) | word >> np.uint64(40)
+
+
+def _places(ends: np.ndarray) -> np.ndarray:
+    """Each token's place in its text, from 0."""
+    size = np.diff(ends, prepend=0)
+    return np.arange(ends[-1]) - np.repeat(ends - size, size)
 
 
-def _code(keys: np.ndarray, shard: int, shards: int) -> np.ndarray:
-    """A shard's keys as 44-bit codes: place of the context in the shard's range, then the token."""
-    start = np.uint64(-(-(shard << 64) // shards) >> 24 if shard else 0)
-    place = ((keys >> np.uint64(24)) - start).astype(np.float64) / ((1 << 40) / shards)
-    node = np.clip((place * Trie.NODES).astype(np.int64), 0, Trie.NODES - 1).astype(np.uint64)
-    return node << np.uint64(24) | keys & np.uint64(0xFFFFFF)
+def _packed(codes: np.ndarray) -> bytes:
+    """Ascending 44-bit codes as their gaps, equal bytes side by side, which the shuffle compresses well."""
+    return np.diff(codes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+
+def _unpacked(data: np.ndarray) -> np.ndarray:
+    gaps = np.zeros((len(data) // 6, 8), np.uint8)
+    gaps[:, :6] = data.reshape(6, -1).T
+    return np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def _token_batches(batches: Iterator[pa.RecordBatch]):
@@ -129,55 +149,59 @@ def _token_batches(batches: Iterator[pa.RecordBatch]):
         yield out()
 
 
-def _grams(tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _grams(tokens: np.ndarray, ends: np.ndarray, longest: int, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Distinct keys of each order, ascending, and each token's place among them."""
-    for order, keys in ((1, tokens), (2, _pair_keys(tokens))):
-        yield order, *np.unique(keys, return_inverse=True)
+    for order in range(1, longest + 1):
+        yield order, *np.unique(_gram_keys(tokens, ends, order, shards) if order > 1 else tokens, return_inverse=True)
 
 
-def _ask(shards: int):
+def _ask(longest: int, shards: int):
     """Each group's distinct n-grams with their learnt counts, by hash range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, tokens, ends, _, learn in _token_batches(batches):
             weight = np.repeat(learn, np.diff(np.concatenate([[0], ends]))).astype(np.float64)
-            for order, keys, place in _grams(tokens):
+            for order, keys, place in _grams(tokens, ends, longest, shards):
                 counts = np.bincount(place, weight, len(keys)).astype(np.uint32)
-                edges = shard_edges(keys, shards)
+                if order > 1:
+                    edges = np.searchsorted(keys, np.arange(shards + 1, dtype=np.uint64) << np.uint64(44))
+                    keys &= np.uint64((1 << 44) - 1)
+                else:
+                    edges = shard_edges(keys, shards)
                 full = np.flatnonzero(np.diff(edges))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(full.astype(np.int32)), pa.array(np.full(len(full), name)), pa.array(np.full(len(full), order, np.int32)),
-                     *(pa.array([x[edges[s]:edges[s + 1]].tobytes() for s in full], pa.binary()) for x in (keys, counts))],
+                     *(pa.array([pack(x[edges[s]:edges[s + 1]]) for s in full], pa.binary())
+                       for x, pack in ((keys, _packed if order > 1 else np.ndarray.tobytes), (counts, np.ndarray.tobytes)))],
                     ["shard", "name", "order", "keys", "counts"])
     return run
 
 
-def _answer(shards: int):
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of a hash range and answer every group that asked."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked: dict[tuple[int, int], list] = {}
-        for batch in batches:
-            for shard, name, order, keys, counts in zip(*batch.columns, strict=True):
-                asked.setdefault((shard.as_py(), order.as_py()), []).append(
-                    (name.as_py(), np.frombuffer(keys.as_buffer(), np.uint64), np.frombuffer(counts.as_buffer(), np.uint32)))
-        for (shard, order), group in sorted(asked.items()):
-            every, place = np.unique(np.concatenate([g[1] for g in group]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([g[2] for g in group]), len(every))
-            every, counts = every[counts > 0], counts[counts > 0]
+    asked: dict[tuple[int, int], list] = {}
+    for batch in batches:
+        for shard, name, order, keys, counts in zip(*batch.columns, strict=True):
+            asked.setdefault((shard.as_py(), order.as_py()), []).append(
+                (name.as_py(), keys.as_buffer(), np.frombuffer(counts.as_buffer(), np.uint32)))
+    for shard, order in sorted(asked):
+        read = _unpacked if order > 1 else lambda keys: keys.view(np.uint64)
+        group = [(name, read(np.frombuffer(keys, np.uint8)), counts) for name, keys, counts in asked.pop((shard, order))]
+        every, place = np.unique(np.concatenate([g[1] for g in group]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([g[2] for g in group]), len(every))
+        every, counts = every[counts > 0], counts[counts > 0]
+        if order > 1:
+            trie = Trie(every, np.searchsorted(LEVELS, counts, "right").astype(np.uint8))
+        for n, (name, keys, _) in enumerate(group):
             if order > 1:
-                codes = _code(every, shard, shards)
-                trie = Trie(codes, np.searchsorted(LEVELS, counts, "right").astype(np.uint8))
-            for n, (name, keys, _) in enumerate(group):
-                if order > 1:
-                    found = trie.find(_code(keys, shard, shards))
-                else:
-                    at = np.minimum(np.searchsorted(every, keys), max(0, len(every) - 1))
-                    found = np.where(every[at] == keys, counts[at], 0).astype(np.int64) if len(every) else np.zeros(len(keys), np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name]), pa.array([order], pa.int32()), pa.array([shard], pa.int32()), pa.array([found.tobytes()]),
-                     pa.array([int(counts.sum()) if order == 1 and not n else 0]),
-                     pa.array([len(every) if order == 1 and not n else 0])],
-                    ["name", "order", "shard", "found", "tokens", "types"])
-    return run
+                found = trie.find(keys)
+            else:
+                at = np.minimum(np.searchsorted(every, keys), max(0, len(every) - 1))
+                found = np.where(every[at] == keys, counts[at], 0).astype(np.int64) if len(every) else np.zeros(len(keys), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name]), pa.array([order], pa.int32()), pa.array([shard], pa.int32()), pa.array([found.tobytes()]),
+                 pa.array([int(counts.sum()) if order == 1 and not n else 0]),
+                 pa.array([len(every) if order == 1 and not n else 0])],
+                ["name", "order", "shard", "found", "tokens", "types"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +219,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["name", "order", "shard", "found", "tokens", "types", "words", "ends", "ids"])
 
 
-def _score(total: int, types: int):
+def _score(total: int, types: int, longest: int, shards: int):
     """Smoothed log-probabilities of a group's texts from the answers to its n-grams."""
     def run(table: pa.Table) -> pa.Table:
         orders = table["order"].to_pylist()
@@ -206,22 +230,25 @@ def _score(total: int, types: int):
         tokens = np.frombuffer(text["words"], np.uint64)[place]
         ends = np.frombuffer(pa.decompress(text["ends"], 8 * rows, "zstd", asbytes=True), np.int64)
         ids = np.frombuffer(pa.decompress(text["ids"], 8 * rows, "zstd", asbytes=True), np.int64)
-        answers = {1: [], 2: []}
+        answers = {order: [] for order in range(1, longest + 1)}
         for row in table.select(["order", "shard", "found"]).to_pylist():
             if row["order"]:
                 answers[row["order"]].append((row["shard"], row["found"]))
         found = {}
-        for order, keys, place in _grams(tokens):
+        for order, keys, place in _grams(tokens, ends, longest, shards):
             own = np.frombuffer(b"".join(x for _, x in sorted(answers[order])), np.int64 if order == 1 else np.uint8)
             if len(own) != len(keys):
                 raise ValueError("the documents came in another order when read again; store them first")
             found[order] = own[place]
         single = found[1]
         base = (single + 0.1) / (total + 0.1 * (types + 1))
-        before = np.concatenate([[single[ends[-1] - 1]], single[:-1]]).astype(np.float64)
-        prior = PRIOR * (1 + before) ** PRIOR_POWER
-        pair = np.concatenate([[0], LEVELS])[found[2]]
-        chance = (pair + prior * base) / (before + prior)
+        chance, context, opening = base, single, _places(ends) == 0
+        for order in range(2, longest + 1):
+            # How often the words before were seen; before a text's first word stand ends, as often as there are texts.
+            before = np.where(opening, single[ends[-1] - 1], np.roll(context, 1)).astype(np.float64)
+            prior = PRIOR * (1 + before) ** PRIOR_POWER
+            chance = (AT_LEAST[found[order]] + prior * chance) / (before + prior)
+            context = AT_MOST[found[order]]
         sums = [np.concatenate([[0], np.cumsum(x)]) for x in (single > 0, np.log10(base), np.log10(chance))]
         start = np.concatenate([[0], ends[:-1]])
         known, plain, score = (s[ends] - s[start] for s in sums)
@@ -230,8 +257,12 @@ def _score(total: int, types: int):
     return run
 
 
-def score_texts(docs: DataFrame, learn: str = "true") -> DataFrame:
-    """Log10 probability of every whole text under a bigram model of the corpus.
+def score_texts(docs: DataFrame, learn: str = "true", order: int = 3) -> DataFrame:
+    """Log10 probability of every whole text under an n-gram model of the corpus.
+
+    A token's probability given the ``order - 1`` tokens before it is interpolated
+    with that given one token less, down to single words. Counts of longer n-grams
+    are exact up to 11 and else at most 9 % low, so no probability is overstated.
 
     The model learns from the rows where the SQL condition ``learn`` holds and
     scores all rows: ``doc_id``, ``n_tokens`` (words and one end), ``n_known``
@@ -246,12 +277,12 @@ def score_texts(docs: DataFrame, learn: str = "true") -> DataFrame:
     shards = shard_count(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"),
                         F.coalesce(F.expr(learn), F.lit(False)).alias("learn"))
-    asked = texts.mapInArrow(_ask(shards), "shard int, name long, order int, keys binary, counts binary")
+    asked = texts.mapInArrow(_ask(order, shards), "shard int, name long, order int, keys binary, counts binary")
     answers = stored(exchange(asked, shards).mapInArrow(
-        _answer(shards), "name long, order int, shard int, found binary, tokens long, types long"))
+        _answer, "name long, order int, shard int, found binary, tokens long, types long"))
     total, types = answers.agg(F.sum("tokens"), F.sum("types")).first()
     compact = texts.mapInArrow(_texts, "name long, order int, shard int, found binary, tokens long, types long, "
                                        "words binary, ends binary, ids binary")
     return compact.unionByName(answers, allowMissingColumns=True).groupBy("name").applyInArrow(
-        _score(total or 0, types or 0),
+        _score(total or 0, types or 0, order, shards),
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
