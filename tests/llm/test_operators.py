@@ -220,6 +220,34 @@ def test_secrets(spark):
     assert find_secrets(frame.limit(0), train_tagger(frame.limit(0))).count() == 0
 
 
+def test_secrets_without_a_pattern(spark):
+    # Keys and addresses here are made up for the test.
+    rng = random.Random(15)
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+
+    def key():
+        return "".join(rng.choice(letters) for _ in range(28))
+
+    def text(*inserted):
+        own = words(rng, 60)
+        return " ".join([*own[:30], *inserted, *own[30:]])
+
+    hexes = ["".join(rng.choice("0123456789abcdef") for _ in range(32)) for _ in range(60)]
+    known = [(i, text(f'token = "{h}"') if i % 2 else text("mail", f"ab.{i}@mail.example.com", "10.20.30.40")) for i, h in enumerate(hexes)]
+    tagger = train_tagger(spark.createDataFrame(known, "doc_id long, text string"))
+    keys = [key() for _ in range(40)]
+    hidden = [(i, text("bearer", k)) for i, k in enumerate(keys)]
+    clean = [(100 + i, text("Mail", f"cd.{i}@mail.example.com", "on", "2024-05-17", "or", "555-0199", "WORLDWIDE", "10.1.2.3")) for i in range(40)]
+    got = {r.doc_id: r for r in find_secrets(spark.createDataFrame(hidden + clean, "doc_id long, text string"), tagger).collect()}
+    found = 0
+    for i, whole in hidden:
+        at = whole.index(keys[i])
+        assert got[i].n_assign + got[i].n_access + got[i].n_hex == 0
+        found += f"tagged:{at}:{at + len(keys[i])}" == got[i].spans
+    assert found >= 38
+    assert sum(got[i].spans != "" for i, _ in clean) <= 1
+
+
 def test_mixture_reaches_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * 9 + "w", rng.choice("aaaab"), rng.choice(["x", "x", None])) for i in range(6000)]

@@ -3,14 +3,17 @@
 The patterns find credentials with a known form. A linear-chain conditional
 random field then tags words as the beginning of a secret, its inside, or
 outside, from each word's shape, its neighbours and the document it stands in.
-It learns from what the patterns find in a bounded sample, so that secrets of
-like shape and surroundings are found without a pattern of their own.
+It learns from what the patterns find in a bounded sample. Each of these secrets
+is also shown in disguise, with another value and without the sign or the name
+that gave it away, so that the field learns to tell secrets no pattern matches.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.storage import stored
 from tillroll.llm.words import Words, text_bytes, words_of
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -27,10 +31,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "tagged")
 
-# Documents that the random field learns from, at most.
-SAMPLE = 20_000
-# Words on either side of a training secret; each document also gives one window
-# of ordinary text, which stands for many that are not sampled.
+# Documents that the random field learns from, at most; secrets taken from one document, picked by a hash;
+# and windows with secrets, and twice as many without, that the weights are fitted to.
+SAMPLE, PER_TEXT, WINDOWS = 20_000, 8, 3_000
+# Words on either side of a training secret. Each document also gives a window around any word and one
+# around a word with digits; these stand for many that are not sampled.
 SIDE, STANDS_FOR = 8, 30
 OUTSIDE, BEGIN, INSIDE = range(3)
 
@@ -45,6 +50,9 @@ _LENGTHS = np.array([3, 8, 12, 16, 24, 48])
 _CHANGES = np.array([2, 5, 9])
 SHAPES = 32 * 7 * 4
 _NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey", "key", "auth", "bearer", "credentials")
+_LETTERS = string.ascii_letters + string.digits
+# Characters on either side of a secret that are shown with its disguise.
+AROUND = 150
 _SHARES = np.array([0.001, 0.01, 0.05, 0.2])
 
 
@@ -95,7 +103,9 @@ def features(data: np.ndarray, words: Words) -> np.ndarray:
     return np.column_stack([own, before + SHAPES, after + 2 * SHAPES, share[row] + 3 * SHAPES])
 
 
-CODES = 3 * SHAPES + len(_SHARES) + 1
+# One more code stands for places beyond a text.
+BEYOND = 3 * SHAPES + len(_SHARES) + 1
+CODES = BEYOND + 1
 
 
 @dataclass
@@ -177,21 +187,25 @@ def fit_tagger(codes: np.ndarray, tags: np.ndarray, steps: int = 300, rate: floa
     memory = [np.zeros_like(emission), np.zeros_like(transition)]
     for _ in range(steps):
         weight = emission[codes].sum(axis=2)
-        forward, backward = np.zeros((n, size, 3)), np.zeros((n, size, 3))
-        forward[:, 0] = weight[:, 0]
+        # Each word's weights and each step are scaled, which leaves the chances of the tags as they are.
+        word, move = np.exp(weight - weight.max(axis=2, keepdims=True)), np.exp(transition)
+        forward, backward = word.copy(), np.ones((n, size, 3))
         for t in range(1, size):
-            forward[:, t] = np.logaddexp.reduce(forward[:, t - 1, :, None] + transition, axis=1) + weight[:, t]
+            step = forward[:, t - 1] @ move * word[:, t]
+            forward[:, t] = step / step.sum(axis=1, keepdims=True)
         for t in range(size - 2, -1, -1):
-            backward[:, t] = np.logaddexp.reduce(transition + (weight + backward)[:, t + 1, None, :], axis=2)
-        total = np.logaddexp.reduce(forward[:, -1], axis=1)
-        chance = np.exp(forward + backward - total[:, None, None])
-        pairs = share @ np.exp(forward[:, :-1, :, None] + transition + (weight + backward)[:, 1:, None, :]
-                       - total[:, None, None, None]).sum(axis=1).reshape(n, 9)
+            step = (word[:, t + 1] * backward[:, t + 1]) @ move.T
+            backward[:, t] = step / step.sum(axis=1, keepdims=True)
+        chance = forward * backward
+        chance /= chance.sum(axis=2, keepdims=True)
+        later = (word * backward)[:, 1:]
+        every = (forward[:, :-1] @ move * later).sum(axis=2)
+        pairs = np.tensordot(forward[:, :-1] * (share[:, None] / every)[:, :, None], later, ([0, 1], [0, 1])) * move
         miss = (share[:, None, None] * (truth - chance)).reshape(-1, 3)
         slope = np.stack([sum(np.bincount(column, miss[:, k], CODES) for column in flat.T) for k in range(3)], axis=1)
         # Moves are kept small, so that most words can be settled by their own weights.
         for value, part, kept, pace in ((emission, slope - 1e-6 * emission, memory[0], rate),
-                                        (transition, seen - pairs.reshape(3, 3) - 0.01 * transition, memory[1], rate / 10)):
+                                        (transition, seen - pairs - 0.01 * transition, memory[1], rate / 10)):
             kept += part ** 2
             value += pace * part / np.sqrt(kept + 1e-8)
         transition[OUTSIDE, INSIDE] = -50
@@ -205,47 +219,103 @@ def _byte_at(text: str, spans: list[tuple[int, int, int]]) -> np.ndarray:
     return np.array([[len(text[:p].encode()) for p in s[:2]] for s in spans], np.int64).reshape(-1, 2)
 
 
+def _tags(words: Words, spans: np.ndarray) -> np.ndarray:
+    """Tag of each word, given the byte positions of the secrets in ascending order."""
+    tags = np.zeros(len(words.start), np.int8)
+    for start, end in spans:
+        one, last = np.searchsorted(words.end, start, "right"), np.searchsorted(words.start, end)
+        fresh = tags[one:last] == OUTSIDE
+        tags[one:last][fresh] = INSIDE
+        if len(fresh) and fresh[0]:
+            tags[one] = BEGIN
+    return tags
+
+
+def _disguised(text: str, start: int, end: int) -> tuple[str, int, int]:
+    """The surroundings of a secret with a made-up value in its place, and where that value lies.
+
+    A checksum of the secret settles the value's characters, whether it keeps some
+    name before it, and which.
+    """
+    seed = hashlib.sha256(text[start:end].encode()).digest()
+    letters = "".join(_LETTERS[b % len(_LETTERS)] for b in (seed + hashlib.sha256(seed).digest())[:12 + seed[0] % 37])
+    name = f"{_NAMES[seed[1] % len(_NAMES)]} " if seed[2] % 3 else ""
+    before, after = text[max(0, start - AROUND):start].rstrip("\"'"), text[end:end + AROUND].lstrip("\"'")
+    lead = f"{before} {name}"
+    return f"{lead}{letters} {after}", len(lead), len(lead) + len(letters)
+
+
+def _windows(codes: np.ndarray, tags: np.ndarray, rows: np.ndarray, middle: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """Codes and tags of the words around each word of ``middle``; places beyond its text count as outside."""
+    row = np.searchsorted(rows, middle, "right") - 1
+    at = middle[:, None] + np.arange(-SIDE, SIDE + 1)
+    within = (at >= rows[row][:, None]) & (at < rows[row + 1][:, None])
+    at = np.where(within, at, 0)
+    for c, t in zip(np.where(within[:, :, None], codes[at], BEYOND).astype(np.int32), np.where(within, tags[at], OUTSIDE).astype(np.int8),
+                    strict=True):
+        yield c.tobytes(), t.tobytes()
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of words around known secrets and one of other text for each document."""
+    """Windows of words around known secrets, the same in disguise, and two of other text for each document."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             column = batch.column(0).slice(at, 256)
             data, offsets = text_bytes(column)
             words = words_of(column)
             codes = features(data, words)
-            tags = np.zeros(len(codes), np.int8)
+            spans, disguised, owner = [np.zeros((0, 2), np.int64)], [], []
             middle = []
+            digits = (codes[:, 0] >> 2) // 7 & 4 > 0
             for row, text in enumerate(column.to_pylist()):
                 low, high = words.rows[row], words.rows[row + 1]
-                if high - low <= 2 * SIDE:
+                if low == high:
                     continue
-                for start, end in _byte_at(text, known_secrets(text)) + offsets[row]:
-                    one = np.searchsorted(words.end, start, "right")
-                    last = np.searchsorted(words.start, end)
-                    tags[one:last] = np.where(tags[one:last] == OUTSIDE, INSIDE, tags[one:last])
-                    if one == low or tags[one - 1] == OUTSIDE:
-                        tags[one] = BEGIN
-                    middle.append(min(max(one, low + SIDE), high - SIDE - 1))
-                middle += [low + SIDE + int(words.hashes[low] % np.uint64(high - low - 2 * SIDE))]
-            window = np.array(middle, np.int64)[:, None] + np.arange(-SIDE, SIDE + 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([codes[w].astype(np.int32).tobytes() for w in window], pa.binary()),
-                 pa.array([tags[w].tobytes() for w in window], pa.binary())], ["codes", "tags"])
+                found = known_secrets(text)
+                own = _byte_at(text, found) + offsets[row]
+                spans.append(own)
+                picked = sorted(range(len(found)), key=lambda i: zlib.crc32(text[found[i][0]:found[i][1]].encode()))[:PER_TEXT]
+                middle += np.searchsorted(words.end, own[picked, 0], "right").tolist()
+                disguised += [_disguised(text, *found[i][:2]) for i in picked]
+                owner += [low] * len(picked)
+                number = np.flatnonzero(digits[low:high]) + low
+                for some in (np.arange(low, high), number):
+                    if len(some):
+                        middle.append(int(some[words.hashes[low] % np.uint64(len(some))]))
+            out = list(_windows(codes, _tags(words, np.concatenate(spans)), words.rows, np.array(middle, np.int64)))
+            if disguised:
+                shown = pa.array([d[0] for d in disguised])
+                data, offsets = text_bytes(shown)
+                words = words_of(shown)
+                places = np.concatenate([_byte_at(d[0], [d[1:]]) + o for d, o in zip(disguised, offsets, strict=False)])
+                again = features(data, words)
+                # The document's own share of words with digits, not that of the few words shown.
+                again[:, 3] = codes[np.array(owner), 3][words.row_of()]
+                out += _windows(again, _tags(words, places), words.rows, np.searchsorted(words.end, places[:, 0], "right"))
+            yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], pa.binary()) for k in (0, 1)], ["codes", "tags"])
 
 
 def train_tagger(docs: DataFrame, sample: int = SAMPLE) -> SecretTagger:
-    """Learn from what the patterns find in at most ``sample`` documents, picked by a hash of their id."""
+    """Learn from what the patterns find in at most ``sample`` documents, picked by a hash of their id.
+
+    The driver receives at most 3 * ``WINDOWS`` windows of a few words each, also picked by a hash.
+    """
     ids = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id")).limit(sample)
     texts = docs.select("doc_id", F.col("text").cast("string")).where("text is not null").join(
         F.broadcast(ids), "doc_id")  # at most ``sample`` ids
-    rows = texts.select("text").mapInArrow(_examples, "codes binary, tags binary").toArrow()
+    found = stored(texts.select("text").mapInArrow(_examples, "codes binary, tags binary").withColumn(
+        "secret", F.col("tags") != F.lit(bytes(2 * SIDE + 1))))
+    order = [F.xxhash64("codes", "tags"), "codes", "tags"]
+    parts = [found.where("secret").orderBy(*order).limit(WINDOWS), found.where("not secret").orderBy(*order).limit(2 * WINDOWS)]
     size = 2 * SIDE + 1
-    codes = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.int32).reshape(-1, size, 4)
-    tags = np.frombuffer(b"".join(rows["tags"].to_pylist()), np.int8).reshape(-1, size)
-    with_secret = tags.any(axis=1)
-    plain = np.flatnonzero(~with_secret)[:max(500, 2 * int(with_secret.sum()))]
-    keep = np.sort(np.concatenate([np.flatnonzero(with_secret), plain]))
-    return fit_tagger(codes[keep], tags[keep]) if with_secret.any() else fit_tagger(codes[:0], tags[:0])
+    codes, tags = [], []
+    for rows in (part.toArrow() for part in parts):
+        codes.append(np.frombuffer(b"".join(rows["codes"].to_pylist()), np.int32).reshape(-1, size, 4))
+        tags.append(np.frombuffer(b"".join(rows["tags"].to_pylist()), np.int8).reshape(-1, size))
+    if not len(codes[0]):
+        return fit_tagger(codes[0], tags[0])
+    plain = max(500, 2 * len(codes[0]))
+    return fit_tagger(np.concatenate([codes[0], codes[1][:plain]]), np.concatenate([tags[0], tags[1][:plain]]))
 
 
 def _scan(known):
