@@ -33,7 +33,7 @@ KINDS = ("assign", "access", "hex", "tagged")
 
 # Documents that the random field learns from, at most; secrets taken from one document, picked by a hash;
 # and windows with secrets, and twice as many without, that the weights are fitted to.
-SAMPLE, PER_TEXT, WINDOWS = 20_000, 8, 3_000
+SAMPLE, PER_TEXT, WINDOWS = 20_000, 8, 1_000
 # Words on either side of a training secret. Each document also gives a window around any word and one
 # around a word with digits; these stand for many that are not sampled.
 SIDE, STANDS_FOR = 8, 30
