@@ -1,6 +1,7 @@
 """Tables and report views found by name. Upload lines are made up for the tests."""
 
 import os
+import re
 import uuid
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests.conftest import FIX_CUSTOMERS, FIX_PRODUCTS
 from tests.test_kept_totals import lines, rows
 from tests.test_loads import write_file
+from tillroll.operators import dashboard
 from tillroll.operators.reports import report_customers, report_products
 from tillroll.plans import catalog
 from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, SALES
@@ -61,3 +63,43 @@ def test_no_row_is_left_after_a_reset(spark, tables, schema):
     layout = [tuple(r) for r in catalog.declare_tables(spark, name).collect()]
     assert not [f for _, _, own in os.walk(location) for f in own if f.endswith(".parquet")]
     assert len(layout) == 30 and layout[0] == ("dim_customers", 1, "customer_key", "bigint") and ("fact_sales", 8, "quantity", "tinyint") in layout
+
+
+def month_files(location):
+    """The data files of each month's folder."""
+    return {os.path.basename(folder): {f for f in own if f.endswith(".parquet")}
+            for folder, _, own in os.walk(f"{location}/fact_sales") if "order_month=" in folder}
+
+
+def test_a_year_opens_only_its_own_months(spark, tables, schema):
+    name, location = schema
+    catalog.declare_tables(spark, name, location)
+    catalog.fill_tables(spark, tables, name)
+    stored, year = spark.table(f"{name}.fact_sales"), dashboard.latest_year(tables.sales)
+    assert rows(stored.drop("order_month")) == rows(tables.sales)
+    assert stored.where("order_date IS NULL").count() == tables.sales.where("order_date IS NULL").count() > 0
+    months = [m for m in month_files(location) if m[12:16] in (str(year), str(year - 1))]
+    assert 0 < len(months) < len(month_files(location))
+    one = dashboard.kpi_overview(stored, year)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Location: InMemoryFileIndex\((\d+) paths?\)", plan) == [str(len(months))]
+    for query in (dashboard.kpi_overview, dashboard.monthly_trend, dashboard.weekly_performance, dashboard.kpi_extreme_months):
+        for of in (year, year - 1, None):
+            assert rows(query(stored, of)) == rows(query(tables.sales, of))
+
+
+def test_corrected_months_replace_only_themselves(spark, tables, schema):
+    name, location = schema
+    catalog.declare_tables(spark, name, location)
+    catalog.fill_tables(spark, tables, name)
+    before = month_files(location)
+    stored = spark.table(f"{name}.fact_sales")
+    month = stored.where("order_month IS NOT NULL").agg({"order_month": "min"}).first()[0]
+    hit = f"order_month = DATE '{month}' OR order_month IS NULL"
+    expected = rows(tables.sales.selectExpr(
+        "* EXCEPT (quantity)", f"IF(trunc(order_date, 'month') = DATE '{month}' OR order_date IS NULL, 9Y, quantity) AS quantity"))
+    for _ in range(2):
+        catalog.replace_months(spark.table(f"{name}.fact_sales").where(hit).selectExpr("* EXCEPT (quantity)", "9Y AS quantity"), name)
+        assert rows(spark.table(f"{name}.fact_sales").selectExpr("* EXCEPT (order_month, quantity)", "quantity")) == expected
+    after = month_files(location)
+    assert {m for m in after if after[m] != before[m]} == {f"order_month={month}", "order_month=__HIVE_DEFAULT_PARTITION__"}

@@ -11,6 +11,8 @@ directions that involve it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tillroll.functions.numbers import RATIO, ratio, round_ratio, to_double_2, w
 from tillroll.functions.rules import direction, versus_average
 from tillroll.operators.performance import attach_attributes
 from tillroll.operators.trends import dated
+from tillroll.sources.schemas import ORDER_MONTH
 
 METRICS = ("sales", "quantity", "aov")
 
@@ -33,10 +36,19 @@ def latest_year(sales: DataFrame) -> int | None:
     return row["d"].year if row is not None and row["d"] is not None else None
 
 
+def _lines_where(sales: DataFrame, holds: Callable[[Column], Column]) -> DataFrame:
+    """Lines whose order date lies in a range of whole months.
+
+    Where lines are stored by month, their months must lie in it too, so that Spark opens no others.
+    """
+    lines = sales.where(holds(F.col("order_date")))
+    return lines.where(holds(F.col(ORDER_MONTH))) if ORDER_MONTH in sales.columns else lines
+
+
 def _lines_of(sales: DataFrame, year: int | None, years_back: int) -> DataFrame:
     if year is None:
         return sales.where(F.lit(False))
-    return sales.where(in_years(F.col("order_date"), year, years_back))
+    return _lines_where(sales, lambda day: in_years(day, year, years_back))
 
 
 def _period_totals() -> list[Column]:
@@ -98,7 +110,8 @@ def kpi_overview(sales: DataFrame, year: int | None = None) -> DataFrame:
     if year is None:
         # Found when the query runs, and then pushed to the scan as a given year would be.
         newest = sales.agg(F.max("order_date").alias("day"))
-        lines = sales.where(F.col("order_date") >= newest.select(F.add_months(F.trunc("day", "year"), -12)).scalar())
+        first = newest.select(F.add_months(F.trunc("day", "year"), -12)).scalar()
+        lines = _lines_where(sales, lambda day: day >= first)
     else:
         lines = _lines_of(sales, year, 1)
     per_year = lines.groupBy(F.year("order_date").alias("y")).agg(*_period_totals())

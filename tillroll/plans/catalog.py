@@ -6,6 +6,10 @@ tables' names: every read computes them from what the tables hold then, and
 nothing is published again after a load. With a Hive metastore behind the
 session the names outlive the application.
 
+Order lines are stored by month, in the partition column ``order_month`` (the month's
+first day, NULL for undated lines). A filter on it, which the dashboard's operators add
+by themselves, leaves all other months unopened.
+
 A session that has read a table before keeps the list of its files; it runs
 :func:`refresh` (or ``REFRESH TABLE``) to see what other sessions added.
 """
@@ -18,8 +22,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_start
 from tillroll.plans.loads import REJECTS_PREFIX, rejected_lines
-from tillroll.sources.schemas import TABLES
+from tillroll.sources.schemas import ORDER_MONTH, SALES, TABLES
 from tillroll.sources.uploads import accepted_rows, read_upload_csv, without_headers
 from tillroll.sources.warehouse import Warehouse
 
@@ -30,6 +35,9 @@ KEYS = {"dim_customers": "customer_key", "dim_products": "product_key", "fact_sa
         "report_customers": "customer_key", "report_products": "product_key"}
 SALES_COLUMN = {"fact_sales": "sales_amount", **dict.fromkeys(REPORTS, "total_sales")}
 REJECTS = "target STRING, source_file STRING, line STRING, reason STRING"
+# Whether an overwrite replaces the whole table (static) or only the partitions it has rows for (dynamic).
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+STORED_BY = {"fact_sales": f"PARTITIONED BY ({ORDER_MONTH} DATE)"}
 
 
 def declare_tables(spark: SparkSession, schema: str = SCHEMA, location: str | None = None) -> DataFrame:
@@ -37,7 +45,8 @@ def declare_tables(spark: SparkSession, schema: str = SCHEMA, location: str | No
 
     ``location`` is the folder of a schema that does not exist yet; by default it lies
     in the session's SQL warehouse. Returns the layout that the catalog then holds:
-    ``table_name``, ``position`` (from 1), ``column_name`` and ``data_type``.
+    ``table_name``, ``position`` (from 1), ``column_name`` and ``data_type``, without the
+    column that order lines are stored by.
     """
     where = " LOCATION :location" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{where}", {"location": location} if location else None)
@@ -45,17 +54,42 @@ def declare_tables(spark: SparkSession, schema: str = SCHEMA, location: str | No
         declared = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in columns)
         for table, layout in ((name, declared), (REJECTS_PREFIX + name, REJECTS)):
             spark.sql(f"DROP TABLE IF EXISTS {schema}.{table}")
-            spark.sql(f"CREATE TABLE {schema}.{table} ({layout}) USING parquet")
+            spark.sql(f"CREATE TABLE {schema}.{table} ({layout}) USING parquet {STORED_BY.get(table, '')}")
     return spark.createDataFrame(
         [(name, at, column.name, column.dataType) for name in TABLES
-         for at, column in enumerate(spark.catalog.listColumns(f"{schema}.{name}"), start=1)],
+         for at, column in enumerate(spark.catalog.listColumns(f"{schema}.{name}"), start=1) if not column.isPartition],
         "table_name string, position int, column_name string, data_type string")
 
 
+def by_month(lines: DataFrame) -> DataFrame:
+    """Order lines laid out for ``fact_sales``: months apart, each in as few files as its size allows.
+
+    Spark splits a month that outgrows one task and puts small months together.
+    """
+    return (lines.select(*SALES.fieldNames(), month_start(F.col("order_date")).alias(ORDER_MONTH))
+            .hint("rebalance", ORDER_MONTH).sortWithinPartitions(ORDER_MONTH, "order_date"))
+
+
 def fill_tables(spark: SparkSession, tables: Warehouse, schema: str = SCHEMA) -> None:
     """Replace the rows of the three declared tables."""
-    for name, rows in zip(TABLES, (tables.customers, tables.products, tables.sales), strict=True):
+    for name, rows in (("dim_customers", tables.customers), ("dim_products", tables.products)):
         rows.select(*TABLES[name].fieldNames()).write.insertInto(f"{schema}.{name}", overwrite=True)
+    by_month(tables.sales).write.insertInto(f"{schema}.fact_sales", overwrite=True)
+
+
+def replace_months(lines: DataFrame, schema: str = SCHEMA) -> None:
+    """Put ``lines`` in place of all order lines of the months they cover.
+
+    The files of other months stay as they are. Undated lines count as a month of their
+    own. ``lines`` may be made from the table itself, and a run that failed may run again.
+    """
+    conf = lines.sparkSession.conf
+    usual = conf.get(OVERWRITE_MODE)
+    conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        by_month(lines).write.insertInto(f"{schema}.fact_sales", overwrite=True)
+    finally:
+        conf.set(OVERWRITE_MODE, usual)
 
 
 def publish_reports(spark: SparkSession, schema: str = SCHEMA) -> None:
@@ -69,7 +103,7 @@ def add_uploaded_sales(spark: SparkSession, paths: str | list[str], schema: str
     """Add the valid lines of uploaded sales files to ``fact_sales`` and the others to ``rejects_fact_sales``."""
     checked = without_headers(read_upload_csv(spark, paths, "fact_sales")).persist(StorageLevel.DISK_ONLY)
     rejected_lines(checked, "fact_sales").write.insertInto(f"{schema}.{REJECTS_PREFIX}fact_sales")
-    accepted_rows(checked, "fact_sales").write.insertInto(f"{schema}.fact_sales")
+    by_month(accepted_rows(checked, "fact_sales")).write.insertInto(f"{schema}.fact_sales")
     checked.unpersist()
 
 

@@ -59,5 +59,8 @@ TABLES: dict[str, T.StructType] = {
     "fact_sales": SALES,
 }
 
+# Column with the first day of a line's month, by which a table of order lines may be stored.
+ORDER_MONTH = "order_month"
+
 # Longest text value a warehouse column accepts, in characters.
 MAX_TEXT_LENGTH = 50
