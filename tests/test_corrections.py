@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import FIX_SALES
 from tests.test_loads import write_file
 from tillroll.plans.cleanup import clean_warehouse
-from tillroll.plans.corrections import load_sales_file, reload_sales_file
+from tillroll.plans.corrections import load_sales_file, load_sales_files, reload_sales_file
 from tillroll.sources.schemas import CUSTOMERS, PRODUCTS, SALES
 from tillroll.sources.tables import current_paths, read_table, write_table
 
@@ -54,3 +54,20 @@ def test_lines_merged_into_a_new_version_are_not_doubled(spark, scratch):
     with pytest.raises(ValueError, match="load the table anew"):
         load_sales_file(spark, f"{files}/fact_sales_1.csv", warehouse)
     assert lines(spark, warehouse) == kept
+
+
+def test_many_files_are_stored_in_one_write_and_replaced_one_by_one(spark, scratch):
+    warehouse, first, second = (os.path.join(scratch, x) for x in ("warehouse", "first", "second"))
+    names = [f"fact_sales_{n} ä+%.csv" for n in range(5)]
+    for n, name in enumerate(names):
+        write_file(first, name, ["header", LINE.format(n, "2031-01-05", n + 1), "bad"])
+    load_sales_files(spark, [f"{first}/{name}" for name in names], warehouse)
+    writes = [w for w in os.listdir(f"{warehouse}/fact_sales") if not w.startswith((".", "_"))]
+    assert len(writes) == 1
+    write_file(second, names[0], ["header", LINE.format(0, "2031-01-05", 9)])
+    write_file(second, names[1], ["header"])
+    changed = reload_sales_file(spark, f"{second}/{names[0]}", warehouse).collect()
+    assert [tuple(r) for r in changed] == [("2031-01", 5, 5, 15, 23)]
+    changed = reload_sales_file(spark, f"{second}/{names[1]}", warehouse).collect()
+    assert [tuple(r) for r in changed] == [("2031-01", 5, 4, 23, 21)]
+    assert read_table(spark, warehouse, "rejects_fact_sales").count() == 3

@@ -1,6 +1,6 @@
-"""Loading single sales files, and replacing one by its corrected version.
+"""Loading sales files that can each be replaced by a corrected version.
 
-Each file's lines are an addition of their own to the order-line table, filed under
+Each file's lines lie in a folder of their own in the order-line table, filed under
 the file's name. A file that arrives again takes the place of its old lines; the
 rest of the table is neither read nor written again.
 """
@@ -16,6 +16,7 @@ from tillroll.functions.dates import month_label
 from tillroll.plans.loads import REJECTS_PREFIX, stage_upload
 from tillroll.sources.schemas import SALES
 from tillroll.sources.tables import current_paths, drop_version, replace_rows
+from tillroll.sources.uploads import upload_name, without_headers
 
 TABLE = "fact_sales"
 
@@ -25,18 +26,27 @@ def file_key(path: str) -> str:
     return f"file-{hashlib.sha256(path.rsplit('/', 1)[-1].encode()).hexdigest()[:16]}"
 
 
-def load_sales_file(spark: SparkSession, path: str, warehouse: str) -> None:
-    """Take one sales file into the warehouse, in place of what a file of its name brought before.
+def load_sales_files(spark: SparkSession, paths: list[str], warehouse: str) -> None:
+    """Take sales files into the warehouse, each in place of what a file of its name brought before.
 
+    All files are read and stored together; of several with one name the last counts.
     Rejected lines go to the quarantine in the same way. A run that was stopped leaves
-    the old lines or the new ones whole, and may simply run again.
+    a file's old lines or its new ones whole, and may simply run again.
     """
-    accepted, rejected, staging = stage_upload(spark, path, TABLE, warehouse)
-    replace_rows(rejected, warehouse, REJECTS_PREFIX + TABLE, file_key(path))
-    replace_rows(accepted, warehouse, TABLE, file_key(path))
+    by_key = {file_key(path): path for path in paths}
+    _, rejected, staging = stage_upload(spark, list(by_key.values()), TABLE, warehouse)
+    accepted = without_headers(spark.read.parquet(staging)).where("reason IS NULL")
+    key = F.concat(F.lit("file-"), F.left(F.sha2(upload_name(F.col("source_file")), 256), F.lit(16))).alias("key")
+    replace_rows(rejected.select("*", key), warehouse, REJECTS_PREFIX + TABLE, set(by_key))
+    replace_rows(accepted.select(*SALES.fieldNames(), key), warehouse, TABLE, set(by_key))
     drop_version(spark, staging)
 
 
+def load_sales_file(spark: SparkSession, path: str, warehouse: str) -> None:
+    """:func:`load_sales_files` for one file."""
+    load_sales_files(spark, [path], warehouse)
+
+
 def reload_sales_file(spark: SparkSession, path: str, warehouse: str) -> DataFrame:
     """:func:`load_sales_file`, and what it changed, month by month.
 

@@ -2,7 +2,8 @@
 
 A table is a folder ``{root}/{name}/``. Replacing its content writes a fresh
 version folder ``v=<nanoseconds>-<id>/``, with a key where one is given; adding rows writes a folder
-``a=<nanoseconds>-<id>-<key>/``. Spark's job commit writes the ``_SUCCESS``
+``a=<nanoseconds>-<id>-<key>/``, or for many keys at once ``k=<nanoseconds>-<id>/`` with a
+folder ``key=<key>/`` for each. Spark's job commit writes the ``_SUCCESS``
 marker only once every task has committed, and readers take the newest version
 with the marker and the additions made since. A failed or stopped write
 therefore never changes what readers see, and can simply run again.
@@ -13,6 +14,7 @@ operator of the warehouse to decide.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 _MARKER = "_SUCCESS"
 _VERSION = "v="
 _ADDITION = "a="
+_KEYED = "k="
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -39,7 +42,7 @@ def _writes_newest_first(spark: SparkSession, root: str, name: str):
     if not fs.exists(folder):
         return fs, []
     names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
-    writes = [n for n in names if n.startswith((_VERSION, _ADDITION))]
+    writes = [n for n in names if n.startswith((_VERSION, _ADDITION, _KEYED))]
     return fs, sorted(writes, key=lambda n: n[len(_VERSION):], reverse=True)
 
 
@@ -47,6 +50,17 @@ def _committed(spark: SparkSession, fs, root: str, name: str, write: str) -> boo
     return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_folder(root, name)}/{write}/{_MARKER}"))
 
 
+def _folders_by_key(spark: SparkSession, fs, root: str, name: str, write: str) -> dict[str | None, str]:
+    """The folders of one write by the key that their rows were added under, None for a version."""
+    path = f"{table_folder(root, name)}/{write}"
+    if write.startswith(_VERSION):
+        return {None: path}
+    if write.startswith(_ADDITION):
+        return {write.split("-", 2)[2]: path}
+    folders = [s.getPath().getName() for s in fs.listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))]
+    return {f[len("key="):]: f"{path}/{f}" for f in folders if f.startswith("key=")}
+
+
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Paths of the committed versions of a table, oldest first."""
     fs, writes = _writes_newest_first(spark, root, name)
@@ -60,12 +74,13 @@ def current_paths(spark: SparkSession, root: str, name: str) -> list[str]:
     fs, writes = _writes_newest_first(spark, root, name)
     paths, replaced = [], set()
     for write in writes:
-        key = write.split("-", 2)[2] if write.startswith(_ADDITION) else None
-        if key not in replaced and _committed(spark, fs, root, name, write):
-            replaced |= {key} - {None}
-            paths.append(f"{table_folder(root, name)}/{write}")
-            if write.startswith(_VERSION):
-                break
+        if not _committed(spark, fs, root, name, write):
+            continue
+        folders = _folders_by_key(spark, fs, root, name, write)
+        paths += [folder for key, folder in folders.items() if key not in replaced]
+        if write.startswith(_VERSION):
+            break
+        replaced |= folders.keys()
     return paths
 
 
@@ -74,7 +89,7 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
 
 
 def _write_name(prefix: str, after: str | None = None) -> str:
-    moment = int(after.rsplit("/", 1)[1][len(prefix):].split("-")[0]) + 1 if after else time.time_ns()
+    moment = int(re.findall(r"/[vak]=(\d+)-", after)[-1]) + 1 if after else time.time_ns()
     return f"{prefix}{moment:020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -110,16 +125,38 @@ def add_rows(df: DataFrame, root: str, name: str, key: str) -> None:
         df.write.mode("errorifexists").parquet(f"{table_folder(root, name)}/{_write_name(_ADDITION)}-{key}")
 
 
-def replace_rows(df: DataFrame, root: str, name: str, key: str) -> None:
-    """Put the rows of ``df`` in place of those added to a table under ``key``, or add them if there are none.
+def _replaceable(spark: SparkSession, root: str, name: str, keys: set[str]) -> set[str]:
+    """Those of ``keys`` that rows have been added under. Once a newer version holds such rows
+    they cannot be told apart, which is an error."""
+    fs, writes = _writes_newest_first(spark, root, name)
+    newest: dict[str | None, str] = {}
+    for write in writes:
+        if not write.startswith(_VERSION) and _committed(spark, fs, root, name, write):
+            newest = _folders_by_key(spark, fs, root, name, write) | newest
+    current = set(current_paths(spark, root, name))
+    for key in keys & newest.keys():
+        if newest[key] not in current:
+            raise ValueError(f"table {name!r} was rewritten since {key} was added; load the table anew")
+    return keys & newest.keys()
+
+
+def replace_rows(df: DataFrame, root: str, name: str, keys: set[str]) -> None:
+    """Put the rows of ``df`` in place of those added to a table under ``keys``, or add them if there are none.
 
-    Readers switch from the old rows to the new ones when the write has committed; no other row is
-    written again. Once a newer version holds the old rows they cannot be told apart, which is an error.
+    The column ``key`` of ``df`` says which key a row belongs to. One write takes in all keys. Readers switch
+    from the old rows of a key to its new ones when the write has committed; no other row is written again.
     """
-    old = _written(df.sparkSession, root, name, _ADDITION, key)
-    if old and old not in current_paths(df.sparkSession, root, name):
-        raise ValueError(f"table {name!r} was rewritten since {key} was added; load the table anew")
-    df.write.mode("errorifexists").parquet(f"{table_folder(root, name)}/{_write_name(_ADDITION)}-{key}")
+    spark = df.sparkSession
+    old = _replaceable(spark, root, name, keys)
+    write = _write_name(_KEYED)
+    df.write.mode("errorifexists").partitionBy("key").parquet(f"{table_folder(root, name)}/{write}")
+    fs, _ = _hadoop_path(spark, root)
+    without_rows = keys - _folders_by_key(spark, fs, root, name, write).keys()
+    # A key without rows has no folder in that write; an empty addition replaces what it had.
+    for key in sorted(without_rows):
+        if key in old or not table_exists(spark, root, name):
+            spark.createDataFrame([], df.drop("key").schema).write.parquet(
+                f"{table_folder(root, name)}/{_write_name(_ADDITION)}-{key}")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -188,6 +188,11 @@ def upload_text(text: DataFrame) -> DataFrame:
     )
 
 
+def upload_name(source_file: Column) -> Column:
+    """The name of the file at a path of :func:`upload_text`. Such paths are percent-encoded, but for plus signs."""
+    return F.url_decode(F.replace(F.element_at(F.split(source_file, "/"), -1), F.lit("+"), F.lit("%2B")))
+
+
 def check_text_lines(text: DataFrame, table: str) -> DataFrame:
     """Validate every line of :func:`upload_text`, headers included.
 

@@ -19,7 +19,7 @@ from tillroll.plans.loads import REJECTS_PREFIX, stage_lines
 from tillroll.plans.warehouse import publish_report_views
 from tillroll.sources.schemas import TABLES
 from tillroll.sources.tables import add_rows, drop_version, read_table, write_table
-from tillroll.sources.uploads import check_text_lines, upload_text, without_headers
+from tillroll.sources.uploads import check_text_lines, upload_name, upload_text, without_headers
 from tillroll.sources.warehouse import read_stored, read_warehouse
 from tillroll.streaming.sales_files import StreamPaths, batch_key, run_available
 
@@ -27,10 +27,8 @@ from tillroll.streaming.sales_files import StreamPaths, batch_key, run_available
 def newest_by_key(lines: DataFrame, table: str) -> DataFrame:
     """Of checked upload lines with one key, the last line of the last file by name; all lines without a key."""
     columns, key = TABLES[table].fieldNames(), KEYS[table]
-    # Paths are percent-encoded, but for plus signs.
-    name = F.url_decode(F.replace(F.element_at(F.split("source_file", "/"), -1), F.lit("+"), F.lit("%2B")))
     last = lines.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
-        F.max_by(F.struct(*columns), F.struct(name, "block_start", "position")).alias("row"))
+        F.max_by(F.struct(*columns), F.struct(upload_name(F.col("source_file")), "block_start", "position")).alias("row"))
     return last.select("row.*").unionByName(lines.where(F.col(key).isNull()).select(*columns))
 
 
