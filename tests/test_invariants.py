@@ -82,3 +82,9 @@ def test_csv_round_trip(spark, scratch):
     accepted, rejected = check_upload(spark, f"{folder}/dim_customers_*", "dim_customers")
     assert rejected.count() == 0
     assert sorted(map(tuple, accepted.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_rows_that_share_a_hash_are_told_apart(spark):
+    # A hash skips NULLs, so the first two rows have the same one.
+    table = spark.createDataFrame([(None, 5), (5, None), (5, None), (7, 8), (None, None)], "a long, b long")
+    assert {tuple(r) for r in quality.counted_rows(table, "n").collect()} == {(None, 5, 1), (5, None, 2), (7, 8, 1), (None, None, 1)}

@@ -31,6 +31,19 @@ def orphan_keys(sales: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return per_key.join(dim_keys, key, "left_anti")
 
 
+def counted_rows(table: DataFrame, count: str) -> DataFrame:
+    """Each distinct row of ``table`` and, as the column ``count``, how often it occurs; NULLs are equal.
+
+    Rows are first told apart by a hash of 8 bytes, so that tasks need not hold whole rows. Only
+    rows that share their hash with another are compared in full.
+    """
+    code = F.xxhash64(*table.columns)
+    shared = table.groupBy(code.alias("_code")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_code")
+    alone = table.join(shared, code == F.col("_code"), "left_anti").withColumn(count, F.lit(1).cast("long"))
+    others = table.join(shared, code == F.col("_code"), "left_semi")
+    return alone.unionByName(others.groupBy(*table.columns).agg(F.count(F.lit(1)).alias(count)))
+
+
 def sales_quality_profile(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Counts of suspicious order lines and repeated dimension keys.
 
@@ -40,11 +53,10 @@ def sales_quality_profile(sales: DataFrame, customers: DataFrame, products: Data
     repeated_lines (rows minus distinct rows), repeated_customer_keys,
     repeated_product_keys and total_sales (0 when there are no lines).
 
-    Lines are grouped on all columns once (the repeat count needs it), and
-    every line check is a count over those distinct rows weighted by how
+    Distinct lines are counted once (the repeat count needs it), and every line check is a count over those distinct rows weighted by how
     often each occurs.
     """
-    rows = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("n"))
+    rows = counted_rows(sales, "n")
     n = F.col("n")
 
     def lines_where(cond: Column) -> Column:
