@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.quality import counted_rows
 from tillroll.sources.schemas import TABLES
 from tillroll.sources.tables import add_rows, current_paths, drop_version, write_table
 
@@ -22,7 +23,7 @@ def classify_rows(table: DataFrame, key: str | None) -> DataFrame:
     non-NULL ``key``, the first by all columns stays. Copies are folded before
     they are shuffled, so a row repeated very often gathers nowhere.
     """
-    rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("copies"))
+    rows = counted_rows(table, "copies")
     if key is None:
         return rows.withColumn("stays", F.lit(True))
     whole = F.struct(*table.columns)
