@@ -5,7 +5,10 @@ import re
 
 import pytest
 
-from tillroll.operators import dashboard, performance, quality, reports, segments, trends
+from tests.conftest import FIX_CUSTOMERS, FIX_PRODUCTS, FIX_SALES
+from tillroll.operators import dashboard, entity, performance, quality, reports, segments, trends
+from tillroll.plans import jobs
+from tillroll.sources.schemas import TABLES
 from tillroll.sources.warehouse import read_warehouse
 
 
@@ -65,6 +68,17 @@ def test_reports_read_the_sales_once(spark, tables, limit):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+@pytest.mark.parametrize("report", ["report_products_scaled"])
+def test_reports_spread_more_lines_over_more_tasks(spark, scratch, monkeypatch, report):
+    for name, rows in (("dim_customers", FIX_CUSTOMERS), ("dim_products", FIX_PRODUCTS), ("fact_sales", FIX_SALES)):
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    whole = sorted(getattr(jobs, report)(spark, scratch).collect(), key=repr)
+    monkeypatch.setattr(entity, "LINES_PER_TASK", 2)
+    spread = getattr(jobs, report)(spark, scratch)
+    assert re.search(r"hashpartitioning\(_dim_key.*, 7\), REPARTITION_BY_NUM", plan(spread))  # 13 dated lines
+    assert sorted(spread.collect(), key=repr) == whole
+
+
 def test_sums_are_folded_before_the_dimension_join(tables):
     text = performance.category_contribution(tables.sales, tables.products)._jdf.queryExecution().sparkPlan().toString()
     join_at = text.index("Join")

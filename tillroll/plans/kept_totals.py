@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.entity import MATCHED_KEY, Totals, described_totals, matched_keys
+from tillroll.operators.entity import MATCHED_KEY, MERGED_BY, Totals, described_totals, matched_keys
 from tillroll.operators.reports import (
     PRODUCT_IDENTITY,
     AsOf,
@@ -33,8 +33,6 @@ from tillroll.sources.schemas import SALES
 from tillroll.sources.tables import committed_versions, current_paths, write_table
 
 LINES = "fact_sales"
-# How two parts of a plain total become one; all other totals add up.
-MERGED_BY = {"first_order": F.min, "last_order_date": F.max, "first_sale": F.min, "last_sale_date": F.max}
 
 
 @dataclass(frozen=True)
