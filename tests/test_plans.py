@@ -68,7 +68,7 @@ def test_reports_read_the_sales_once(spark, tables, limit):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
-@pytest.mark.parametrize("report", ["report_products_scaled", "report_customers", "report_customers_scaled"])
+@pytest.mark.parametrize("report", ["report_products_scaled", "report_customers", "report_customers_scaled", "report_products"])
 def test_reports_spread_more_lines_over_more_tasks(spark, scratch, monkeypatch, report):
     for name, rows in (("dim_customers", FIX_CUSTOMERS), ("dim_products", FIX_PRODUCTS), ("fact_sales", FIX_SALES)):
         spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
