@@ -79,6 +79,12 @@ def test_reports_spread_more_lines_over_more_tasks(spark, scratch, monkeypatch,
     assert sorted(spread.collect(), key=repr) == whole
 
 
+def test_sums_alone_group_no_pairs(tables):
+    for df in (reports.product_report_summary(tables.sales, tables.products, "2025-06-30"),
+               quality.sales_reconciliation(tables.sales, tables.customers, tables.products, "2025-06-30")):
+        assert "REPARTITION_BY_NUM" not in plan(df)
+
+
 def test_sums_are_folded_before_the_dimension_join(tables):
     text = performance.category_contribution(tables.sales, tables.products)._jdf.queryExecution().sparkPlan().toString()
     join_at = text.index("Join")
