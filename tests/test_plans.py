@@ -79,6 +79,17 @@ def test_reports_spread_more_lines_over_more_tasks(spark, scratch, monkeypatch,
     assert sorted(spread.collect(), key=repr) == whole
 
 
+@pytest.mark.parametrize("report", ["report_customers"])
+def test_reports_do_not_sort_lines_to_find_keys_of_a_large_dimension(spark, scratch, monkeypatch, report):
+    for name, rows in (("dim_customers", FIX_CUSTOMERS), ("dim_products", FIX_PRODUCTS), ("fact_sales", FIX_SALES)):
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
+    whole = sorted(getattr(jobs, report)(spark, scratch).collect(), key=repr)
+    monkeypatch.setattr(entity, "SMALL_DIMENSION", 1)
+    hashed = getattr(jobs, report)(spark, scratch)
+    assert re.search(r"ShuffledHashJoin \[customer_key#\d+L\], \[_dim_key#\d+L\], LeftOuter", plan(hashed))
+    assert sorted(hashed.collect(), key=repr) == whole
+
+
 def test_sums_alone_group_no_pairs(tables):
     for df in (reports.product_report_summary(tables.sales, tables.products, "2025-06-30"),
                quality.sales_reconciliation(tables.sales, tables.customers, tables.products, "2025-06-30")):
