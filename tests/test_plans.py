@@ -79,7 +79,7 @@ def test_reports_spread_more_lines_over_more_tasks(spark, scratch, monkeypatch,
     assert sorted(spread.collect(), key=repr) == whole
 
 
-@pytest.mark.parametrize("report", ["report_customers"])
+@pytest.mark.parametrize("report", ["report_customers", "report_customers_scaled"])
 def test_reports_do_not_sort_lines_to_find_keys_of_a_large_dimension(spark, scratch, monkeypatch, report):
     for name, rows in (("dim_customers", FIX_CUSTOMERS), ("dim_products", FIX_PRODUCTS), ("fact_sales", FIX_SALES)):
         spark.createDataFrame(rows, TABLES[name]).write.parquet(f"{scratch}/{name}.parquet")
